@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolegraph.session import cut_lineage
+from rolegraph.session import RoundTables, cut_lineage
 
 
 def build_vertices(links: DataFrame, keys: Sequence[str], src: str = "src", name: str = "name") -> DataFrame:
@@ -105,18 +105,19 @@ def label_propagation(
         edges.select(*keys, F.col("dst").alias("a"), F.col("src").alias("b"), "weight")
     )
     both = cut_lineage(both.repartition(*keys, "a"))
-    labels = cut_lineage(vertices.select(*keys, "id", F.col("id").alias("label")).repartition(*keys, "id"))
+    labels = vertices.select(*keys, "id", F.col("id").alias("label"))
+    rounds = RoundTables(vertices.sparkSession, "label-propagation")
     for _ in range(max_iter):
         votes = both.join(
             labels.withColumnRenamed("id", "a"), [*keys, "a"]
         ).groupBy(*keys, "b", "label").agg(F.sum("weight").alias("votes"))
-        winner = votes.groupBy(*keys, F.col("b").alias("id")).agg(
-            F.max(F.struct("votes", (-F.col("label")).alias("neg"))).alias("best")
-        )
+        # Most votes first, then the lowest label.
+        order = F.struct((-F.col("votes")).alias("v"), F.col("label").alias("l"))
+        winner = votes.groupBy(*keys, F.col("b").alias("id")).agg(F.min_by("label", order).alias("best"))
         nxt = labels.join(winner, [*keys, "id"], "left").select(
-            *keys, "id", F.coalesce(-F.col("best.neg"), F.col("label")).alias("label")
+            *keys, "id", F.coalesce(F.col("best"), F.col("label")).alias("label")
         )
-        labels = cut_lineage(nxt)
+        labels, _ = rounds.keep(nxt)
     return labels
 
 
@@ -145,24 +146,30 @@ def pagerank(
         *keys, "src", "dst", (F.col("weight") / F.col("_out")).alias("share")
     )
     shares = cut_lineage(shares.repartition(*keys, "src"))
-    state = cut_lineage(
-        vertices.select(*keys, "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta")).repartition(*keys, "id")
-    )
+    state = vertices.select(*keys, "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
+    rounds = RoundTables(vertices.sparkSession, "pagerank")
     for _ in range(max_iter):
         senders = state.where(F.col("delta") > tol).select(*keys, F.col("id").alias("src"), "delta")
-        received = (
-            senders.join(shares, [*keys, "src"])
-            .groupBy(*keys, F.col("dst").alias("id"))
-            .agg(F.sum(F.col("delta") * F.col("share")).alias("_in"))
+        sent = senders.join(shares, [*keys, "src"]).select(
+            *keys,
+            F.col("dst").alias("id"),
+            F.lit(None).cast("double").alias("rank"),
+            (F.col("delta") * F.col("share")).alias("_in"),
         )
-        nxt = state.join(received, [*keys, "id"], "left").select(
+        own = state.select(*keys, "id", "rank", F.lit(None).cast("double").alias("_in"))
+        # Vertex rows and the mass sent to them meet in one grouped aggregation
+        # (a single shuffle, combined map-side) instead of a join.
+        merged = own.unionByName(sent).groupBy(*keys, "id").agg(
+            F.max("rank").alias("rank"), F.coalesce(F.sum("_in"), F.lit(0.0)).alias("_in")
+        ).where(F.col("rank").isNotNull())
+        nxt = merged.select(
             *keys,
             "id",
-            (F.col("rank") + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-            (F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("delta"),
+            (F.col("rank") + F.lit(damping) * F.col("_in")).alias("rank"),
+            (F.lit(damping) * F.col("_in")).alias("delta"),
         )
-        state = cut_lineage(nxt)
-        if state.where(F.col("delta") > tol).limit(1).count() == 0:
+        state, seen = rounds.keep(nxt, F.count(F.when(F.col("delta") > tol, 1)).alias("active"))
+        if seen["active"] == 0:
             break
     return state.select(*keys, "id", F.col("rank").alias("pagerank"))
 

@@ -159,7 +159,9 @@ def kmedoids_runs(
     assigned_final: DataFrame | None = None
     for _ in range(max_iter):
         runs = {k: [(m, sym_of[m]) for m in medoids[k]] for k in sorted(active)}
-        assigned = cut_lineage(_assignment(seqs, runs))
+        # Assignment depends only on the checkpointed sequences and the
+        # inlined medoids, so caching it is enough: a lost block is cheap to redo.
+        assigned = _assignment(seqs, runs).persist()
         new = _update(assigned, buckets, max_candidates)
         done = {k for k in active if new[k] == medoids[k]}
         if done:
@@ -172,6 +174,8 @@ def kmedoids_runs(
             for r in seqs.where(F.col("key").isin(need)).select("key", "sym").collect():
                 sym_of[r["key"]] = r["sym"]
         active -= done
+        if not done:
+            assigned.unpersist()
         if not active:
             break
     if active:
