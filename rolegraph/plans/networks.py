@@ -19,6 +19,26 @@ from rolegraph.sources.csv import write_csv_table
 from rolegraph.sources.tables import read_table
 
 NET = dash.NETWORK
+
+# Reference SQL (DuckDB) for the queries whose result plain SQL can state.
+_USABLE_SQL = """
+SELECT DISTINCT *,
+       coalesce(CASE WHEN json_valid(body)
+                     THEN json_type(body, '$.resultSets[0].headers') = 'ARRAY'
+                          AND json_type(body, '$.resultSets[0].rowSet') = 'ARRAY' END, false) AS usable
+FROM pass_dashboards
+"""
+
+DASHBOARD_REJECTS_SQL = (
+    "WITH u AS (" + _USABLE_SQL + ") "
+    "SELECT dash_id, player_id, season, season_type, per_mode, ingested_at FROM u WHERE NOT usable"
+)
+
+DASHBOARD_LATEST_SQL = (
+    "WITH u AS (" + _USABLE_SQL + "), r AS (SELECT *, row_number() OVER (PARTITION BY player_id, season, "
+    "season_type, per_mode ORDER BY fetched_at DESC, dash_id DESC) AS rn FROM u WHERE usable) "
+    "SELECT player_id, season, season_type, per_mode, dash_id, fetched_at, ingested_at FROM r WHERE rn = 1"
+)
 TEAM_NET = ["team_id", *NET]
 
 

@@ -23,6 +23,43 @@ PC_COLUMNS = ["pc1", "pc2", "pc3"]
 ROLE_COLUMNS = ["player", "team_id", "yr", "prediction"]
 
 
+_STATS = ", ".join(STAT_COLUMNS)
+_FILLED = ", ".join(f"coalesce({c}, 0) AS {c}" for c in STAT_COLUMNS)
+_RATES = ", ".join(f"coalesce({c}, 0) / g AS r_{c}" for c in STAT_COLUMNS)
+
+# Reference SQL (DuckDB) for the queries whose result plain SQL can state.
+PLAYER_STATS_LOAD_SQL = f"""
+SELECT DISTINCT stat_id, player_id, regexp_replace(player, '^\\s+|\\s+$', '', 'g') AS player,
+       team_id, yr, g, mp, {_STATS}
+FROM player_seasons
+WHERE g >= 0 AND (mp IS NULL OR mp >= 0) AND yr BETWEEN 1900 AND 2100
+"""
+
+PLAYER_STATS_REJECTS_SQL = f"""
+SELECT DISTINCT stat_id, player_id, player, team_id, yr, g, mp, {_STATS}
+FROM player_seasons
+WHERE NOT coalesce(g >= 0 AND (mp IS NULL OR mp >= 0) AND yr BETWEEN 1900 AND 2100, false)
+"""
+
+DISTINCT_ROLE_ROWS_SQL = "SELECT DISTINCT player, team_id, yr, prediction FROM role_sheets"
+
+QUALIFIED_PLAYER_SEASONS_SQL = f"""
+SELECT DISTINCT stat_id, player_id, player, team_id, yr, g, mp, {_FILLED}
+FROM player_seasons
+WHERE g > 50 AND mp / g > 15 AND yr BETWEEN 2010 AND 2016
+"""
+
+PER_GAME_RATES_SQL = f"""
+SELECT stat_id, player, team_id, yr, {_RATES}
+FROM (SELECT DISTINCT * FROM player_seasons)
+WHERE g > 50 AND mp / g > 15 AND yr BETWEEN 2010 AND 2016
+"""
+
+FEATURE_RANGES_SQL = "WITH r AS (" + PER_GAME_RATES_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, min(r_{c}) AS min_value, max(r_{c}) AS max_value FROM r" for c in STAT_COLUMNS
+)
+
+
 def distinct_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """player_seasons with repeated deliveries (same stat_id, verbatim copies) removed."""
     return read_table(spark, data_dir, "player_seasons").dropDuplicates(["stat_id"])

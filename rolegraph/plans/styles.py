@@ -21,6 +21,49 @@ from rolegraph.sources.tables import read_table
 
 ROW_ID = ["source_file", "idx"]
 
+# Reference SQL (DuckDB) for the queries whose result plain SQL can state.
+_PARSED_SQL = """
+WITH t AS (
+  SELECT *, regexp_full_match(features, '\\s*\\[\\s*(\\d+\\s*(,\\s*\\d+\\s*)*)?\\]\\s*') AS shape_ok,
+         regexp_replace(regexp_extract(features, '\\[(.*)\\]', 1), '\\s', '', 'g') AS inner_text
+  FROM signature_files
+),
+p AS (
+  SELECT *, CASE WHEN NOT shape_ok THEN NULL
+                 WHEN inner_text = '' THEN CAST([] AS INTEGER[])
+                 ELSE list_transform(string_split(inner_text, ','), lambda x: TRY_CAST(x AS INTEGER)) END AS seq
+  FROM t
+)
+SELECT *, coalesce(seq IS NOT NULL AND NOT list_contains(list_transform(seq, lambda x: x IS NULL), true), false) AS ok
+FROM p
+"""
+
+SIGNATURE_LOAD_SQL = "WITH q AS (" + _PARSED_SQL + ") SELECT source_file, idx, team, season, seq AS features FROM q WHERE ok"
+
+SIGNATURE_REJECTS_SQL = "WITH q AS (" + _PARSED_SQL + ") SELECT source_file, idx, team, season, features FROM q WHERE NOT ok"
+
+SIGNATURE_BASKETS_SQL = (
+    "WITH s AS (" + SIGNATURE_LOAD_SQL + ") "
+    "SELECT source_file, idx, team, season, features, list_sort(list_distinct(features)) AS items FROM s"
+)
+
+# Token distance over one ASCII character per role id (role ids stay below 95).
+SIGNATURE_TOKEN_DISTANCES_SQL = (
+    "WITH s AS (" + SIGNATURE_LOAD_SQL + "), "
+    "t AS (SELECT source_file, idx, array_to_string(list_transform(features, lambda x: chr(32 + x)), '') AS sym FROM s) "
+    "SELECT a.source_file AS file_a, a.idx AS idx_a, b.source_file AS file_b, b.idx AS idx_b, "
+    "CAST(levenshtein(a.sym, b.sym) AS INTEGER) AS distance "
+    "FROM t a JOIN t b ON (a.source_file < b.source_file OR (a.source_file = b.source_file AND a.idx < b.idx))"
+)
+
+SIGNATURE_TEXT_DISTANCES_SQL = (
+    "WITH s AS (" + SIGNATURE_LOAD_SQL + "), "
+    "t AS (SELECT source_file, idx, '[' || array_to_string(features, ', ') || ']' AS sym FROM s) "
+    "SELECT a.source_file AS file_a, a.idx AS idx_a, b.source_file AS file_b, b.idx AS idx_b, "
+    "CAST(levenshtein(a.sym, b.sym) AS INTEGER) AS distance "
+    "FROM t a JOIN t b ON (a.source_file < b.source_file OR (a.source_file = b.source_file AND a.idx < b.idx))"
+)
+
 
 # --- loading -----------------------------------------------------------------
 
