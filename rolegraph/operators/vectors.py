@@ -67,6 +67,25 @@ def project(features: Column, components: np.ndarray, names: Sequence[str]) -> l
     return out
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def sized(points: DataFrame, rows: int) -> DataFrame:
+    """Spread ``rows`` points over partitions in proportion to their number.
+
+    Every Lloyd iteration is a job over all partitions, so a small point set
+    in many partitions pays scheduling cost for nothing, while a large one
+    keeps one partition per ``ROWS_PER_PARTITION`` points.
+    """
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    current = points.rdd.getNumPartitions()
+    if parts < current:
+        return points.coalesce(parts)
+    if parts > current:
+        return points.repartition(parts)
+    return points
+
+
 def _kmeans_fit(points: DataFrame, k: int, seed: int, max_iter: int) -> list[np.ndarray]:
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v").fit(points)
     return [np.asarray(c) for c in model.clusterCenters()]
@@ -79,11 +98,13 @@ def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1, max_iter: i
     centre is the mean of the points nearest to it. With fewer distinct points
     than ``k``, fewer centres come back.
     """
-    pts = _vectors(df, features).persist()
+    vecs = _vectors(df, features).persist()
+    pts = sized(vecs, vecs.count()).persist()
     try:
         centres = _kmeans_fit(pts, k, seed, max_iter)
     finally:
         pts.unpersist()
+        vecs.unpersist()
     return sorted([list(map(float, c)) for c in centres])
 
 
@@ -140,9 +161,11 @@ def kmeans_elbow(
     one aggregation with every centre set inlined.
     """
     pts = df.select(features).persist()
+    n_all = pts.count()
     sample = pts.sample(withReplacement=False, fraction=fraction, seed=sample_seed).persist()
-    sample_vecs = _vectors(sample, features).persist()
-    all_vecs = _vectors(pts, features).persist()
+    n_sample = sample.count()
+    sample_vecs = sized(_vectors(sample, features), n_sample).persist()
+    all_vecs = sized(_vectors(pts, features), n_all).persist()
     n_distinct = sample.distinct().count()
     fits = {}
 
