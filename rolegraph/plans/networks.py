@@ -34,6 +34,57 @@ DASHBOARD_REJECTS_SQL = (
     "SELECT dash_id, player_id, season, season_type, per_mode, ingested_at FROM u WHERE NOT usable"
 )
 
+_LINKS_SQL = """
+WITH u AS (""" + _USABLE_SQL + """),
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_id, season, season_type, per_mode
+                                 ORDER BY fetched_at DESC, dash_id DESC) AS rn
+    FROM u WHERE usable)
+  WHERE rn = 1
+),
+h AS (
+  SELECT dash_id, season, season_type, per_mode,
+         CAST(json_extract(body, '$.resultSets[0].headers') AS VARCHAR[]) AS headers,
+         CAST(json_extract(body, '$.resultSets[0].rowSet') AS JSON[]) AS rs
+  FROM cur
+),
+r AS (SELECT dash_id, season, season_type, per_mode, headers, CAST(unnest(rs) AS VARCHAR[]) AS cells FROM h)
+SELECT season, season_type, per_mode,
+       TRY_CAST(cells[list_position(headers, 'PLAYER_ID')] AS BIGINT) AS src,
+       TRY_CAST(cells[list_position(headers, 'PASS_TEAMMATE_PLAYER_ID')] AS BIGINT) AS dst,
+       coalesce(TRY_CAST(cells[list_position(headers, 'PASS')] AS DOUBLE), 0) AS weight,
+       cells[list_position(headers, 'PLAYER_NAME_LAST_FIRST')] AS name
+FROM r
+"""
+
+ROSTER_LINKS_SQL = (
+    "WITH l AS (" + _LINKS_SQL + "), roster AS (SELECT DISTINCT season, season_type, per_mode, src AS member "
+    "FROM l WHERE src IS NOT NULL) "
+    "SELECT l.season, l.season_type, l.per_mode, l.src, l.dst, sum(l.weight) AS weight FROM l "
+    "JOIN roster m ON l.season = m.season AND l.season_type = m.season_type AND l.per_mode = m.per_mode "
+    "AND l.dst = m.member WHERE l.src IS NOT NULL GROUP BY ALL"
+)
+
+PASS_EDGES_SQL = (
+    "WITH l AS (" + _LINKS_SQL + "), roster AS (SELECT DISTINCT season, season_type, per_mode, src AS member "
+    "FROM l WHERE src IS NOT NULL), e AS ("
+    "SELECT l.season, l.season_type, l.per_mode, l.src, l.dst, CAST(sum(floor(l.weight)) AS BIGINT) AS weight FROM l "
+    "JOIN roster m ON l.season = m.season AND l.season_type = m.season_type AND l.per_mode = m.per_mode "
+    "AND l.dst = m.member WHERE l.src IS NOT NULL GROUP BY ALL) SELECT * FROM e WHERE weight > 0"
+)
+
+PASS_VERTICES_SQL = (
+    "WITH l AS (" + _LINKS_SQL + ") SELECT season, season_type, per_mode, src AS id, max(name) AS name "
+    "FROM l WHERE src IS NOT NULL GROUP BY ALL"
+)
+
+PASS_DEGREES_SQL = (
+    "WITH e AS (" + PASS_EDGES_SQL + "), ends AS (SELECT season, season_type, per_mode, src AS id, weight FROM e "
+    "UNION ALL SELECT season, season_type, per_mode, dst AS id, weight FROM e) "
+    "SELECT season, season_type, per_mode, id, CAST(sum(weight) AS BIGINT) AS degree FROM ends GROUP BY ALL"
+)
+
 DASHBOARD_LATEST_SQL = (
     "WITH u AS (" + _USABLE_SQL + "), r AS (SELECT *, row_number() OVER (PARTITION BY player_id, season, "
     "season_type, per_mode ORDER BY fetched_at DESC, dash_id DESC) AS rn FROM u WHERE usable) "
