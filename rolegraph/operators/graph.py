@@ -90,7 +90,7 @@ def all_degrees(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def label_propagation(
-    vertices: DataFrame, edges: DataFrame, keys: Sequence[str], max_iter: int = 5
+    vertices: DataFrame, edges: DataFrame, keys: Sequence[str], max_iter: int = 5, rounds_per_table: int = 5
 ) -> DataFrame:
     """Synchronous label propagation for exactly ``max_iter`` rounds.
 
@@ -98,26 +98,37 @@ def label_propagation(
     ``w`` votes for u's label to v and ``w`` votes for v's label to u; a vertex
     with votes takes the label with most votes, ties to the lowest label, and a
     vertex without votes keeps its label. Returns ``(*keys, id, label)``.
+
+    Every vertex also has a marker edge to itself that carries its own label
+    with no votes, so one join of the labels with the (cached, pre-partitioned)
+    edge table yields both the votes and the fallback: each round reads the
+    previous labels once, and several rounds chain in one plan before the
+    state is written to the checkpoint folder.
     """
     keys = list(keys)
-    # Both directions of every edge: the label of ``a`` votes at ``b``.
-    both = edges.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), "weight").unionByName(
-        edges.select(*keys, F.col("dst").alias("a"), F.col("src").alias("b"), "weight")
+    real = F.lit(True)
+    both = edges.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), "weight", real.alias("real"))
+    both = both.unionByName(
+        edges.select(*keys, F.col("dst").alias("a"), F.col("src").alias("b"), "weight", real.alias("real"))
+    ).unionByName(
+        vertices.select(*keys, F.col("id").alias("a"), F.col("id").alias("b"),
+                        F.lit(0).cast(edges.schema["weight"].dataType).alias("weight"), F.lit(False).alias("real"))
     )
     both = cut_lineage(both.repartition(*keys, "a"))
     labels = vertices.select(*keys, "id", F.col("id").alias("label"))
     rounds = RoundTables(vertices.sparkSession, "label-propagation")
-    for _ in range(max_iter):
-        votes = both.join(
-            labels.withColumnRenamed("id", "a"), [*keys, "a"]
-        ).groupBy(*keys, "b", "label").agg(F.sum("weight").alias("votes"))
-        # Most votes first, then the lowest label.
-        order = F.struct((-F.col("votes")).alias("v"), F.col("label").alias("l"))
-        winner = votes.groupBy(*keys, F.col("b").alias("id")).agg(F.min_by("label", order).alias("best"))
-        nxt = labels.join(winner, [*keys, "id"], "left").select(
-            *keys, "id", F.coalesce(F.col("best"), F.col("label")).alias("label")
+    for i in range(max_iter):
+        tally = (
+            both.join(labels.withColumnRenamed("id", "a"), [*keys, "a"])
+            .groupBy(*keys, "b", "label")
+            .agg(F.sum(F.when(F.col("real"), F.col("weight"))).alias("votes"), F.max("real").alias("real"))
         )
-        labels, _ = rounds.keep(nxt)
+        # A voted label beats the kept one; then most votes; then the lowest label.
+        order = F.struct((~F.col("real")).alias("kept"), (-F.coalesce(F.col("votes"), F.lit(0))).alias("v"),
+                         F.col("label").alias("l"))
+        labels = tally.groupBy(*keys, F.col("b").alias("id")).agg(F.min_by("label", order).alias("label"))
+        if (i + 1) % rounds_per_table == 0 or i + 1 == max_iter:
+            labels, _ = rounds.keep(labels)
     return labels
 
 
@@ -128,6 +139,7 @@ def pagerank(
     reset: float = 0.15,
     tol: float = 0.01,
     max_iter: int = 200,
+    rounds_per_table: int = 4,
 ) -> DataFrame:
     """PageRank in delta form, weighted by edge weight, unnormalised.
 
@@ -136,8 +148,15 @@ def pagerank(
     out-edge; a vertex's new delta is ``(1 - reset)`` times what it received
     (0 if nothing) and is added to its rank. Rounds repeat while some vertex
     has ``delta > tol``; mass reaching a vertex without out-edges stops there.
-    ``max_iter`` only guards against a misconfigured tolerance (the deltas
-    shrink geometrically). Returns ``(*keys, id, pagerank)``.
+    Returns ``(*keys, id, pagerank)``.
+
+    Each vertex has a marker edge to itself that carries its rank, so a round
+    is one join of the state with the cached, pre-partitioned share table and
+    one grouped sum. A round after convergence changes nothing (nobody sends),
+    so ``rounds_per_table`` rounds chain in one plan; the state is then
+    written to the checkpoint folder and the number of vertices still above
+    the tolerance is observed in the same job. ``max_iter`` only guards
+    against a misconfigured tolerance, as the deltas shrink geometrically.
     """
     keys = list(keys)
     damping = 1.0 - reset
@@ -145,30 +164,28 @@ def pagerank(
     shares = edges.join(out_w, [*keys, "src"]).select(
         *keys, "src", "dst", (F.col("weight") / F.col("_out")).alias("share")
     )
-    shares = cut_lineage(shares.repartition(*keys, "src"))
+    own = vertices.select(*keys, F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("share"))
+    shares = cut_lineage(shares.unionByName(own).repartition(*keys, "src"))
     state = vertices.select(*keys, "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
     rounds = RoundTables(vertices.sparkSession, "pagerank")
-    for _ in range(max_iter):
-        senders = state.where(F.col("delta") > tol).select(*keys, F.col("id").alias("src"), "delta")
-        sent = senders.join(shares, [*keys, "src"]).select(
-            *keys,
-            F.col("dst").alias("id"),
-            F.lit(None).cast("double").alias("rank"),
-            (F.col("delta") * F.col("share")).alias("_in"),
-        )
-        own = state.select(*keys, "id", "rank", F.lit(None).cast("double").alias("_in"))
-        # Vertex rows and the mass sent to them meet in one grouped aggregation
-        # (a single shuffle, combined map-side) instead of a join.
-        merged = own.unionByName(sent).groupBy(*keys, "id").agg(
-            F.max("rank").alias("rank"), F.coalesce(F.sum("_in"), F.lit(0.0)).alias("_in")
-        ).where(F.col("rank").isNotNull())
-        nxt = merged.select(
-            *keys,
-            "id",
-            (F.col("rank") + F.lit(damping) * F.col("_in")).alias("rank"),
-            (F.lit(damping) * F.col("_in")).alias("delta"),
-        )
-        state, seen = rounds.keep(nxt, F.count(F.when(F.col("delta") > tol, 1)).alias("active"))
+    done = 0
+    while done < max_iter:
+        for _ in range(min(rounds_per_table, max_iter - done)):
+            flow = state.withColumnRenamed("id", "src").join(shares, [*keys, "src"])
+            marker = F.col("share").isNull()
+            sent = F.when(~marker & (F.col("delta") > tol), F.col("delta") * F.col("share"))
+            merged = flow.groupBy(*keys, F.col("dst").alias("id")).agg(
+                F.max(F.when(marker, F.col("rank"))).alias("rank"),
+                F.coalesce(F.sum(sent), F.lit(0.0)).alias("_in"),
+            )
+            state = merged.select(
+                *keys,
+                "id",
+                (F.col("rank") + F.lit(damping) * F.col("_in")).alias("rank"),
+                (F.lit(damping) * F.col("_in")).alias("delta"),
+            )
+            done += 1
+        state, seen = rounds.keep(state, F.count(F.when(F.col("delta") > tol, 1)).alias("active"))
         if seen["active"] == 0:
             break
     return state.select(*keys, "id", F.col("rank").alias("pagerank"))

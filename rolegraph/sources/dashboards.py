@@ -13,9 +13,11 @@ cut off, error messages, no result sets) parse to nulls and are quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolegraph.sources.tables import spread
+
 BODY_SCHEMA = (
     "struct<parameters: struct<PerMode: string, Season: string, SeasonType: string, PlayerID: string>,"
     " resultSets: array<struct<name: string, headers: array<string>, rowSet: array<array<string>>>>>"
@@ -88,44 +90,60 @@ def _header_positions(headers: Column) -> list[Column]:
     return [F.array_position(headers, h).cast("int").alias(f"_at_{name}") for h, name, _ in PASS_FIELDS]
 
 
-def flatten_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
+def flatten_rows(parsed: DataFrame, keep: list[str], empty_marker: bool = False) -> DataFrame:
     """One row per entry of the first rowSet of each usable body.
 
     ``keep`` columns of the dashboard row are carried along; ``pos`` is the
     1-based position in the rowSet; per_mode, season and season_type of the
-    body's parameters are returned as ``body_per_mode`` etc.
+    body's parameters are returned as ``body_per_mode`` etc. With
+    ``empty_marker`` a usable body with an empty rowSet yields one row with a
+    null ``pos``, so that it can still win as the newest fetch.
+
+    Usable bodies are chosen inside the generator rather than by a filter: a
+    filter on ``usable`` would be pushed below the projection and parse every
+    body a second time.
     """
     first = F.col("_body.resultSets")[0]
-    located = parsed.where("usable").select(
+    rows = first["rowSet"]
+    indexed = F.arrays_zip(F.sequence(F.lit(1), F.size(rows)).alias("p"), rows.alias("r"))
+    marker = F.array(F.struct(F.lit(None).cast("int").alias("p"), F.lit(None).cast("array<string>").alias("r")))
+    empty = F.array().cast(indexed_type())
+    entries = F.when(F.size(rows) > 0, indexed).otherwise(marker if empty_marker else empty)
+    picked = F.when(F.col("usable"), entries).otherwise(empty)
+    located = parsed.select(
         *keep,
         F.col("_body.parameters.PerMode").alias("body_per_mode"),
         F.col("_body.parameters.Season").alias("body_season"),
         F.col("_body.parameters.SeasonType").alias("body_season_type"),
         *_header_positions(first["headers"]),
-        F.posexplode(first["rowSet"]).alias("_pos", "_row"),
+        F.explode(picked).alias("_e"),
     )
     fields = []
     for _, name, dtype in PASS_FIELDS:
         at = F.col(f"_at_{name}")
-        value = F.when(at > 0, F.try_element_at(F.col("_row"), at))
+        value = F.when(at > 0, F.try_element_at(F.col("_e.r"), at))
         fields.append(_cell(value, dtype).alias(name))
     return located.select(
         *keep,
         "body_per_mode",
         "body_season",
         "body_season_type",
-        (F.col("_pos") + 1).cast("int").alias("pos"),
+        F.col("_e.p").cast("int").alias("pos"),
         *fields,
     )
 
 
+def indexed_type() -> str:
+    return "array<struct<p:int,r:array<string>>>"
+
+
 def ingest_dashboards(dashboards: DataFrame) -> DataFrame:
     """Typed pass rows of every usable dashboard, one per (dash_id, pos).
 
     Repeated deliveries of a dash_id are verbatim copies; they are removed after
     flattening, on the narrow typed rows, so the JSON text is never shuffled.
     """
-    rows = flatten_rows(parse_bodies(dashboards), ["dash_id", "ingested_at"])
+    rows = flatten_rows(parse_bodies(spread(dashboards)), ["dash_id", "ingested_at"])
     out = rows.select(
         "dash_id",
         "pos",
@@ -140,7 +158,7 @@ def ingest_dashboards(dashboards: DataFrame) -> DataFrame:
 
 def reject_dashboards(dashboards: DataFrame) -> DataFrame:
     """Dashboards whose body is not usable, one row per dash_id."""
-    bad = parse_bodies(dashboards).where(~F.col("usable")).select(*REJECT_COLUMNS)
+    bad = parse_bodies(spread(dashboards)).where(~F.col("usable")).select(*REJECT_COLUMNS)
     return bad.dropDuplicates(["dash_id"])
 
 
@@ -151,7 +169,7 @@ def latest_dashboards(dashboards: DataFrame) -> DataFrame:
     plays no part. This is a partial-aggregated ``max`` over a struct, so a hot
     key never gathers its rows in one task.
     """
-    usable = parse_bodies(dashboards).where("usable")
+    usable = parse_bodies(spread(dashboards)).where("usable")
     best = usable.groupBy(*DASHBOARD_KEY).agg(
         F.max(F.struct("fetched_at", "dash_id", "ingested_at")).alias("_best")
     )
@@ -170,18 +188,23 @@ def current_links(dashboards: DataFrame, extra: list[str] | None = None) -> Data
     row), dash_id, pos, src (PLAYER_ID), dst (PASS_TEAMMATE_PLAYER_ID),
     weight (PASS as double, null as 0), name (PLAYER_NAME_LAST_FIRST),
     team_id, plus any ``extra`` pass fields.
+
+    Bodies are parsed once: the flattened rows (with a marker row for an
+    empty rowSet, which can still be the newest fetch) are compared with the
+    newest (fetched_at, dash_id) of their dashboard key over a window keyed by
+    player, season, type and mode, so only narrow typed rows are shuffled.
+    Repeated deliveries are then dropped by (dash_id, pos).
     """
-    parsed = parse_bodies(dashboards)
-    current = (
-        parsed.where("usable")
-        .groupBy(*DASHBOARD_KEY)
-        .agg(F.max(F.struct("fetched_at", "dash_id")).alias("_best"))
-        .select(F.col("_best.dash_id").alias("dash_id"))
-    )
-    rows = flatten_rows(parsed, ["dash_id", *NETWORK]).join(current, "dash_id", "left_semi")
-    rows = rows.dropDuplicates(["dash_id", "pos"])
-    return rows.select(
-        *NETWORK,
+    # The dashboard key is carried under its own names, next to the pass row's player_id.
+    keyed = dashboards.select("*", *[F.col(c).alias(f"_k_{c}") for c in DASHBOARD_KEY])
+    parsed = parse_bodies(spread(keyed))
+    rows = flatten_rows(parsed, ["dash_id", "fetched_at", *[f"_k_{c}" for c in DASHBOARD_KEY]], empty_marker=True)
+    newest = F.max(F.struct("fetched_at", "dash_id")).over(Window.partitionBy(*[f"_k_{c}" for c in DASHBOARD_KEY]))
+    rows = rows.withColumn("_newest", newest)
+    current = rows.where((F.col("_newest.dash_id") == F.col("dash_id")) & F.col("pos").isNotNull())
+    current = current.dropDuplicates(["dash_id", "pos"])
+    return current.select(
+        *[F.col(f"_k_{c}").alias(c) for c in NETWORK],
         "dash_id",
         "pos",
         F.col("player_id").alias("src"),

@@ -108,3 +108,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before per-row heavy work.
+
+    A small file can arrive as a single partition, which would leave one task
+    parsing every JSON body or splitting every lineup. Large inputs already
+    have many partitions and are returned unchanged, so no shuffle is added
+    where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
