@@ -21,8 +21,12 @@ def qualify_rows(
     """Keep rows with ``units > min_units``, ``amount / units > min_rate`` (both
     strict) and ``period`` within ``periods`` inclusive. A null amount fails."""
     rate = F.try_divide(F.col(amount), F.col(units))
-    cond = (F.col(units) > min_units) & (rate > min_rate) & F.col(period).between(*periods)
-    return df.where(F.coalesce(cond, F.lit(False)))
+    # Separate conjuncts (a null fails each): the unit and period bounds reach the scan.
+    return (
+        df.where(F.col(units) > min_units)
+        .where(F.col(period).between(*periods))
+        .where(rate > min_rate)
+    )
 
 
 def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:

@@ -60,28 +60,29 @@ FEATURE_RANGES_SQL = "WITH r AS (" + PER_GAME_RATES_SQL + ")\n" + "\nUNION ALL\n
 )
 
 
-def distinct_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """player_seasons with repeated deliveries (same stat_id, verbatim copies) removed."""
-    return read_table(spark, data_dir, "player_seasons").dropDuplicates(["stat_id"])
+def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """player_seasons as delivered, repeated deliveries included."""
+    return read_table(spark, data_dir, "player_seasons")
 
 
-def _valid(df: DataFrame):
-    return F.coalesce(
-        (F.col("g") >= 0) & (F.col("mp").isNull() | (F.col("mp") >= 0)) & F.col("yr").between(1900, 2100),
-        F.lit(False),
-    )
+def _valid():
+    return (F.col("g") >= 0) & (F.col("mp").isNull() | (F.col("mp") >= 0)) & F.col("yr").between(1900, 2100)
+
 
+# Repeated deliveries are verbatim copies (same stat_id, same values), so every
+# row filter below runs before the de-duplication: the filter reaches the
+# Parquet scan and only surviving rows are shuffled by stat_id.
 
 def player_stats_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean statistics: one row per valid stat_id, player trimmed of outer white space."""
-    df = distinct_deliveries(spark, data_dir)
-    return df.where(_valid(df)).withColumn("player", strip_whitespace(F.col("player"))).select(*PLAYER_COLUMNS)
+    df = deliveries(spark, data_dir).where(_valid()).dropDuplicates(["stat_id"])
+    return df.withColumn("player", strip_whitespace(F.col("player"))).select(*PLAYER_COLUMNS)
 
 
 def player_stats_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined deliveries: g < 0, mp < 0 or yr outside 1900..2100, columns unchanged."""
-    df = distinct_deliveries(spark, data_dir)
-    return df.where(~_valid(df)).select(*PLAYER_COLUMNS)
+    invalid = ~F.coalesce(_valid(), F.lit(False))
+    return deliveries(spark, data_dir).where(invalid).dropDuplicates(["stat_id"]).select(*PLAYER_COLUMNS)
 
 
 def run_player_stats_load(spark: SparkSession, data_dir: str, clean_path: str, quarantine_path: str) -> None:
@@ -96,12 +97,13 @@ def distinct_role_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qualified_from(stats: DataFrame) -> DataFrame:
-    return rel.fill_missing(rel.qualify_rows(stats), STAT_COLUMNS, 0.0)
+    """Eligible seasons of the delivered rows, one per stat_id, nulls filled with 0."""
+    return rel.fill_missing(rel.qualify_rows(stats).dropDuplicates(["stat_id"]), STAT_COLUMNS, 0.0)
 
 
 def qualified_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible player seasons with null statistics filled by 0."""
-    return qualified_from(distinct_deliveries(spark, data_dir)).select(*PLAYER_COLUMNS)
+    return qualified_from(deliveries(spark, data_dir)).select(*PLAYER_COLUMNS)
 
 
 def rates_from(stats: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def rates_from(stats: DataFrame) -> DataFrame:
 
 def per_game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the twenty statistics divided by games, for eligible seasons."""
-    return rates_from(distinct_deliveries(spark, data_dir))
+    return rates_from(deliveries(spark, data_dir))
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def scaled_from(stats: DataFrame) -> DataFrame:
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min-max scaled rates packed into one 20-value feature array per stat_id."""
-    return scaled_from(distinct_deliveries(spark, data_dir))
+    return scaled_from(deliveries(spark, data_dir))
 
 
 def pca_variance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,7 @@ def projected_from(stats: DataFrame) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible season projected (uncentred) onto the three leading components."""
-    return projected_from(distinct_deliveries(spark, data_dir))
+    return projected_from(deliveries(spark, data_dir))
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +193,7 @@ def roles_from(stats: DataFrame) -> DataFrame:
 
 def role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role of every eligible player season from its statistics."""
-    return roles_from(distinct_deliveries(spark, data_dir))
+    return roles_from(deliveries(spark, data_dir))
 
 
 def run_role_clusters(spark: SparkSession, data_dir: str, out_path: str) -> None:

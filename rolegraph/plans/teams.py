@@ -15,7 +15,8 @@ PROFILE_COLUMNS = ["profile_id", "team", "season", *PROFILE_FEATURES]
 
 def profile_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct profile_id with all four metrics present, packed as ``point``."""
-    df = read_table(spark, data_dir, "team_seasons").dropDuplicates(["profile_id"]).dropna(subset=PROFILE_FEATURES)
+    # Copies share every value, so dropping incomplete rows first is equivalent and prunes earlier.
+    df = read_table(spark, data_dir, "team_seasons").dropna(subset=PROFILE_FEATURES).dropDuplicates(["profile_id"])
     return rel.assemble_features(df.select(*PROFILE_COLUMNS), PROFILE_FEATURES, "point")
 
 
