@@ -106,16 +106,115 @@ def sequence_distances(
     id_cols, group_cols = list(id_cols), list(group_cols)
     sym = token_string(F.col(seq)) if metric == "token" else list_text(F.col(seq))
     base = df.select(*group_cols, *[c for c in id_cols if c not in group_cols], sym.alias("_sym"))
-    pairs = all_pairs(base, id_cols, group_cols, buckets)
-    if max_distance is None:
-        dist = F.levenshtein("a__sym", "b__sym")
-        out = pairs.withColumn("distance", dist)
-    else:
-        near = F.abs(F.length("a__sym") - F.length("b__sym")) <= max_distance
-        out = pairs.where(near).withColumn("distance", F.levenshtein("a__sym", "b__sym", max_distance))
-        out = out.where(F.col("distance") >= 0)
+    ids = [c for c in id_cols if c not in group_cols]
     groups = [F.col(f"a_{g}").alias(g) for g in group_cols]
-    ids = [F.col(f"a_{c}") for c in id_cols if c not in group_cols] + [
-        F.col(f"b_{c}") for c in id_cols if c not in group_cols
-    ]
-    return out.select(*groups, *ids, F.col("distance").cast("int"))
+    if max_distance is None:
+        pairs = all_pairs(base, id_cols, group_cols, buckets)
+        out = pairs.withColumn("distance", F.levenshtein("a__sym", "b__sym"))
+        return out.select(*groups, *[F.col(f"a_{c}") for c in ids], *[F.col(f"b_{c}") for c in ids],
+                          F.col("distance").cast("int"))
+    return _near_row_pairs(base, ids, group_cols, max_distance, buckets)
+
+
+def _near_row_pairs(base: DataFrame, ids: list[str], group_cols: list[str], t: int, buckets: int | None) -> DataFrame:
+    """Row pairs within distance ``t``: equal sequences pair at distance 0
+    (bucket-pair join within each sequence), different ones through the
+    blocked candidate search on distinct sequences."""
+    same = all_pairs(base, ids, [*group_cols, "_sym"], buckets).select(
+        *[F.col(f"a_{g}").alias(g) for g in group_cols],
+        *[F.col(f"a_{c}") for c in ids], *[F.col(f"b_{c}") for c in ids], F.lit(0).alias("distance"),
+    )
+    distinct = base.select("_sym").distinct().select(F.col("_sym").alias("key"), F.col("_sym").alias("sym"))
+    near = near_sequence_pairs(distinct, "key", "sym", t)
+    a = base.select(*group_cols, *[F.col(c).alias(f"a_{c}") for c in ids], F.col("_sym").alias("key_a"))
+    b = base.select(*group_cols, *[F.col(c).alias(f"b_{c}") for c in ids], F.col("_sym").alias("key_b"))
+    crossed = near.join(a, "key_a").join(b, ["key_b", *group_cols])
+    a_key = F.struct(*[F.col(f"a_{c}") for c in ids])
+    b_key = F.struct(*[F.col(f"b_{c}") for c in ids])
+    swap = a_key > b_key
+    oriented = crossed.select(
+        *group_cols,
+        *[F.when(swap, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"a_{c}") for c in ids],
+        *[F.when(swap, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(f"b_{c}") for c in ids],
+        "distance",
+    )
+    return same.unionByName(oriented)
+
+
+def near_sequence_pairs(seqs: DataFrame, key: str, sym: str, max_distance: int) -> DataFrame:
+    """Pairs of distinct sequences whose edit distance is at most ``max_distance``.
+
+    ``seqs`` holds one row per distinct sequence: a unique ``key`` and its
+    symbol string ``sym`` (one character per token). Returns
+    ``(key_a, key_b, distance)`` with ``key_a < key_b``.
+
+    Candidates come from the pigeonhole rule, so no qualifying pair is lost:
+    cut ``a`` into ``t + 1`` disjoint segments; ``t`` edits can spoil at most
+    ``t`` of them, so one segment occurs unchanged in ``b``, shifted by at most
+    ``t`` positions. Segments of ``a`` are joined with the substrings of ``b``
+    on (length, content, position bucket), an equi-join whose work grows with
+    the data rather than with its square. A sequence shorter than ``t + 1``
+    has empty segments and meets, instead, every sequence whose length is
+    within ``t`` of its own. The exact bounded ``levenshtein`` then decides.
+    """
+    t = int(max_distance)
+    parts = t + 1
+    base = seqs.select(F.col(key).alias("k"), F.col(sym).alias("s"), F.length(sym).alias("n"))
+
+    # Segment i of a covers [floor(i*n/parts), floor((i+1)*n/parts)).
+    def cut(i):
+        lo = F.floor(F.col("n") * i / parts).cast("int")
+        hi = F.floor(F.col("n") * (i + 1) / parts).cast("int")
+        return F.struct(lo.alias("p"), (hi - lo).alias("len"), F.substring(F.col("s"), lo + 1, hi - lo).alias("c"))
+
+    segs = base.where(F.col("n") >= parts).select(
+        "k", "n", F.explode(F.array(*[cut(i) for i in range(parts)])).alias("g")
+    )
+    width = parts  # position buckets of t + 1 positions
+    probes = segs.select(
+        F.col("k").alias("ka"),
+        F.col("n").alias("na"),
+        F.col("g.len").alias("len"),
+        F.col("g.c").alias("c"),
+        F.col("g.p").alias("pa"),
+        F.explode(
+            F.sequence(F.floor((F.col("g.p") - t) / width).cast("int"), F.floor((F.col("g.p") + t) / width).cast("int"))
+        ).alias("bucket"),
+    )
+    # Substrings of b at every position, for every segment length a partner of
+    # its length could use (partners differ in length by at most t).
+    lens = F.sequence(
+        F.greatest(F.floor((F.col("n") - t) / parts).cast("int"), F.lit(1)), F.ceil((F.col("n") + t) / parts).cast("int")
+    )
+    subs = base.select("k", "s", "n", F.explode(lens).alias("len")).where(F.col("len") <= F.col("n"))
+    subs = subs.select(
+        F.col("k").alias("kb"),
+        F.col("n").alias("nb"),
+        "len",
+        F.explode(F.sequence(F.lit(0), F.col("n") - F.col("len"))).alias("pb"),
+        "s",
+    ).select("kb", "nb", "len", "pb", F.substring("s", F.col("pb") + 1, F.col("len")).alias("c"))
+    subs = subs.withColumn("bucket", F.floor(F.col("pb") / width).cast("int"))
+    long_pairs = (
+        probes.join(subs, ["len", "c", "bucket"])
+        .where((F.abs(F.col("pa") - F.col("pb")) <= t) & (F.abs(F.col("na") - F.col("nb")) <= t))
+        .where(F.col("ka") != F.col("kb"))
+        .select("ka", "kb")
+    )
+    # Sequences too short to cut: meet every sequence of a nearby length.
+    short = base.where(F.col("n") < parts).select(
+        F.col("k").alias("ka"), F.explode(F.sequence(F.greatest(F.col("n") - t, F.lit(0)), F.col("n") + t)).alias("nb")
+    )
+    short_pairs = short.join(base.select(F.col("k").alias("kb"), F.col("n").alias("nb")), "nb").where(
+        F.col("ka") != F.col("kb")
+    ).select("ka", "kb")
+    cands = long_pairs.unionByName(short_pairs).select(
+        F.least("ka", "kb").alias("key_a"), F.greatest("ka", "kb").alias("key_b")
+    ).distinct()
+    syms = base.select("k", "s")
+    scored = (
+        cands.join(syms.withColumnRenamed("k", "key_a").withColumnRenamed("s", "sa"), "key_a")
+        .join(syms.withColumnRenamed("k", "key_b").withColumnRenamed("s", "sb"), "key_b")
+        .withColumn("distance", F.levenshtein("sa", "sb", t))
+    )
+    return scored.where(F.col("distance") >= 0).select("key_a", "key_b", F.col("distance").cast("int"))

@@ -112,3 +112,33 @@ def test_sequence_distances_and_threshold(spark):
             assert near[(i, j)] == lev(a, b)
         else:
             assert (i, j) not in near
+
+
+def test_near_pairs_blocking_loses_nothing(spark):
+    rnd = random.Random(21)
+    patterns = [[rnd.randint(0, 9) for _ in range(rnd.randint(3, 9))] for _ in range(4)]
+    rows = []
+    for i in range(60):
+        p = rnd.choice(patterns)
+        s = (p * 10)[: rnd.choice([50, 50, 47, 12, 5, 0])]
+        for _ in range(rnd.randint(0, 6)):
+            if s and rnd.random() < 0.5:
+                s = s[:]
+                s[rnd.randrange(len(s))] = rnd.randint(0, 9)
+            elif s and rnd.random() < 0.5:
+                s = s[:]
+                del s[rnd.randrange(len(s))]
+            else:
+                s = s[:] + [rnd.randint(0, 9)]
+        rows.append(("f.csv", i, s))
+    rows.append(("g.csv", 0, rows[0][2]))  # an exact repeat on another line
+    df = spark.createDataFrame(rows, "source_file string, idx long, features array<int>")
+    for t in (0, 4, 10):
+        got = {(r.a_source_file, r.a_idx, r.b_source_file, r.b_idx): r.distance
+               for r in sequence_distances(df, ["source_file", "idx"], "features", max_distance=t).collect()}
+        want = {}
+        for a, b in itertools.combinations(sorted(rows), 2):
+            d = lev(a[2], b[2])
+            if d <= t:
+                want[(a[0], a[1], b[0], b[1])] = d
+        assert got == want
