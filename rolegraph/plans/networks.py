@@ -85,6 +85,16 @@ PASS_DEGREES_SQL = (
     "SELECT season, season_type, per_mode, id, CAST(sum(weight) AS BIGINT) AS degree FROM ends GROUP BY ALL"
 )
 
+PASS_IN_DEGREES_SQL = (
+    "WITH e AS (" + PASS_EDGES_SQL + ") SELECT season, season_type, per_mode, dst AS id, "
+    "CAST(sum(weight) AS BIGINT) AS in_degree FROM e GROUP BY ALL"
+)
+
+PASS_OUT_DEGREES_SQL = (
+    "WITH e AS (" + PASS_EDGES_SQL + ") SELECT season, season_type, per_mode, src AS id, "
+    "CAST(sum(weight) AS BIGINT) AS out_degree FROM e GROUP BY ALL"
+)
+
 DASHBOARD_LATEST_SQL = (
     "WITH u AS (" + _USABLE_SQL + "), r AS (SELECT *, row_number() OVER (PARTITION BY player_id, season, "
     "season_type, per_mode ORDER BY fetched_at DESC, dash_id DESC) AS rn FROM u WHERE usable) "

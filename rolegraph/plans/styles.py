@@ -56,6 +56,17 @@ SIGNATURE_TOKEN_DISTANCES_SQL = (
     "FROM t a JOIN t b ON (a.source_file < b.source_file OR (a.source_file = b.source_file AND a.idx < b.idx))"
 )
 
+SEASON_SIGNATURE_DISTANCES_SQL = (
+    "WITH s AS (" + SIGNATURE_LOAD_SQL + "), "
+    "t AS (SELECT source_file, idx, season, array_to_string(list_transform(features, lambda x: chr(32 + x)), '') AS sym FROM s) "
+    "SELECT a.season, a.source_file AS file_a, a.idx AS idx_a, b.source_file AS file_b, b.idx AS idx_b, "
+    "CAST(levenshtein(a.sym, b.sym) AS INTEGER) AS distance "
+    "FROM t a JOIN t b ON a.season = b.season "
+    "AND (a.source_file < b.source_file OR (a.source_file = b.source_file AND a.idx < b.idx))"
+)
+
+SIGNATURE_NEAR_PAIRS_SQL = "SELECT * FROM (" + SIGNATURE_TOKEN_DISTANCES_SQL + ") WHERE distance <= 10"
+
 SIGNATURE_TEXT_DISTANCES_SQL = (
     "WITH s AS (" + SIGNATURE_LOAD_SQL + "), "
     "t AS (SELECT source_file, idx, '[' || array_to_string(features, ', ') || ']' AS sym FROM s) "
