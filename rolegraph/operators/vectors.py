@@ -152,7 +152,7 @@ def kmeans_elbow(
     fraction: float = 0.1,
     sample_seed: int = 99,
     seed: int = 1,
-    parallel_fits: int = 18,
+    parallel_fits: int = 8,
 ) -> DataFrame:
     """Cost of k-means for each k: fit on a Bernoulli sample, score every row.
 

@@ -54,7 +54,7 @@ def test_pagerank_two_cycle(spark):
         assert r.pagerank == pytest.approx(1 - 0.85 ** 18, abs=1e-12)
 
 
-def _lpa_reference(vertices, edges, rounds):
+def _lpa_plain(vertices, edges, rounds):
     label = {v: v for v in vertices}
     for _ in range(rounds):
         votes = {}
@@ -67,7 +67,7 @@ def _lpa_reference(vertices, edges, rounds):
     return label
 
 
-def _pagerank_reference(vertices, edges, reset=0.15, tol=0.01):
+def _pagerank_plain(vertices, edges, reset=0.15, tol=0.01):
     out = {}
     for s, _, w in edges:
         out[s] = out.get(s, 0) + w
@@ -103,9 +103,9 @@ def test_label_propagation_fixture_and_random(spark, fixture_graph):
     for net in ("n1", "n2"):
         verts = sorted({r[1] for r in rows if r[0] == net})
         ed = [(s, d, w) for n, s, d, w in edges_py if n == net]
-        ref = _lpa_reference(verts, ed, 5)
+        ref = _lpa_plain(verts, ed, 5)
         assert {vv: got[(net, vv)] for vv in verts} == ref
-        pr = _pagerank_reference(verts, ed)
+        pr = _pagerank_plain(verts, ed)
         for vv in verts:
             assert math.isclose(ranks[(net, vv)], pr[vv], rel_tol=1e-9, abs_tol=1e-12)
 

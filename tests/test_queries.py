@@ -7,9 +7,9 @@ import pytest
 
 from rolegraph.plans import networks, styles
 from rolegraph.sources.csv import read_csv_table
-from tests.test_graph import _lpa_reference, _pagerank_reference
+from tests.test_graph import _lpa_plain, _pagerank_plain
 from tests.test_patterns import brute_itemsets
-from tests.test_sequences import kmedoids_reference
+from tests.test_sequences import kmedoids_plain
 
 NET = ["season", "season_type", "per_mode"]
 
@@ -35,8 +35,8 @@ def test_pagerank_and_communities_match_plain_python(spark, folder):
     for net, vs in vertices.items():
         ids = [v[0] for v in vs]
         es = edges.get(net, [])
-        ref_rank = _pagerank_reference(ids, es)
-        ref_label = _lpa_reference(ids, es, 5)
+        ref_rank = _pagerank_plain(ids, es)
+        ref_label = _lpa_plain(ids, es, 5)
         for v in ids:
             assert ranks[(net, v)] == pytest.approx(ref_rank[v], rel=1e-9, abs=1e-12)
             assert labels[(net, v)] == ref_label[v]
@@ -62,7 +62,7 @@ def test_degrees_balance(spark, folder):
 def test_style_kmedoids_matches_plain_python(spark, folder):
     seqs = [r.features for r in styles.signature_load(spark, folder).collect()]
     got = {tuple(r.features): (tuple(r.medoid), r.distance, r.weight) for r in styles.style_kmedoids(spark, folder).collect()}
-    assert got == kmedoids_reference(seqs, 5)
+    assert got == kmedoids_plain(seqs, 5)
 
 
 def test_frequent_role_sets_match_enumeration(spark, folder):

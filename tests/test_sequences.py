@@ -22,7 +22,7 @@ def text(s):
     return "[" + ", ".join(str(x) for x in s) + "]"
 
 
-def kmedoids_reference(seqs, k, metric="token"):
+def kmedoids_plain(seqs, k, metric="token"):
     """Plain-Python alternation with the same start, tie and stop rules."""
     weights = {}
     for s in seqs:
@@ -60,7 +60,7 @@ def test_kmedoids_fixture(spark):
 
 
 @pytest.mark.parametrize("metric,k", [("token", 3), ("text", 2), ("token", 9)])
-def test_kmedoids_matches_reference(spark, metric, k):
+def test_kmedoids_matches_plain_python(spark, metric, k):
     rnd = random.Random(11 + k)
     base = [[rnd.randint(0, 12) for _ in range(rnd.randint(0, 7))] for _ in range(6)]
     seqs = []
@@ -71,7 +71,7 @@ def test_kmedoids_matches_reference(spark, metric, k):
         seqs.append(s)
     df = spark.createDataFrame([(s,) for s in seqs], "features array<int>").repartition(5)
     got = {tuple(r.features): (tuple(r.medoid), r.distance, r.weight) for r in kmed.kmedoids(df, "features", k, metric).collect()}
-    ref = kmedoids_reference(seqs, k, metric)
+    ref = kmedoids_plain(seqs, k, metric)
     assert got == {s: (m, dd, w) for s, (m, dd, w) in ref.items()}
 
 
