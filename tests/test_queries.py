@@ -82,3 +82,89 @@ def test_style_classes_csv_round_trip(spark, folder):
     for r in classes:
         labels.setdefault(tuple(r.features), set()).add(r.label)
     assert all(len(v) == 1 for v in labels.values())
+
+
+def test_pca_on_player_features_matches_numpy(spark, folder):
+    import numpy as np
+
+    from rolegraph.plans import players
+
+    feats = players.scaled_features(spark, folder).orderBy("stat_id").collect()
+    x = np.array([r.features for r in feats])
+    assert ((x >= 0) & (x <= 1)).all()
+    vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    comps = players.pca_components(spark, folder).collect()
+    for j in range(3):
+        v = vecs[:, j]
+        v = v if v[np.argmax(np.abs(v))] > 0 else -v
+        got = np.array([r.loading for r in comps if r.component == j + 1])
+        assert np.allclose(got, v, atol=1e-6)
+        assert [r.explained for r in comps if r.component == j + 1][0] == pytest.approx(vals[j] / vals.sum(), abs=1e-9)
+    curve = players.pca_variance_curve(spark, folder).orderBy("k").collect()
+    assert [r.cumulative for r in curve] == pytest.approx(list(np.cumsum(vals[:9]) / vals.sum()), abs=1e-9)
+    proj = {r.stat_id: (r.pc1, r.pc2, r.pc3) for r in players.pca_projection(spark, folder).collect()}
+    signed = np.column_stack([vecs[:, j] if vecs[np.argmax(np.abs(vecs[:, j])), j] > 0 else -vecs[:, j] for j in range(3)])
+    want = x @ signed
+    for i, r in enumerate(feats):
+        assert np.allclose(proj[r.stat_id], want[i], atol=1e-6)
+
+
+def _assert_fixed_point(points, labels, centres):
+    import numpy as np
+
+    points, labels, centres = np.array(points), np.array(labels), np.array(centres)
+    d = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (d[np.arange(len(points)), labels] <= d.min(axis=1) + 1e-9).all()
+    for c in range(len(centres)):
+        if (labels == c).any():
+            assert np.allclose(points[labels == c].mean(axis=0), centres[c], atol=1e-9)
+
+
+def test_role_clusters_are_a_kmeans_fixed_point(spark, folder):
+    from rolegraph.plans import players
+
+    proj = players.pca_projection(spark, folder).collect()
+    centres = {}
+    for r in players.role_cluster_centers(spark, folder).collect():
+        centres.setdefault(r.cluster, {})[r.dim] = r.value
+    cs = [[centres[c][d] for d in (1, 2, 3)] for c in sorted(centres)]
+    assert cs == sorted(cs)
+    roles = {(r.player, r.team_id, r.yr): r.prediction for r in players.role_clusters(spark, folder).collect()}
+    pts = [(r.pc1, r.pc2, r.pc3) for r in proj]
+    labels = [roles[(r.player, r.team_id, r.yr)] for r in proj]
+    _assert_fixed_point(pts, labels, cs)
+
+
+def test_team_profile_clusters_are_a_kmeans_fixed_point(spark, folder):
+    from rolegraph.plans import teams
+
+    rows = teams.team_profile_clusters(spark, folder).collect()
+    centres = {}
+    for r in teams.team_profile_centers(spark, folder).collect():
+        centres.setdefault(r.cluster, {})[r.dim] = r.value
+    cs = [[centres[c][d] for d in (1, 2, 3, 4)] for c in sorted(centres)]
+    _assert_fixed_point([(r.pace, r.reb_rate, r.pts, r.opp_pts) for r in rows], [r.prediction for r in rows], cs)
+
+
+def test_rules_match_enumeration(spark, folder):
+    import math
+
+    baskets = [r.items for r in styles.signature_baskets(spark, folder).collect()]
+    sets = brute_itemsets(baskets, 0.3)
+    n = len(baskets)
+    want = {}
+    for items, f in sets.items():
+        for c in items:
+            a = tuple(x for x in items if x != c)
+            if a and f / sets[a] >= 0.3:
+                want[(a, (c,))] = (f / sets[a], f / sets[a] / (sets[(c,)] / n), f / n)
+    got = {(tuple(r.antecedent), tuple(r.consequent)): (r.confidence, r.lift, r.support)
+           for r in styles.role_association_rules(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(got[k], want[k]))
+    top = styles.top_role_sets(spark, folder).orderBy("position").collect()
+    ranked = sorted(sets.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    assert [(tuple(r.items), r.freq) for r in top] == ranked
