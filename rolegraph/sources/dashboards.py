@@ -75,7 +75,7 @@ def parse_bodies(dashboards: DataFrame) -> DataFrame:
     """
     body = F.from_json("body", BODY_SCHEMA)
     parsed = dashboards.withColumn("_body", body)
-    first = F.col("_body.resultSets")[0]
+    first = F.try_element_at(F.col("_body.resultSets"), F.lit(1))
     usable = (
         F.col("_body").isNotNull()
         & F.col("_body.resultSets").isNotNull()
@@ -103,7 +103,7 @@ def flatten_rows(parsed: DataFrame, keep: list[str], empty_marker: bool = False)
     filter on ``usable`` would be pushed below the projection and parse every
     body a second time.
     """
-    first = F.col("_body.resultSets")[0]
+    first = F.try_element_at(F.col("_body.resultSets"), F.lit(1))
     rows = first["rowSet"]
     indexed = F.arrays_zip(F.sequence(F.lit(1), F.size(rows)).alias("p"), rows.alias("r"))
     marker = F.array(F.struct(F.lit(None).cast("int").alias("p"), F.lit(None).cast("array<string>").alias("r")))

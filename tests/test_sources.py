@@ -76,6 +76,8 @@ def test_dashboard_fields_by_header_name(spark):
         "",
         '{"message": "Too many requests"}',
         _body(HEADERS_20, [_row(HEADERS_20, v20)])[:80],
+        '{"resource": "passdashboard", "resultSets": []}',
+        '{"resultSets": [{"name": "PassesMade", "rowSet": [[1, 2]]}]}',
     ]
     df = _dash_frame(spark, bodies)
     rows = dash.ingest_dashboards(df).orderBy("dash_id", "pos").collect()
@@ -86,7 +88,7 @@ def test_dashboard_fields_by_header_name(spark):
     assert rows[0].fg_pct is None and rows[1].fg_pct == 0.5
     assert rows[0].per_mode == "PerGame" and rows[0].player == "Doe, Jan" and rows[0].g == 70
     rejects = sorted(r.dash_id for r in dash.reject_dashboards(df).collect())
-    assert rejects == [3, 4, 5]
+    assert rejects == [3, 4, 5, 6, 7]
 
 
 def test_latest_dashboard_ignores_arrival_order(spark):
