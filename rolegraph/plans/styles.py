@@ -15,6 +15,7 @@ from rolegraph.functions.arrays import list_text, sequence_items
 from rolegraph.operators import distances as dist
 from rolegraph.operators import kmedoids as kmed
 from rolegraph.operators import patterns as pat
+from rolegraph.operators import relational as rel
 from rolegraph.sources import signatures as sig
 from rolegraph.sources.csv import with_list_text, write_csv_table
 from rolegraph.sources.tables import read_table
@@ -206,10 +207,7 @@ def style_classes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (team, season) members of each style class, sorted."""
-    classes = style_classes(spark, data_dir)
-    return classes.groupBy("label").agg(
-        F.array_sort(F.collect_set(F.struct("team", "season"))).alias("members")
-    )
+    return rel.cluster_rosters(style_classes(spark, data_dir), "label", ["team", "season"])
 
 
 def teams_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +215,10 @@ def teams_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     sigs = signature_load(spark, data_dir).persist()
     clusters = style_kmedoids_of(sigs)
     labelled = label_signatures(sigs, clusters)
-    return labelled.where(F.col("_key") == F.col("_medoid")).select("label", "source_file", "idx", "team", "season")
+    medoids = labelled.where(F.col("_key") == F.col("_medoid")).select(
+        F.col("features"), F.col("label")
+    ).distinct()
+    return rel.entities_by_sequence(sigs, medoids, "features").select("label", "source_file", "idx", "team", "season")
 
 
 # --- patterns ------------------------------------------------------------------
@@ -252,7 +253,7 @@ def role_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_baskets(classes: DataFrame, label: int) -> DataFrame:
-    return classes.where(F.col("label") == label).select("items")
+    return rel.select_segment(classes, F.col("label") == label, ["items"])
 
 
 def class_patterns(classes: DataFrame, label: int = 4, min_support: float = 0.5, min_confidence: float = 0.6):
