@@ -155,6 +155,17 @@ def share_weights(df: DataFrame, keys: Sequence[str], amount: str = "mp", slots:
     return joined.withColumn(out, w.cast("int")).drop("_total")
 
 
+def dense_cluster_ids(df: DataFrame, cluster: str, order_by: Sequence[str], out: str = "label") -> DataFrame:
+    """Renumber clusters 0.. by the smallest ``order_by`` tuple among their rows.
+
+    Returns ``(cluster, out)``, one row per cluster. The ordering runs on one
+    row per cluster (the per-cluster minimum comes from a partial
+    aggregation), so its single sorted partition holds k rows, not the data.
+    """
+    firsts = df.groupBy(cluster).agg(F.min(F.struct(*order_by)).alias("_first"))
+    return firsts.select(cluster, (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias(out))
+
+
 def dense_codes(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Zero-based codes of the distinct ``value``s per group, in ascending order.
 

@@ -176,9 +176,8 @@ def label_signatures(rows: DataFrame, clusters: DataFrame, group_cols=("season",
     key_rows = rows.withColumn("_key", list_text(F.col("features")))
     key_med = clusters.select(list_text(F.col("features")).alias("_key"), list_text(F.col("medoid")).alias("_medoid"))
     tagged = key_rows.join(key_med, "_key")
-    firsts = tagged.groupBy("_medoid").agg(F.min(F.struct(*group_cols)).alias("_first"))
-    labels = firsts.withColumn("label", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int"))
-    return tagged.join(labels.select("_medoid", "label"), "_medoid").drop("_first")
+    labels = rel.dense_cluster_ids(tagged, "_medoid", list(group_cols), "label")
+    return tagged.join(labels, "_medoid")
 
 
 def style_classes_of(signatures: DataFrame, k: int = 5) -> DataFrame:
