@@ -11,7 +11,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rolegraph.operators import kmedoids as kmed
 from rolegraph.plans import players, signatures, styles

@@ -1,7 +1,6 @@
 import json
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from rolegraph.sources import dashboards as dash
 from rolegraph.sources.signatures import load_signatures, signature_rejects

@@ -2,7 +2,6 @@ import json
 import tempfile
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from rolegraph.operators import graph
 from rolegraph.sources import dashboards as dash
