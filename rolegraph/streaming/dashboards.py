@@ -12,14 +12,14 @@ overwrites instead of doubling.
   purged once the watermark passes), then appends flattened rows and
   quarantines unusable bodies, one folder per batch.
 * :func:`start_degree_maintenance` keeps the current dashboard of every
-  (player, season, season type, mode) as a versioned table: each batch merges
-  its fetches into the previous version (the newest fetch wins whatever the
-  arrival order), writes the next version and the degrees computed from it.
+  (player, season, season type, mode) per network: each batch merges its
+  fetches into the networks it touches (the newest fetch wins whatever the
+  arrival order) and rewrites only those networks and their degrees.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,8 +36,6 @@ INGEST_SCHEMA = (
 )
 INGEST_SCHEMA_COLUMNS = [c.strip().split(" ")[0] for c in INGEST_SCHEMA.split(",")]
 REJECT_SCHEMA = "dash_id bigint, player_id bigint, season string, season_type string, per_mode string, ingested_at timestamp"
-HEAD_SCHEMA = "player_id bigint, season string, season_type string, per_mode string, fetched_at timestamp, dash_id bigint"
-LINK_SCHEMA = "dash_id bigint, pos int, season string, season_type string, per_mode string, src bigint, dst bigint, weight double"
 DEGREE_SCHEMA = "season string, season_type string, per_mode string, id bigint, degree bigint"
 
 
@@ -91,8 +89,24 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(quarantine_path)
 
 
-def _version(path: str, batch_id: int) -> str:
-    return f"{path}/v={batch_id}"
+CURRENT_SCHEMA = (
+    "player_id bigint, season string, season_type string, per_mode string, fetched_at timestamp, "
+    "dash_id bigint, pos int, src bigint, dst bigint, weight double"
+)
+MANIFEST_SCHEMA = "net string, version bigint"
+
+
+def _network_id() -> "F.Column":
+    """A path-safe name for a network: hex digest of its key."""
+    return F.md5(F.concat_ws("|", *[F.col(c) for c in dash.NETWORK]))
+
+
+def _manifest(spark: SparkSession, state_path: str, batch_id: int) -> dict[str, int]:
+    """Network -> the batch that last rewrote it, as of ``batch_id`` (one row per network)."""
+    if batch_id < 0:
+        return {}
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{state_path}/manifest/v={batch_id}").collect()
+    return {r["net"]: r["version"] for r in rows}
 
 
 def start_degree_maintenance(
@@ -103,52 +117,82 @@ def start_degree_maintenance(
 ) -> StreamingQuery:
     """Start a job that maintains pass degrees per network from a dashboard stream.
 
-    ``state_path`` holds ``heads`` (current fetch per dashboard key), ``links``
-    (pass rows of current fetches) and ``degrees``, one version per batch.
+    State is kept per network: ``current_v<b>/net=<id>`` holds the pass rows of
+    the newest fetch of every dashboard key of that network (with a marker
+    row for a fetch with no passes) and ``degrees_v<b>/net=<id>`` its degrees,
+    where ``b`` is the batch that last changed the network; ``manifest/v=<b>``
+    maps every network to that batch. A micro-batch reads and rewrites only
+    the networks its rows touch, so its work follows the batch, not the whole
+    history. A replayed batch reads the manifest of the batch before it and
+    overwrites its own folders, so replays neither lose nor double anything.
     """
     spark = stream.sparkSession
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = dash.parse_bodies(batch).where("usable").persist()
-        batch_heads = parsed.select(*dash.DASHBOARD_KEY, "fetched_at", "dash_id")
-        batch_links = dash.flatten_rows(parsed, ["dash_id", *dash.NETWORK]).select(
-            "dash_id", "pos", *dash.NETWORK,
+        keyed = batch.select("*", *[F.col(c).alias(f"_k_{c}") for c in dash.DASHBOARD_KEY])
+        parsed = dash.parse_bodies(keyed)
+        rows = dash.flatten_rows(
+            parsed, ["dash_id", "fetched_at", *[f"_k_{c}" for c in dash.DASHBOARD_KEY]], empty_marker=True
+        ).select(
+            *[F.col(f"_k_{c}").alias(c) for c in dash.DASHBOARD_KEY],
+            "fetched_at", "dash_id", "pos",
             F.col("player_id").alias("src"),
             F.col("pass_teammate_player_id").alias("dst"),
             F.coalesce(F.col("pass"), F.lit(0.0)).alias("weight"),
+        ).withColumn("net", _network_id()).persist()
+        touched = [r["net"] for r in rows.select("net").distinct().collect()]
+        manifest = _manifest(spark, state_path, batch_id - 1)
+        if touched:
+            _merge_networks(rows, touched, manifest, batch_id)
+        manifest.update({n: batch_id for n in touched})
+        spark.createDataFrame(sorted(manifest.items()), MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{state_path}/manifest/v={batch_id}"
         )
-        if batch_id > 0:
-            old_heads = spark.read.schema(HEAD_SCHEMA).parquet(_version(f"{state_path}/heads", batch_id - 1))
-            old_links = spark.read.schema(LINK_SCHEMA).parquet(_version(f"{state_path}/links", batch_id - 1))
-        else:
-            old_heads = spark.createDataFrame([], HEAD_SCHEMA)
-            old_links = spark.createDataFrame([], LINK_SCHEMA)
-        heads = (
-            old_heads.unionByName(batch_heads)
-            .groupBy(*dash.DASHBOARD_KEY)
-            .agg(F.max(F.struct("fetched_at", "dash_id")).alias("h"))
-            .select(*dash.DASHBOARD_KEY, "h.fetched_at", "h.dash_id")
-        )
-        links = (
-            old_links.unionByName(batch_links)
-            .join(heads.select("dash_id"), "dash_id", "left_semi")
+        rows.unpersist()
+
+    def _merge_networks(rows: DataFrame, touched: list[str], manifest: dict[str, int], batch_id: int) -> None:
+        old = _read_versions(spark, state_path, "current", CURRENT_SCHEMA, {n: manifest[n] for n in touched if n in manifest})
+        merged = old.unionByName(rows)
+        newest = F.max(F.struct("fetched_at", "dash_id")).over(Window.partitionBy(*dash.DASHBOARD_KEY))
+        current = (
+            merged.withColumn("_newest", newest)
+            .where(F.col("_newest.dash_id") == F.col("dash_id"))
+            .drop("_newest")
             .dropDuplicates(["dash_id", "pos"])
         )
-        heads.write.mode("overwrite").parquet(_version(f"{state_path}/heads", batch_id))
-        links.write.mode("overwrite").parquet(_version(f"{state_path}/links", batch_id))
-        current = spark.read.schema(LINK_SCHEMA).parquet(_version(f"{state_path}/links", batch_id))
-        edges = graph.build_edges(current.where(F.col("src").isNotNull()), dash.NETWORK)
-        graph.degrees(edges, dash.NETWORK).write.mode("overwrite").parquet(_version(f"{state_path}/degrees", batch_id))
-        parsed.unpersist()
+        current.write.mode("overwrite").partitionBy("net").parquet(f"{state_path}/current_v{batch_id}")
+        saved = spark.read.schema(CURRENT_SCHEMA + ", net string").parquet(f"{state_path}/current_v{batch_id}")
+        links = saved.where(F.col("pos").isNotNull() & F.col("src").isNotNull())
+        edges = graph.build_edges(links.select("net", *dash.NETWORK, "src", "dst", "weight"), ["net", *dash.NETWORK])
+        graph.degrees(edges, ["net", *dash.NETWORK]).write.mode("overwrite").partitionBy("net").parquet(
+            f"{state_path}/degrees_v{batch_id}"
+        )
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _read_versions(spark: SparkSession, state_path: str, table: str, schema: str, versions: dict[str, int]) -> DataFrame:
+    """Rows of ``table`` for each network at its recorded version.
+
+    Each version folder is partitioned by network, so the filter on ``net``
+    prunes to the listed networks' folders.
+    """
+    out = spark.createDataFrame([], schema + ", net string")
+    by_version: dict[int, list[str]] = {}
+    for net, v in versions.items():
+        by_version.setdefault(v, []).append(net)
+    for v, nets in sorted(by_version.items()):
+        part = spark.read.schema(schema + ", net string").parquet(f"{state_path}/{table}_v{v}")
+        out = out.unionByName(part.where(F.col("net").isin(sorted(nets))))
+    return out
+
+
 def read_degrees(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    """Degrees as maintained after micro-batch ``batch_id``."""
-    return spark.read.schema(DEGREE_SCHEMA).parquet(_version(f"{state_path}/degrees", batch_id))
+    """Degrees of every network as maintained after micro-batch ``batch_id``."""
+    manifest = _manifest(spark, state_path, batch_id)
+    return _read_versions(spark, state_path, "degrees", DEGREE_SCHEMA, manifest).drop("net")
 
 
 def last_batch_id(query: StreamingQuery) -> int:
