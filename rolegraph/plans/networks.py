@@ -95,6 +95,36 @@ PASS_OUT_DEGREES_SQL = (
     "CAST(sum(weight) AS BIGINT) AS out_degree FROM e GROUP BY ALL"
 )
 
+# Delta-form PageRank as a recursive query. Every vertex also has a marker edge
+# to itself (share NULL) that carries its rank into the next round, so each
+# round reads the previous one once. Rounds after convergence send nothing and
+# change nothing, so a fixed 100 rounds give the converged ranks.
+PASS_PAGERANK_SQL = (
+    "WITH RECURSIVE e AS (" + PASS_EDGES_SQL + "), v AS (" + PASS_VERTICES_SQL + "), "
+    "o AS (SELECT season, season_type, per_mode, src, sum(weight) AS out_w FROM e GROUP BY ALL), "
+    "s AS (SELECT e.season, e.season_type, e.per_mode, e.src, e.dst, e.weight / o.out_w AS share "
+    "      FROM e JOIN o USING (season, season_type, per_mode, src) "
+    "      UNION ALL SELECT season, season_type, per_mode, id, id, NULL FROM v), "
+    "pr(it, season, season_type, per_mode, id, rank, delta) AS ("
+    "  SELECT 0, season, season_type, per_mode, id, CAST(0.15 AS DOUBLE), CAST(0.15 AS DOUBLE) FROM v "
+    "  UNION ALL "
+    "  SELECT it + 1, season, season_type, per_mode, id, rank + 0.85 * sent, 0.85 * sent FROM ("
+    "    SELECT p.it, p.season, p.season_type, p.per_mode, s.dst AS id, "
+    "           max(CASE WHEN s.share IS NULL THEN p.rank END) AS rank, "
+    "           coalesce(sum(CASE WHEN s.share IS NOT NULL AND p.delta > 0.01 THEN p.delta * s.share END), 0) AS sent "
+    "    FROM pr p JOIN s ON p.season = s.season AND p.season_type = s.season_type "
+    "         AND p.per_mode = s.per_mode AND p.id = s.src "
+    "    WHERE p.it < 100 GROUP BY ALL)"
+    ") "
+    "SELECT season, season_type, per_mode, id, rank AS pagerank FROM pr WHERE it = 100"
+)
+
+PASS_PAGERANK_NORMALIZED_SQL = (
+    "WITH r AS (" + PASS_PAGERANK_SQL + ") SELECT season, season_type, per_mode, id, "
+    "pagerank * count(*) OVER w / sum(pagerank) OVER w AS pagerank FROM r "
+    "WINDOW w AS (PARTITION BY season, season_type, per_mode)"
+)
+
 DASHBOARD_LATEST_SQL = (
     "WITH u AS (" + _USABLE_SQL + "), r AS (SELECT *, row_number() OVER (PARTITION BY player_id, season, "
     "season_type, per_mode ORDER BY fetched_at DESC, dash_id DESC) AS rn FROM u WHERE usable) "
