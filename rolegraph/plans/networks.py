@@ -119,6 +119,28 @@ PASS_PAGERANK_SQL = (
     "SELECT season, season_type, per_mode, id, rank AS pagerank FROM pr WHERE it = 100"
 )
 
+# Five synchronous rounds of label propagation. Edges vote both ways; a marker
+# edge per vertex (real = false) carries its own label as the fallback.
+PASS_COMMUNITIES_SQL = (
+    "WITH RECURSIVE e AS (" + PASS_EDGES_SQL + "), v AS (" + PASS_VERTICES_SQL + "), "
+    "b AS (SELECT season, season_type, per_mode, src AS a, dst AS b, weight, true AS real FROM e "
+    "      UNION ALL SELECT season, season_type, per_mode, dst, src, weight, true FROM e "
+    "      UNION ALL SELECT season, season_type, per_mode, id, id, 0, false FROM v), "
+    "lp(it, season, season_type, per_mode, id, label) AS ("
+    "  SELECT 0, season, season_type, per_mode, id, id FROM v "
+    "  UNION ALL "
+    "  SELECT it + 1, season, season_type, per_mode, id, "
+    "         arg_min(label, struct_pack(kept := NOT real, v := -coalesce(votes, 0), l := label)) FROM ("
+    "    SELECT p.it, p.season, p.season_type, p.per_mode, b.b AS id, p.label, "
+    "           sum(CASE WHEN b.real THEN b.weight END) AS votes, bool_or(b.real) AS real "
+    "    FROM lp p JOIN b ON p.season = b.season AND p.season_type = b.season_type "
+    "         AND p.per_mode = b.per_mode AND p.id = b.a "
+    "    WHERE p.it < 5 GROUP BY ALL) "
+    "  GROUP BY ALL"
+    ") "
+    "SELECT season, season_type, per_mode, id, label FROM lp WHERE it = 5"
+)
+
 PASS_PAGERANK_NORMALIZED_SQL = (
     "WITH r AS (" + PASS_PAGERANK_SQL + ") SELECT season, season_type, per_mode, id, "
     "pagerank * count(*) OVER w / sum(pagerank) OVER w AS pagerank FROM r "
