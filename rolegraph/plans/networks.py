@@ -34,7 +34,12 @@ DASHBOARD_REJECTS_SQL = (
     "SELECT dash_id, player_id, season, season_type, per_mode, ingested_at FROM u WHERE NOT usable"
 )
 
-_LINKS_SQL = """
+def _graph_sql(team: bool) -> dict[str, str]:
+    """Reference SQL for the network queries; ``team`` adds TEAM_ID to the network key."""
+    net = (["team_id"] if team else []) + ["season", "season_type", "per_mode"]
+    cols = ", ".join(net)
+    on = lambda a, b: " AND ".join(f"{a}.{c} = {b}.{c}" for c in net)
+    links = """
 WITH u AS (""" + _USABLE_SQL + """),
 cur AS (
   SELECT * FROM (
@@ -51,101 +56,142 @@ h AS (
 ),
 r AS (SELECT dash_id, season, season_type, per_mode, headers, CAST(unnest(rs) AS VARCHAR[]) AS cells FROM h)
 SELECT season, season_type, per_mode,
+       TRY_CAST(cells[list_position(headers, 'TEAM_ID')] AS BIGINT) AS team_id,
        TRY_CAST(cells[list_position(headers, 'PLAYER_ID')] AS BIGINT) AS src,
        TRY_CAST(cells[list_position(headers, 'PASS_TEAMMATE_PLAYER_ID')] AS BIGINT) AS dst,
        coalesce(TRY_CAST(cells[list_position(headers, 'PASS')] AS DOUBLE), 0) AS weight,
        cells[list_position(headers, 'PLAYER_NAME_LAST_FIRST')] AS name
 FROM r
 """
+    keep = "src IS NOT NULL" + (" AND team_id IS NOT NULL" if team else "")
+    q = {}
+    q["links"] = f"SELECT * FROM ({links}) WHERE {keep}"
+    roster = f"SELECT DISTINCT {cols}, src AS member FROM l"
+    q["roster_links"] = (
+        f"WITH l AS ({q['links']}), m AS ({roster}) "
+        f"SELECT {', '.join('l.' + c for c in net)}, l.src, l.dst, sum(l.weight) AS weight "
+        f"FROM l JOIN m ON {on('l', 'm')} AND l.dst = m.member GROUP BY ALL"
+    )
+    q["edges"] = (
+        f"WITH l AS ({q['links']}), m AS ({roster}), e AS ("
+        f"SELECT {', '.join('l.' + c for c in net)}, l.src, l.dst, CAST(sum(floor(l.weight)) AS BIGINT) AS weight "
+        f"FROM l JOIN m ON {on('l', 'm')} AND l.dst = m.member GROUP BY ALL) SELECT * FROM e WHERE weight > 0"
+    )
+    q["vertices"] = f"WITH l AS ({q['links']}) SELECT {cols}, src AS id, max(name) AS name FROM l GROUP BY ALL"
+    q["degrees"] = (
+        f"WITH e AS ({q['edges']}), ends AS ("
+        f"SELECT {cols}, dst AS id, weight AS i, 0 AS o FROM e UNION ALL SELECT {cols}, src, 0, weight FROM e) "
+        f"SELECT {cols}, id, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree, "
+        f"CAST(sum(i) + sum(o) AS BIGINT) AS degree FROM ends GROUP BY ALL"
+    )
+    # Delta-form PageRank as a recursive query. Every vertex also has a marker
+    # edge to itself (share NULL) that carries its rank into the next round, so
+    # each round reads the previous one once. Rounds after convergence send
+    # nothing and change nothing, so a fixed 100 rounds give the converged ranks.
+    q["pagerank"] = (
+        f"WITH RECURSIVE e AS ({q['edges']}), v AS ({q['vertices']}), "
+        f"o AS (SELECT {cols}, src, sum(weight) AS out_w FROM e GROUP BY ALL), "
+        f"s AS (SELECT {', '.join('e.' + c for c in net)}, e.src, e.dst, e.weight / o.out_w AS share "
+        f"      FROM e JOIN o ON {on('e', 'o')} AND e.src = o.src "
+        f"      UNION ALL SELECT {cols}, id, id, NULL FROM v), "
+        f"pr(it, {cols}, id, rank, delta) AS ("
+        f"  SELECT 0, {cols}, id, CAST(0.15 AS DOUBLE), CAST(0.15 AS DOUBLE) FROM v "
+        f"  UNION ALL "
+        f"  SELECT it + 1, {cols}, id, rank + 0.85 * sent, 0.85 * sent FROM ("
+        f"    SELECT p.it, {', '.join('p.' + c for c in net)}, s.dst AS id, "
+        f"           max(CASE WHEN s.share IS NULL THEN p.rank END) AS rank, "
+        f"           coalesce(sum(CASE WHEN s.share IS NOT NULL AND p.delta > 0.01 THEN p.delta * s.share END), 0) AS sent "
+        f"    FROM pr p JOIN s ON {on('p', 's')} AND p.id = s.src "
+        f"    WHERE p.it < 100 GROUP BY ALL)"
+        f") "
+        f"SELECT {cols}, id, rank AS pagerank FROM pr WHERE it = 100"
+    )
+    # Five synchronous rounds of label propagation. Edges vote both ways; a
+    # marker edge per vertex (real = false) carries its own label as fallback.
+    q["communities"] = (
+        f"WITH RECURSIVE e AS ({q['edges']}), v AS ({q['vertices']}), "
+        f"b AS (SELECT {cols}, src AS a, dst AS b, weight, true AS real FROM e "
+        f"      UNION ALL SELECT {cols}, dst, src, weight, true FROM e "
+        f"      UNION ALL SELECT {cols}, id, id, 0, false FROM v), "
+        f"lp(it, {cols}, id, label) AS ("
+        f"  SELECT 0, {cols}, id, id FROM v "
+        f"  UNION ALL "
+        f"  SELECT it + 1, {cols}, id, "
+        f"         arg_min(label, struct_pack(kept := NOT real, v := -coalesce(votes, 0), l := label)) FROM ("
+        f"    SELECT p.it, {', '.join('p.' + c for c in net)}, b.b AS id, p.label, "
+        f"           sum(CASE WHEN b.real THEN b.weight END) AS votes, bool_or(b.real) AS real "
+        f"    FROM lp p JOIN b ON {on('p', 'b')} AND p.id = b.a "
+        f"    WHERE p.it < 5 GROUP BY ALL) "
+        f"  GROUP BY ALL"
+        f") "
+        f"SELECT {cols}, id, label FROM lp WHERE it = 5"
+    )
+    q["report"] = (
+        f"WITH v AS ({q['vertices']}), d AS ({q['degrees']}), c AS ({q['communities']}), r AS ({q['pagerank']}) "
+        f"SELECT {', '.join('v.' + c for c in net)}, v.id, v.name, coalesce(d.in_degree, 0) AS in_degree, "
+        f"coalesce(d.out_degree, 0) AS out_degree, coalesce(d.degree, 0) AS degree, c.label, r.pagerank, "
+        f"r.pagerank * r.pagerank * 100 AS size "
+        f"FROM v LEFT JOIN d ON {on('v', 'd')} AND v.id = d.id "
+        f"JOIN c ON {on('v', 'c')} AND v.id = c.id JOIN r ON {on('v', 'r')} AND v.id = r.id"
+    )
+    return q
 
-ROSTER_LINKS_SQL = (
-    "WITH l AS (" + _LINKS_SQL + "), roster AS (SELECT DISTINCT season, season_type, per_mode, src AS member "
-    "FROM l WHERE src IS NOT NULL) "
-    "SELECT l.season, l.season_type, l.per_mode, l.src, l.dst, sum(l.weight) AS weight FROM l "
-    "JOIN roster m ON l.season = m.season AND l.season_type = m.season_type AND l.per_mode = m.per_mode "
-    "AND l.dst = m.member WHERE l.src IS NOT NULL GROUP BY ALL"
-)
-
-PASS_EDGES_SQL = (
-    "WITH l AS (" + _LINKS_SQL + "), roster AS (SELECT DISTINCT season, season_type, per_mode, src AS member "
-    "FROM l WHERE src IS NOT NULL), e AS ("
-    "SELECT l.season, l.season_type, l.per_mode, l.src, l.dst, CAST(sum(floor(l.weight)) AS BIGINT) AS weight FROM l "
-    "JOIN roster m ON l.season = m.season AND l.season_type = m.season_type AND l.per_mode = m.per_mode "
-    "AND l.dst = m.member WHERE l.src IS NOT NULL GROUP BY ALL) SELECT * FROM e WHERE weight > 0"
-)
 
-PASS_VERTICES_SQL = (
-    "WITH l AS (" + _LINKS_SQL + ") SELECT season, season_type, per_mode, src AS id, max(name) AS name "
-    "FROM l WHERE src IS NOT NULL GROUP BY ALL"
-)
+_LEAGUE_SQL = _graph_sql(team=False)
+_TEAM_SQL = _graph_sql(team=True)
+_NET = "season, season_type, per_mode"
 
-PASS_DEGREES_SQL = (
-    "WITH e AS (" + PASS_EDGES_SQL + "), ends AS (SELECT season, season_type, per_mode, src AS id, weight FROM e "
-    "UNION ALL SELECT season, season_type, per_mode, dst AS id, weight FROM e) "
-    "SELECT season, season_type, per_mode, id, CAST(sum(weight) AS BIGINT) AS degree FROM ends GROUP BY ALL"
+ROSTER_LINKS_SQL = _LEAGUE_SQL["roster_links"]
+PASS_EDGES_SQL = _LEAGUE_SQL["edges"]
+PASS_VERTICES_SQL = _LEAGUE_SQL["vertices"]
+PASS_DEGREES_SQL = f"SELECT {_NET}, id, degree FROM ({_LEAGUE_SQL['degrees']})"
+PASS_IN_DEGREES_SQL = f"SELECT {_NET}, id, in_degree FROM ({_LEAGUE_SQL['degrees']}) WHERE in_degree > 0"
+PASS_OUT_DEGREES_SQL = f"SELECT {_NET}, id, out_degree FROM ({_LEAGUE_SQL['degrees']}) WHERE out_degree > 0"
+PASS_PAGERANK_SQL = _LEAGUE_SQL["pagerank"]
+PASS_COMMUNITIES_SQL = _LEAGUE_SQL["communities"]
+PASS_PAGERANK_NORMALIZED_SQL = (
+    f"WITH r AS ({PASS_PAGERANK_SQL}) SELECT {_NET}, id, "
+    "pagerank * count(*) OVER w / sum(pagerank) OVER w AS pagerank FROM r "
+    "WINDOW w AS (PARTITION BY season, season_type, per_mode)"
 )
-
-PASS_IN_DEGREES_SQL = (
-    "WITH e AS (" + PASS_EDGES_SQL + ") SELECT season, season_type, per_mode, dst AS id, "
-    "CAST(sum(weight) AS BIGINT) AS in_degree FROM e GROUP BY ALL"
+NETWORK_REPORT_SQL = _LEAGUE_SQL["report"]
+NETWORK_NODE_ATTRIBUTES_SQL = f"SELECT {_NET}, id, name, label, pagerank, size FROM ({NETWORK_REPORT_SQL})"
+TOP_RANKED_PASSERS_SQL = (
+    f"SELECT {_NET}, CAST(position AS INTEGER) AS position, id, name, pagerank FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY {_NET} ORDER BY pagerank DESC, id) AS position "
+    f"FROM ({NETWORK_REPORT_SQL})) WHERE position <= 20"
 )
-
-PASS_OUT_DEGREES_SQL = (
-    "WITH e AS (" + PASS_EDGES_SQL + ") SELECT season, season_type, per_mode, src AS id, "
-    "CAST(sum(weight) AS BIGINT) AS out_degree FROM e GROUP BY ALL"
+_NAME_CODES_SQL = (
+    f"SELECT {_NET}, name, CAST(dense_rank() OVER (PARTITION BY {_NET} ORDER BY name) - 1 AS INTEGER) AS code "
+    f"FROM (SELECT DISTINCT {_NET}, name FROM ({PASS_VERTICES_SQL}) WHERE name IS NOT NULL)"
 )
-
-# Delta-form PageRank as a recursive query. Every vertex also has a marker edge
-# to itself (share NULL) that carries its rank into the next round, so each
-# round reads the previous one once. Rounds after convergence send nothing and
-# change nothing, so a fixed 100 rounds give the converged ranks.
-PASS_PAGERANK_SQL = (
-    "WITH RECURSIVE e AS (" + PASS_EDGES_SQL + "), v AS (" + PASS_VERTICES_SQL + "), "
-    "o AS (SELECT season, season_type, per_mode, src, sum(weight) AS out_w FROM e GROUP BY ALL), "
-    "s AS (SELECT e.season, e.season_type, e.per_mode, e.src, e.dst, e.weight / o.out_w AS share "
-    "      FROM e JOIN o USING (season, season_type, per_mode, src) "
-    "      UNION ALL SELECT season, season_type, per_mode, id, id, NULL FROM v), "
-    "pr(it, season, season_type, per_mode, id, rank, delta) AS ("
-    "  SELECT 0, season, season_type, per_mode, id, CAST(0.15 AS DOUBLE), CAST(0.15 AS DOUBLE) FROM v "
-    "  UNION ALL "
-    "  SELECT it + 1, season, season_type, per_mode, id, rank + 0.85 * sent, 0.85 * sent FROM ("
-    "    SELECT p.it, p.season, p.season_type, p.per_mode, s.dst AS id, "
-    "           max(CASE WHEN s.share IS NULL THEN p.rank END) AS rank, "
-    "           coalesce(sum(CASE WHEN s.share IS NOT NULL AND p.delta > 0.01 THEN p.delta * s.share END), 0) AS sent "
-    "    FROM pr p JOIN s ON p.season = s.season AND p.season_type = s.season_type "
-    "         AND p.per_mode = s.per_mode AND p.id = s.src "
-    "    WHERE p.it < 100 GROUP BY ALL)"
-    ") "
-    "SELECT season, season_type, per_mode, id, rank AS pagerank FROM pr WHERE it = 100"
+NETWORK_LINK_CODES_SQL = (
+    f"WITH l AS ({ROSTER_LINKS_SQL}), v AS ({PASS_VERTICES_SQL}), c AS ({_NAME_CODES_SQL}), "
+    f"vc AS (SELECT v.season, v.season_type, v.per_mode, v.id, c.code FROM v JOIN c "
+    f"       ON v.season = c.season AND v.season_type = c.season_type AND v.per_mode = c.per_mode AND v.name = c.name) "
+    f"SELECT l.season, l.season_type, l.per_mode, l.src, l.dst, s.code AS source, t.code AS target, l.weight / 50 AS value "
+    f"FROM l LEFT JOIN vc s ON l.season = s.season AND l.season_type = s.season_type AND l.per_mode = s.per_mode AND l.src = s.id "
+    f"LEFT JOIN vc t ON l.season = t.season AND l.season_type = t.season_type AND l.per_mode = t.per_mode AND l.dst = t.id"
 )
-
-# Five synchronous rounds of label propagation. Edges vote both ways; a marker
-# edge per vertex (real = false) carries its own label as the fallback.
-PASS_COMMUNITIES_SQL = (
-    "WITH RECURSIVE e AS (" + PASS_EDGES_SQL + "), v AS (" + PASS_VERTICES_SQL + "), "
-    "b AS (SELECT season, season_type, per_mode, src AS a, dst AS b, weight, true AS real FROM e "
-    "      UNION ALL SELECT season, season_type, per_mode, dst, src, weight, true FROM e "
-    "      UNION ALL SELECT season, season_type, per_mode, id, id, 0, false FROM v), "
-    "lp(it, season, season_type, per_mode, id, label) AS ("
-    "  SELECT 0, season, season_type, per_mode, id, id FROM v "
-    "  UNION ALL "
-    "  SELECT it + 1, season, season_type, per_mode, id, "
-    "         arg_min(label, struct_pack(kept := NOT real, v := -coalesce(votes, 0), l := label)) FROM ("
-    "    SELECT p.it, p.season, p.season_type, p.per_mode, b.b AS id, p.label, "
-    "           sum(CASE WHEN b.real THEN b.weight END) AS votes, bool_or(b.real) AS real "
-    "    FROM lp p JOIN b ON p.season = b.season AND p.season_type = b.season_type "
-    "         AND p.per_mode = b.per_mode AND p.id = b.a "
-    "    WHERE p.it < 5 GROUP BY ALL) "
-    "  GROUP BY ALL"
-    ") "
-    "SELECT season, season_type, per_mode, id, label FROM lp WHERE it = 5"
+NETWORK_NODE_CODES_SQL = (
+    f"WITH a AS ({NETWORK_NODE_ATTRIBUTES_SQL}), c AS ({_NAME_CODES_SQL}) "
+    f"SELECT a.season, a.season_type, a.per_mode, a.id, a.name, c.code AS name_code, "
+    f"CAST(dense_rank() OVER (PARTITION BY a.season, a.season_type, a.per_mode ORDER BY a.label) - 1 AS INTEGER) AS community, "
+    f"a.size FROM a LEFT JOIN c ON a.season = c.season AND a.season_type = c.season_type "
+    f"AND a.per_mode = c.per_mode AND a.name = c.name"
 )
-
-PASS_PAGERANK_NORMALIZED_SQL = (
-    "WITH r AS (" + PASS_PAGERANK_SQL + ") SELECT season, season_type, per_mode, id, "
-    "pagerank * count(*) OVER w / sum(pagerank) OVER w AS pagerank FROM r "
-    "WINDOW w AS (PARTITION BY season, season_type, per_mode)"
+RANKED_PLAYER_ROLES_SQL = (
+    f"WITH r AS ({NETWORK_REPORT_SQL}), roles AS (SELECT DISTINCT player, yr, prediction FROM role_sheets) "
+    f"SELECT r.season, r.season_type, r.per_mode, r.id, r.name, r.pagerank, "
+    f"CAST(coalesce(min(roles.prediction), -1) AS INTEGER) AS role "
+    f"FROM r LEFT JOIN roles ON replace(r.name, ', ', ',') = roles.player "
+    f"AND CAST(substr(r.season, 1, 4) AS INTEGER) + 1 = roles.yr GROUP BY ALL"
 )
+_TEAM_NET = "team_id, season, season_type, per_mode"
+TEAM_NETWORK_PAGERANK_SQL = _TEAM_SQL["pagerank"]
+TEAM_NETWORK_COMMUNITIES_SQL = _TEAM_SQL["communities"]
+TEAM_NETWORK_DEGREES_SQL = _TEAM_SQL["degrees"]
+TEAM_NETWORK_REPORT_SQL = _TEAM_SQL["report"]
 
 DASHBOARD_LATEST_SQL = (
     "WITH u AS (" + _USABLE_SQL + "), r AS (SELECT *, row_number() OVER (PARTITION BY player_id, season, "
