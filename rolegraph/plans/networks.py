@@ -193,6 +193,34 @@ TEAM_NETWORK_COMMUNITIES_SQL = _TEAM_SQL["communities"]
 TEAM_NETWORK_DEGREES_SQL = _TEAM_SQL["degrees"]
 TEAM_NETWORK_REPORT_SQL = _TEAM_SQL["report"]
 
+def _ingest_sql() -> str:
+    def cell(header: str, dtype: str) -> str:
+        v = f"cells[list_position(headers, '{header}')]"
+        if dtype == "string":
+            return v
+        if dtype in ("int", "bigint"):
+            t = "INTEGER" if dtype == "int" else "BIGINT"
+            return f"coalesce(TRY_CAST({v} AS {t}), CAST(trunc(TRY_CAST({v} AS DOUBLE)) AS {t}))"
+        return f"TRY_CAST({v} AS DOUBLE)"
+
+    fields = ",\n       ".join(f"{cell(h, t)} AS {name}" for h, name, t in dash.PASS_FIELDS)
+    return (
+        "WITH u AS (" + _USABLE_SQL + "),\n"
+        "h AS (SELECT dash_id, ingested_at, json_extract_string(body, '$.parameters.PerMode') AS per_mode,\n"
+        "             json_extract_string(body, '$.parameters.Season') AS season,\n"
+        "             json_extract_string(body, '$.parameters.SeasonType') AS season_type,\n"
+        "             CAST(json_extract(body, '$.resultSets[0].headers') AS VARCHAR[]) AS headers,\n"
+        "             CAST(json_extract(body, '$.resultSets[0].rowSet') AS JSON[]) AS rs\n"
+        "      FROM u WHERE usable),\n"
+        "r AS (SELECT dash_id, ingested_at, per_mode, season, season_type, headers,\n"
+        "             CAST(unnest(rs) AS VARCHAR[]) AS cells, unnest(range(1, len(rs) + 1)) AS pos FROM h)\n"
+        "SELECT dash_id, CAST(pos AS INTEGER) AS pos, ingested_at, per_mode, season, season_type,\n       "
+        + fields + "\nFROM r"
+    )
+
+
+DASHBOARD_INGEST_SQL = _ingest_sql()
+
 DASHBOARD_LATEST_SQL = (
     "WITH u AS (" + _USABLE_SQL + "), r AS (SELECT *, row_number() OVER (PARTITION BY player_id, season, "
     "season_type, per_mode ORDER BY fetched_at DESC, dash_id DESC) AS rn FROM u WHERE usable) "
