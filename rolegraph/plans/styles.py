@@ -68,6 +68,41 @@ SEASON_SIGNATURE_DISTANCES_SQL = (
 
 SIGNATURE_NEAR_PAIRS_SQL = "SELECT * FROM (" + SIGNATURE_TOKEN_DISTANCES_SQL + ") WHERE distance <= 10"
 
+# Frequent sets by enumerating every subset of the (small) role alphabet.
+FREQUENT_ROLE_SETS_SQL = (
+    "WITH b AS (" + SIGNATURE_BASKETS_SQL + "), "
+    "al AS (SELECT coalesce(list_sort(list_distinct(flatten(list(items)))), []) AS alphabet FROM b), "
+    "m AS (SELECT range AS mask FROM range(1, (SELECT CAST(1 AS BIGINT) << len(alphabet) FROM al))), "
+    "c AS (SELECT list_filter(alphabet, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS items FROM m, al) "
+    "SELECT c.items, count(*) AS freq FROM c JOIN b ON list_has_all(b.items, c.items) "
+    "GROUP BY c.items HAVING count(*) >= ceil(0.3 * (SELECT count(*) FROM b))"
+)
+
+ROLE_ASSOCIATION_RULES_SQL = (
+    "WITH f AS (" + FREQUENT_ROLE_SETS_SQL + "), n AS (SELECT count(*) AS n FROM (" + SIGNATURE_BASKETS_SQL + ")), "
+    "r AS (SELECT items, freq, unnest(items) AS c FROM f WHERE len(items) > 1), "
+    "ra AS (SELECT list_filter(items, lambda x: x <> c) AS antecedent, [c] AS consequent, freq, c FROM r) "
+    "SELECT ra.antecedent, ra.consequent, ra.freq / fa.freq AS confidence, "
+    "(ra.freq / fa.freq) / (fc.freq / n.n) AS lift, ra.freq / n.n AS support "
+    "FROM ra JOIN f fa ON fa.items = ra.antecedent JOIN f fc ON fc.items = [ra.c] CROSS JOIN n "
+    "WHERE ra.freq / fa.freq >= 0.3"
+)
+
+ROLE_PREDICTIONS_SQL = (
+    "WITH b AS (" + SIGNATURE_BASKETS_SQL + "), r AS (" + ROLE_ASSOCIATION_RULES_SQL + "), "
+    "hits AS (SELECT b.source_file, b.idx, r.consequent[1] AS c FROM b JOIN r "
+    "         ON list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent[1])) "
+    "SELECT b.source_file, b.idx, b.items, "
+    "coalesce(list_sort(list_distinct(list(h.c) FILTER (WHERE h.c IS NOT NULL))), CAST([] AS INTEGER[])) AS prediction "
+    "FROM b LEFT JOIN hits h ON b.source_file = h.source_file AND b.idx = h.idx GROUP BY b.source_file, b.idx, b.items"
+)
+
+TOP_ROLE_SETS_SQL = (
+    "SELECT CAST(position AS INTEGER) AS position, items, freq FROM ("
+    "SELECT *, row_number() OVER (ORDER BY freq DESC, items) AS position FROM (" + FREQUENT_ROLE_SETS_SQL + ")) "
+    "WHERE position <= 20"
+)
+
 SIGNATURE_TEXT_DISTANCES_SQL = (
     "WITH s AS (" + SIGNATURE_LOAD_SQL + "), "
     "t AS (SELECT source_file, idx, '[' || array_to_string(features, ', ') || ']' AS sym FROM s) "
