@@ -267,6 +267,11 @@ class Network:
         self.vertices = graph.build_vertices(self.links, keys).persist()
         self.edges = graph.build_edges(self.links, keys).persist()
 
+    def release(self) -> None:
+        """Drop the cached links, vertices and edges once every result is written."""
+        for df in (self.edges, self.vertices, self.links):
+            df.unpersist()
+
     def pagerank(self) -> DataFrame:
         return graph.pagerank(self.vertices, self.edges, self.keys)
 
@@ -403,6 +408,8 @@ def run_network_report(spark: SparkSession, data_dir: str, out_dir: str) -> None
     write_csv_table(report.select(*NET, "name", "id", "label"), f"{out_dir}/communities")
     write_csv_table(report.select(*NET, "name", "id", "pagerank"), f"{out_dir}/ranks")
     write_csv_table(report, f"{out_dir}/report")
+    report.unpersist()
+    net.release()
 
 
 def ranked_player_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,3 +453,5 @@ def run_team_network_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     report = net.report().persist()
     write_csv_table(report.select(*TEAM_NET, "name", "id", "label"), f"{out_dir}/communities")
     write_csv_table(report.select(*TEAM_NET, "name", "id", "pagerank"), f"{out_dir}/ranks")
+    report.unpersist()
+    net.release()
