@@ -30,3 +30,12 @@ def test_ranked_and_dense_codes(spark):
     assert sorted((t.net, t.position, t.id) for t in top) == [("m", 1, 4), ("n", 1, 2), ("n", 2, 3)]
     codes = {(r.net, r.name): r.code for r in rel.dense_codes(df, ["net"], "name", "code").collect()}
     assert codes == {("n", "a"): 0, ("n", "b"): 1, ("m", "z"): 0}
+
+
+def test_first_n_per_group_and_share_weights(spark):
+    rows = [("T", "2011-12", i, float(m)) for i, m in [(5, 10), (2, 30), (9, 60), (7, 0)]] + [("U", "2011-12", 1, None)]
+    df = spark.createDataFrame(rows, "tm string, season string, row_id long, mp double")
+    first = {(r.tm, r.row_id): r.rank for r in rel.first_n_per_group(df, ["tm", "season"], "row_id", 3).collect()}
+    assert first == {("T", 2): 1, ("T", 5): 2, ("T", 7): 3, ("U", 1): 1}
+    w = {r.row_id: r.weight for r in rel.share_weights(df, ["tm", "season"], "mp").collect()}
+    assert w == {5: 1, 2: 3, 9: 6, 7: 0, 1: None}
