@@ -98,8 +98,8 @@ def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1, max_iter: i
     centre is the mean of the points nearest to it. With fewer distinct points
     than ``k``, fewer centres come back.
     """
-    vecs = _vectors(df, features).persist()
-    pts = sized(vecs, vecs.count()).persist()
+    vecs = _canonical(df, features)
+    pts = _vectors(vecs, features).persist()
     try:
         centres = _kmeans_fit(pts, k, seed, max_iter)
     finally:
@@ -108,6 +108,18 @@ def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1, max_iter: i
     return sorted([list(map(float, c)) for c in centres])
 
 
+def _canonical(df: DataFrame, features: str) -> DataFrame:
+    """The points in sorted order, spread over partitions by their number.
+
+    MLlib's seeded sampling and k-means|| start draw per partition, so the same
+    points laid out differently give different fits. Sorting first fixes the
+    layout whatever the upstream partitioning; up to ``ROWS_PER_PARTITION``
+    points this makes the fit reproducible across sessions and clusters.
+    """
+    pts = df.select(features).orderBy(features).persist()
+    return sized(pts, pts.count()).persist()
+
+
 def centres_frame(spark: SparkSession, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Centres as ``(cluster, dim, value)`` rows, dims counted from 1."""
     rows = [(i, d + 1, float(v)) for i, c in enumerate(centres) for d, v in enumerate(c)]
@@ -160,12 +172,11 @@ def kmeans_elbow(
     points than k, that fit uses all points. Scoring all k against all rows is
     one aggregation with every centre set inlined.
     """
-    pts = df.select(features).persist()
-    n_all = pts.count()
+    pts = _canonical(df, features)
     sample = pts.sample(withReplacement=False, fraction=fraction, seed=sample_seed).persist()
     n_sample = sample.count()
     sample_vecs = sized(_vectors(sample, features), n_sample).persist()
-    all_vecs = sized(_vectors(pts, features), n_all).persist()
+    all_vecs = _vectors(pts, features).persist()
     n_distinct = sample.distinct().count()
     fits = {}
 
