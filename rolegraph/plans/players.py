@@ -60,6 +60,16 @@ FEATURE_RANGES_SQL = "WITH r AS (" + PER_GAME_RATES_SQL + ")\n" + "\nUNION ALL\n
 )
 
 
+_SCALED = ", ".join(
+    f"CASE WHEN max(r_{c}) OVER () > min(r_{c}) OVER () "
+    f"THEN (r_{c} - min(r_{c}) OVER ()) / (max(r_{c}) OVER () - min(r_{c}) OVER ()) ELSE 0.0 END"
+    for c in STAT_COLUMNS
+)
+SCALED_FEATURES_SQL = (
+    "SELECT stat_id, player, team_id, yr, [" + _SCALED + "] AS features FROM (" + PER_GAME_RATES_SQL + ")"
+)
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """player_seasons as delivered, repeated deliveries included."""
     return read_table(spark, data_dir, "player_seasons")
