@@ -48,3 +48,8 @@ def test_scans_prune_columns_and_push_filters(spark, sf_small):
     assert "WindowGroupLimit" in plan
     plan = _plan(networks.pass_vertices(spark, sf_small))
     assert "ReadSchema: struct<dash_id:bigint,player_id:bigint,season:string,season_type:string,per_mode:string,fetched_at:timestamp,body:string>" in plan
+
+
+def test_dashboard_bodies_are_parsed_once(spark, sf_small):
+    plan = _plan(networks.dashboard_ingest(spark, sf_small))
+    assert plan.count("from_json(") == 1
