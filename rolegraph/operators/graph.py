@@ -89,6 +89,17 @@ def all_degrees(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out.withColumn("degree", F.col("in_degree") + F.col("out_degree"))
 
 
+ROWS_PER_PARTITION = 500_000
+
+
+def _partitions(df: DataFrame) -> int:
+    """Partitions for a loop's static edge table: one per ``ROWS_PER_PARTITION``
+    rows, at most the session's shuffle partitions. Every round's join runs one
+    task per partition, so a small graph should not pay for hundreds of them."""
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-df.count() // ROWS_PER_PARTITION)))
+
+
 def label_propagation(
     vertices: DataFrame, edges: DataFrame, keys: Sequence[str], max_iter: int = 5, rounds_per_table: int = 5
 ) -> DataFrame:
@@ -114,7 +125,7 @@ def label_propagation(
         vertices.select(*keys, F.col("id").alias("a"), F.col("id").alias("b"),
                         F.lit(0).cast(edges.schema["weight"].dataType).alias("weight"), F.lit(False).alias("real"))
     )
-    both = cut_lineage(both.repartition(*keys, "a"))
+    both = cut_lineage(both.repartition(_partitions(both), *keys, "a"))
     labels = vertices.select(*keys, "id", F.col("id").alias("label"))
     rounds = RoundTables(vertices.sparkSession, "label-propagation")
     for i in range(max_iter):
@@ -165,7 +176,8 @@ def pagerank(
         *keys, "src", "dst", (F.col("weight") / F.col("_out")).alias("share")
     )
     own = vertices.select(*keys, F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("share"))
-    shares = cut_lineage(shares.unionByName(own).repartition(*keys, "src"))
+    shares = shares.unionByName(own)
+    shares = cut_lineage(shares.repartition(_partitions(shares), *keys, "src"))
     state = vertices.select(*keys, "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
     rounds = RoundTables(vertices.sparkSession, "pagerank")
     done = 0
