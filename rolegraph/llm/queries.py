@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolegraph.llm.decontamination import find_contamination
 from rolegraph.llm.line_dedup import drop_repeated_lines
 from rolegraph.llm.simhash import near_duplicates
 
@@ -27,3 +28,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and the group of near-duplicates it is in."""
     found = near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, distance=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in passages of benchmark items, and of which items."""
+    found = find_contamination(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
