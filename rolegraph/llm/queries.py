@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolegraph.llm.common import held_out
 from rolegraph.llm.decontamination import find_contamination
 from rolegraph.llm.line_dedup import drop_repeated_lines
+from rolegraph.llm.quality import fit_quality
 from rolegraph.llm.simhash import near_duplicates
 
 
+#: Documents that score less are of poor quality.
+GOOD_QUALITY = 0.3
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -37,3 +43,11 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is of good quality, learned from four fifths of the labels."""
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = fit_quality(documents, labels.filter(~held_out(F.col("doc_id"))))
+    scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
