@@ -6,12 +6,15 @@ small; the operators themselves return them whole.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolegraph.llm.common import held_out
 from rolegraph.llm.decontamination import find_contamination
 from rolegraph.llm.line_dedup import drop_repeated_lines
+from rolegraph.llm.packing import ids_crc32, pack
 from rolegraph.llm.quality import fit_quality
 from rolegraph.llm.simhash import near_duplicates
 
@@ -24,6 +27,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines were dropped as repeats, and a digest of the rest."""
     kept = drop_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -51,3 +58,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality(documents, labels.filter(~held_out(F.col("doc_id"))))
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every piece of every tokenised document with its place in a training sequence.
+
+    ``tokenizer_path`` defaults to the word BPE file in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or default_tokenizer()
+    packed = pack(read(spark, data_dir, "documents"), path, longest=2048)
+    return packed.select(
+        "doc_id", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
