@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from rolegraph.llm.common import held_out
 from rolegraph.llm.decontamination import find_contamination
+from rolegraph.llm.language import fit_language
 from rolegraph.llm.line_dedup import drop_repeated_lines
 from rolegraph.llm.packing import ids_crc32, pack
 from rolegraph.llm.quality import fit_quality
+from rolegraph.llm.sharding import shard_documents
 from rolegraph.llm.simhash import near_duplicates
 
 
@@ -71,3 +73,22 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     return packed.select(
         "doc_id", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the most likely language of its text, learned from four fifths of the documents."""
+    documents = read(spark, data_dir, "documents")
+    model = fit_language(documents.filter(~held_out(F.col("doc_id"))))
+    found = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"),
+        F.col("found.accepted").alias("accepted"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its place in one of 16 shards of nearly equal bytes."""
+    return shard_documents(read(spark, data_dir, "documents"), shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
