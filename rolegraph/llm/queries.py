@@ -13,16 +13,21 @@ from pyspark.sql import functions as F
 
 from rolegraph.llm.common import held_out
 from rolegraph.llm.decontamination import find_contamination
+from rolegraph.llm.html_text import extract_articles
 from rolegraph.llm.language import fit_language
 from rolegraph.llm.line_dedup import drop_repeated_lines
+from rolegraph.llm.neighbours import nearest
 from rolegraph.llm.packing import ids_crc32, pack
 from rolegraph.llm.quality import fit_quality
 from rolegraph.llm.sharding import shard_documents
 from rolegraph.llm.simhash import near_duplicates
+from rolegraph.llm.urls import judge_urls
 
 
 #: Documents that score less are of poor quality.
 GOOD_QUALITY = 0.3
+#: Hosts and paths that are judged by hand.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +97,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest(vectors, vectors.filter(F.col("vec_id") % 20 == 0), count=20)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    found = extract_articles(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page again, by rules and by what its host's paths are like."""
+    found = judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "template")
