@@ -15,8 +15,8 @@ from rolegraph.llm.common import stored
 FIT_ROWS = 20_000
 #: Bound on the number of lists, whose centres each task holds.
 MOST_LISTS = 2_048
-#: Vectors, and queries, that one task compares at a time.
-PART_ROWS = 8_192
+#: Numbers in the vectors, and in the queries, that one task compares at a time.
+PART_VALUES = 1 << 20
 
 
 def balanced_centres(points: np.ndarray, lists: int, seed: int = 3) -> np.ndarray:
@@ -172,27 +172,44 @@ def nearest(
         return pa.array([(c if sizes[c].sum() > count else everything).astype(np.int32) for c in chosen], pa.list_(pa.int32()))
 
     asked = stored(clean(queries).withColumn("lists", read_lists("embedding")), "vector-queries")
-    list_parts = int(sizes.max()) * copies // PART_ROWS + 1
-    query_parts = asked.count() // PART_ROWS + 1
+    # Lists are dealt over bins, so that a task sends on one ranking for all lists that it holds.
+    part_rows = max(1, PART_VALUES // width)
+    parts_needed = int(sizes.sum()) * copies // part_rows + 1
+    bins = min(len(centres), parts_needed)
+    list_parts, query_parts = -(-parts_needed // bins), asked.count() // part_rows + 1
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = asked.select("vec_id", "embedding", F.explode("lists").alias("list"), deal(query_parts).alias("q")).withColumn("v", every(list_parts))
-    right = posted.select("vec_id", "embedding", F.explode("lists").alias("list"), deal(list_parts).alias("v")).withColumn("q", every(query_parts))
-
-    def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
-        a, b = matrix(asking["embedding"], width), matrix(held["embedding"], width)
-        query_id, vec_id = asking["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-        parts = []
-        for at in range(0, len(a) if len(b) else 0, 256):
-            rough = a[at : at + 256] @ b.T
-            rough[query_id[at : at + 256, None] == vec_id] = -np.inf
+    own_bins = F.explode(F.array_distinct(F.transform("lists", lambda x: x % bins))).alias("bin")
+    left = asked.select("vec_id", "embedding", "lists", own_bins, deal(query_parts).alias("q")).withColumn("v", every(list_parts))
+    right = posted.select("vec_id", "embedding", "lists", own_bins, deal(list_parts).alias("v")).withColumn("q", every(query_parts))
+
+    def in_lists(rows: pa.Table, bin_: int) -> np.ndarray:
+        """Which lists of the bin each row belongs to or reads."""
+        lists = rows["lists"].combine_chunks()
+        row, number = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+        held = np.zeros((len(lists), -(-len(centres) // bins)), np.float32)
+        here = number % bins == bin_
+        held[row[here], number[here] // bins] = 1
+        return held
+
+    def compare(asking: pa.Table, posts: pa.Table) -> pa.Table:
+        query_id, vec_id = asking["vec_id"].to_numpy(), posts["vec_id"].to_numpy()
+        q, v, s = [query_id[:0]], [vec_id[:0]], [np.zeros(0)]
+        if len(asking) and len(posts):
+            a, b = matrix(asking["embedding"], width), matrix(posts["embedding"], width)
+            reads, held = (in_lists(rows, asking["bin"][0].as_py()) for rows in (asking, posts))
             k = min(count, len(b))
-            least = np.partition(rough, len(b) - k, axis=1)[:, len(b) - k, None]
-            i, j = np.nonzero((rough >= least - 1e-9 * longest**2) & np.isfinite(rough))
-            parts.append((query_id[at + i], vec_id[j], (a[at + i] * b[j]).sum(axis=1)))
-        q, v, s = (np.concatenate(x) for x in zip(*parts)) if parts else (query_id[:0], vec_id[:0], np.zeros(0))
-        return pa.table({"query_id": q, "vec_id": v, "score": s})
-
-    keys = ("list", "q", "v")
+            for at in range(0, len(a), 256):
+                rough = a[at : at + 256] @ b.T
+                rough[reads[at : at + 256] @ held.T == 0] = -np.inf
+                rough[query_id[at : at + 256, None] == vec_id] = -np.inf
+                least = np.partition(rough, len(b) - k, axis=1)[:, len(b) - k, None]
+                i, j = np.nonzero((rough >= least - 1e-9 * longest**2) & np.isfinite(rough))
+                q.append(query_id[at + i])
+                v.append(vec_id[j])
+                s.append((a[at + i] * b[j]).sum(axis=1))
+        return pa.table({"query_id": np.concatenate(q), "vec_id": np.concatenate(v), "score": np.concatenate(s)})
+
+    keys = ("bin", "q", "v")
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, schema)
     return ranked(found.dropDuplicates(["query_id", "vec_id"]))

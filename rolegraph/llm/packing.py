@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -13,29 +14,49 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 END_ID = 1
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
+#: Signs that can stand between words; the first that is one token is used.
+BORDERS = "~^|"
 
 
 class WordEncoder:
     """Token ids of texts, for tokenizers whose tokens never reach across a space.
 
     Each text is cut at spaces and line feeds, and a word that was seen before
-    is not encoded again.
+    is not encoded again. New words are encoded many at a time, with a sign
+    between them that has an id of its own, where the ids are cut; words that
+    hold that sign are encoded one by one.
     """
 
     def __init__(self, tokenizer_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        alone = ((c, self.tokenizer.encode(c, add_special_tokens=False).ids) for c in BORDERS)
+        self.mark, self.border = next((c, ids[0]) for c, ids in alone if len(ids) == 1)
         self.known: dict[str, bytes] = {"": b""}
 
+    def learn(self, words: list[str]) -> None:
+        marked = [w for w in words if self.mark in w]
+        for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        words = [w for w in words if self.mark not in w] if marked else words
+        for at in range(0, len(words), 2000):
+            block = words[at : at + 2000]
+            found = self.tokenizer.encode_batch_fast([f" {self.mark} ".join(block)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, "<u4")
+            ends = [*np.flatnonzero(ids == self.border).tolist(), len(ids)]
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(block, ends, strict=True):
+                self.known[word] = raw[4 * start : 4 * end]
+                start = end + 1
+
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        self.learn(list(set().union(*split) - self.known.keys()))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 
@@ -69,8 +90,8 @@ def pack(documents: DataFrame, tokenizer_path: str, longest: int = 2048) -> Data
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordEncoder(tokenizer_path)
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, len(whole), 256):
+                batch = whole.slice(at, 256)
                 ids = [np.append(found, np.uint32(END_ID)) for found in encode(batch.column(1).to_pylist())]
                 lengths = [piece_lengths(len(x), longest) for x in ids]
                 row = np.repeat(np.arange(len(ids)), [len(x) for x in lengths])
