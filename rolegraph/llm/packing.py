@@ -2,62 +2,74 @@
 
 from __future__ import annotations
 
-import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 END_ID = 1
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 200_000
-#: Signs that can stand between words; the first that is one token is used.
-BORDERS = "~^|"
+KNOWN_WORDS = 800_000
 
 
-class WordEncoder:
-    """Token ids of texts, for tokenizers whose tokens never reach across a space.
+def byte_signs() -> dict[int, str]:
+    """The printable sign by which byte-level vocabularies write each byte."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
-    Each text is cut at spaces and line feeds, and a word that was seen before
-    is not encoded again. New words are encoded many at a time, with a sign
-    between them that has an id of its own, where the ids are cut; words that
-    hold that sign are encoded one by one.
+
+class KnownWords(dict):
+    """Token ids, as bytes, of each word asked for so far; words hold no space or line feed.
+
+    A word of letters only is one unit for the vocabulary, so it goes straight
+    to the model in lower case, if that is what the tokenizer does with it. A
+    full stop or comma after such a word is a unit of its own. All else takes
+    the tokenizer's full way.
     """
 
-    def __init__(self, tokenizer_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        alone = ((c, self.tokenizer.encode(c, add_special_tokens=False).ids) for c in BORDERS)
-        self.mark, self.border = next((c, ids[0]) for c, ids in alone if len(ids) == 1)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def learn(self, words: list[str]) -> None:
-        marked = [w for w in words if self.mark in w]
-        for word, found in zip(marked, self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        words = [w for w in words if self.mark not in w] if marked else words
-        for at in range(0, len(words), 2000):
-            block = words[at : at + 2000]
-            found = self.tokenizer.encode_batch_fast([f" {self.mark} ".join(block)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, "<u4")
-            ends = [*np.flatnonzero(ids == self.border).tolist(), len(ids)]
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(block, ends, strict=True):
-                self.known[word] = raw[4 * start : 4 * end]
-                start = end + 1
-
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
-        self.learn(list(set().union(*split) - self.known.keys()))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer, self.split = tokenizer, tokenizer.model.tokenize
+        self.signs = byte_signs()
+        self.direct = all(self.by_model(w) == self.by_tokenizer(w) for w in ("Ab", "Überßé", "жЯ", "ndthatedness"))
+        self.direct = self.direct and self.by_tokenizer("Ab,") == self.by_tokenizer("Ab") + self.by_tokenizer(",")
+
+    def by_tokenizer(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def by_model(self, word: str) -> bytes:
+        low = word.lower()
+        if not low.isascii():
+            low = low.encode().decode("latin-1").translate(self.signs)
+        return array("I", [t.id for t in self.split(low)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = word.isascii() or (is_normalized("NFC", word) and "Σ" not in word and word.lower().isalpha())
+        if self.direct and word.isalpha() and plain:
+            ids = self.by_model(word)
+        elif self.direct and word[-1] in ".," and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self.by_tokenizer(word)
+        self[word] = ids
+        return ids
+
+
+def encode(texts: list[str | None], known: KnownWords) -> list[np.ndarray]:
+    """Token ids of texts, for tokenizers whose tokens never reach across a space."""
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+        known[""] = b""
+    cut = ((t or "").replace("\n", " ").split(" ") for t in texts)
+    return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in cut]
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -88,11 +100,11 @@ def pack(documents: DataFrame, tokenizer_path: str, longest: int = 2048) -> Data
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_path)
+        known = KnownWords(Tokenizer.from_file(tokenizer_path))
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
-                ids = [np.append(found, np.uint32(END_ID)) for found in encode(batch.column(1).to_pylist())]
+                ids = [np.append(found, np.uint32(END_ID)) for found in encode(batch.column(1).to_pylist(), known)]
                 lengths = [piece_lengths(len(x), longest) for x in ids]
                 row = np.repeat(np.arange(len(ids)), [len(x) for x in lengths])
                 length = np.concatenate(lengths).astype(np.int64)
