@@ -97,19 +97,22 @@ def fit_quality(
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) what good documents look like.
 
     At most about ``FIT_ROWS`` labelled documents take part, chosen by a hash of
-    their ``doc_id``. A Gaussian kernel over their statistics is approximated by
+    their ``doc_id``; so few labels can go to every task, and texts stay where
+    they are. A Gaussian kernel over their statistics is approximated by
     ``features`` random cosines; each partition sums its share of the normal
     equations, and the driver adds ``FIT_PARTS`` of these sums and solves them.
     Isotonic regression then turns the ridge score into the share of good
-    documents. Labels that are null or neither 0 nor 1 are ignored; without any
-    label every text scores 0.5.
+    documents. Labels that are null or neither 0 nor 1 are ignored, several labels
+    of a document are averaged, and without any label every text scores 0.5.
     """
-    known = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").alias("labelled"), F.col("quality").cast("double").alias("label"))
+    known = (
+        labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+        .groupBy(F.col("doc_id").alias("labelled")).agg(F.avg("quality").alias("label"))
+    )
     share = min(1.0, FIT_ROWS / max(1, known.count()))
     known = known.filter(F.pmod(F.xxhash64("labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = stored(
-        documents.select("doc_id", "text").join(known, F.col("doc_id") == F.col("labelled"))
+        documents.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("labelled"))
         .select("label", statistics_of(F.col("text")).alias("stats")),
         "quality-statistics",
     )
