@@ -149,7 +149,6 @@ def pagerank(
     keys: Sequence[str],
     reset: float = 0.15,
     tol: float = 0.01,
-    max_iter: int = 200,
     rounds_per_table: int = 4,
 ) -> DataFrame:
     """PageRank in delta form, weighted by edge weight, unnormalised.
@@ -166,9 +165,11 @@ def pagerank(
     one grouped sum. A round after convergence changes nothing (nobody sends),
     so ``rounds_per_table`` rounds chain in one plan; the state is then
     written to the checkpoint folder and the number of vertices still above
-    the tolerance is observed in the same job. ``max_iter`` only guards
-    against a misconfigured tolerance, as the deltas shrink geometrically.
+    the tolerance is observed in the same job. The loop always ends, as the
+    deltas shrink geometrically.
     """
+    if not (0 < reset <= 1 and tol > 0):
+        raise ValueError("reset must be above 0 and at most 1, and tol above 0")
     keys = list(keys)
     damping = 1.0 - reset
     out_w = edges.groupBy(*keys, "src").agg(F.sum("weight").alias("_out"))
@@ -180,9 +181,8 @@ def pagerank(
     shares = cut_lineage(shares.repartition(_partitions(shares), *keys, "src"))
     state = vertices.select(*keys, "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
     rounds = RoundTables(vertices.sparkSession, "pagerank")
-    done = 0
-    while done < max_iter:
-        for _ in range(min(rounds_per_table, max_iter - done)):
+    while True:
+        for _ in range(rounds_per_table):
             flow = state.withColumnRenamed("id", "src").join(shares, [*keys, "src"])
             marker = F.col("share").isNull()
             sent = F.when(~marker & (F.col("delta") > tol), F.col("delta") * F.col("share"))
@@ -196,7 +196,6 @@ def pagerank(
                 (F.col("rank") + F.lit(damping) * F.col("_in")).alias("rank"),
                 (F.lit(damping) * F.col("_in")).alias("delta"),
             )
-            done += 1
         state, seen = rounds.keep(state, F.count(F.when(F.col("delta") > tol, 1)).alias("active"))
         if seen["active"] == 0:
             break

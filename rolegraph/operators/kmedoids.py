@@ -126,7 +126,6 @@ def _choose(costs: DataFrame) -> dict[int, list[str]]:
 def kmedoids_runs(
     seqs: DataFrame,
     ks: Sequence[int],
-    max_iter: int = 100,
     buckets: int | None = None,
     max_candidates: int | None = None,
 ) -> tuple[DataFrame, dict[int, int]]:
@@ -134,8 +133,7 @@ def kmedoids_runs(
 
     Returns (final assignment ``(run, key, medoid, distance, weight)`` where
     ``run`` is the requested k, and the effective k of each run, capped at the
-    number of distinct sequences). ``max_iter`` only guards against a
-    non-terminating alternation, which the tie rules rule out.
+    number of distinct sequences). The tie rules make sure that the alternation ends.
     """
     seqs = cut_lineage(seqs.select("key", "sym", "weight"))
     n = seqs.count()
@@ -157,7 +155,7 @@ def kmedoids_runs(
     effective = {k: len(v) for k, v in medoids.items()}
     active = set(ks)
     assigned_final: DataFrame | None = None
-    for _ in range(max_iter):
+    while active:
         runs = {k: [(m, sym_of[m]) for m in medoids[k]] for k in sorted(active)}
         # Assignment depends only on the checkpointed sequences and the
         # inlined medoids, so caching it is enough: a lost block is cheap to redo.
@@ -176,10 +174,6 @@ def kmedoids_runs(
         active -= done
         if not done:
             assigned.unpersist()
-        if not active:
-            break
-    if active:
-        raise RuntimeError(f"k-medoids did not reach a fixed point in {max_iter} rounds for k in {sorted(active)}")
     return assigned_final.select("run", "key", "medoid", "distance", "weight"), effective
 
 

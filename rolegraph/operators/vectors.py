@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -86,12 +86,15 @@ def sized(points: DataFrame, rows: int) -> DataFrame:
     return points
 
 
-def _kmeans_fit(points: DataFrame, k: int, seed: int, max_iter: int) -> list[np.ndarray]:
+def _kmeans_fit(points: DataFrame, k: int, seed: int, max_iter: int = 300) -> list[np.ndarray]:
+    """Centres at a fixed point: a fit that uses up its rounds is repeated with four times as many."""
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v").fit(points)
+    if model.summary.numIter >= max_iter:
+        return _kmeans_fit(points, k, seed, 4 * max_iter)
     return [np.asarray(c) for c in model.clusterCenters()]
 
 
-def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1, max_iter: int = 300) -> list[list[float]]:
+def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1) -> list[list[float]]:
     """k-means centres (squared Euclidean) fitted to a fixed point, sorted ascending.
 
     ``tol=0`` makes Lloyd's iterations run until no centre moves, so each
@@ -101,7 +104,7 @@ def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1, max_iter: i
     vecs = _canonical(df, features)
     pts = _vectors(vecs, features).persist()
     try:
-        centres = _kmeans_fit(pts, k, seed, max_iter)
+        centres = _kmeans_fit(pts, k, seed)
     finally:
         pts.unpersist()
         vecs.unpersist()
@@ -156,6 +159,35 @@ def kmeans_cost(df: DataFrame, features: str, centres: Sequence[Sequence[float]]
     return float(df.agg(F.sum(d)).first()[0] or 0.0)
 
 
+def kmeans_fits(df: DataFrame, features: str, ks: Sequence[int] = range(2, 20), seed: int = 1, parallel_fits: int = 8) -> DataFrame:
+    """k-means on all points for each k: ``(k, cluster, center, size, cost)``.
+
+    Clusters are numbered from 0 in ascending order of their centres; ``cost``
+    is the sum of the squared distances of a cluster's points to its centre.
+    One pass over the points serves all k.
+    """
+    pts = _canonical(df, features)
+    vecs = _vectors(pts, features).persist()
+    try:
+        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+            fits = dict(zip(ks, pool.map(lambda k: _kmeans_fit(vecs, k, seed), ks)))
+    finally:
+        vecs.unpersist()
+        pts.unpersist()
+    centres = {k: sorted(list(map(float, c)) for c in found) for k, found in fits.items()}
+    placed = []
+    for k, own in centres.items():
+        index, distance = nearest_centre(F.col(features), own)
+        placed.append(F.struct(F.lit(k).alias("k"), index.alias("at"), distance.alias("distance")))
+    members = df.select(F.explode(F.array(*placed)).alias("m")).groupBy("m.k", "m.at").agg(
+        F.count("*").alias("size"), F.sum("m.distance").alias("cost"))
+    named = df.sparkSession.createDataFrame(
+        [(k, i, c) for k, own in centres.items() for i, c in enumerate(own)], "k int, at int, center array<double>")
+    order = Window.partitionBy("k").orderBy("at")
+    return members.join(named, ["k", "at"]).select(
+        "k", (F.row_number().over(order) - 1).alias("cluster"), "center", "size", "cost")
+
+
 def kmeans_elbow(
     spark: SparkSession,
     df: DataFrame,
@@ -182,7 +214,7 @@ def kmeans_elbow(
 
     def fit(k: int) -> None:
         source = sample_vecs if n_distinct >= k else all_vecs
-        fits[k] = sorted([list(map(float, c)) for c in _kmeans_fit(source, k, seed, 300)])
+        fits[k] = sorted([list(map(float, c)) for c in _kmeans_fit(source, k, seed)])
 
     try:
         # Independent fits are submitted together; Spark runs their jobs side

@@ -8,7 +8,7 @@ together by the operators of :mod:`rolegraph.operators.graph`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolegraph.functions.text import period_start_year
@@ -361,6 +361,20 @@ def top_ranked_passers(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     return top.select(*NET, "position", "id", "name", "pagerank")
 
 
+def passers_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All players of each network by passes received, made and both, most first, ties to the lower id."""
+    net = league_network(spark, data_dir)
+    counted = [
+        ("in", graph.in_degrees(net.edges, NET), "in_degree"), ("out", graph.out_degrees(net.edges, NET), "out_degree"),
+        ("total", graph.degrees(net.edges, NET), "degree"),
+    ]
+    parts = [df.select(*NET, F.lit(m).alias("measure"), "id", F.col(c).alias("degree")) for m, df, c in counted]
+    degrees = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    order = Window.partitionBy(*NET, "measure").orderBy(F.desc("degree"), "id")
+    named = degrees.withColumn("position", F.row_number().over(order)).join(net.vertices, [*NET, "id"], "left")
+    return named.select(*NET, "measure", "position", "id", "name", "degree")
+
+
 def network_node_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community, rank and display size of every player."""
     net = league_network(spark, data_dir)

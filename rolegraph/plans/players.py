@@ -183,6 +183,11 @@ def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.kmeans_elbow(spark, pts, "point", range(2, 20), 0.1, 99, 1)
 
 
+def role_count_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role clusters of all projected seasons for every k from 2 to 19, for choosing their number."""
+    return vectors.kmeans_fits(_points(pca_projection(spark, data_dir)).persist(), "point")
+
+
 def _role_centres(points: DataFrame) -> list[list[float]]:
     return vectors.fit_centres(points, "point", 10, seed=1)
 

@@ -13,10 +13,15 @@ from rolegraph.session import scratch_path
 from rolegraph.streaming import dashboards as stream
 
 
+def _either(data_dir: str) -> str:
+    """A pattern that matches the dashboard table, be it one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/pass_dashboards.parque[t]"
+
+
 def dashboard_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened pass rows, ingested as a stream with de-duplicated deliveries."""
     root = scratch_path(spark, "dashboard-ingest")
-    source = stream.read_dashboard_stream(spark, data_dir, "pass_dashboards.parquet")
+    source = stream.read_dashboard_stream(spark, _either(data_dir))
     query = stream.start_ingest(source, f"{root}/table", f"{root}/quarantine", f"{root}/progress")
     query.awaitTermination()
     return stream.read_ingested(spark, f"{root}/table").select(*stream.INGEST_SCHEMA_COLUMNS)
@@ -25,7 +30,7 @@ def dashboard_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_degrees_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass degrees per network, maintained from the dashboard stream."""
     root = scratch_path(spark, "pass-degrees")
-    source = stream.read_dashboard_stream(spark, data_dir, "pass_dashboards.parquet")
+    source = stream.read_dashboard_stream(spark, _either(data_dir))
     query = stream.start_degree_maintenance(source, f"{root}/state", f"{root}/progress")
     query.awaitTermination()
-    return stream.read_degrees(spark, f"{root}/state", stream.last_batch_id(query))
+    return stream.read_degrees(spark, f"{root}/state")

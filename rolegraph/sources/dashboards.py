@@ -71,9 +71,12 @@ def parse_bodies(dashboards: DataFrame) -> DataFrame:
     """Add ``_body`` (the parsed body) and ``usable``.
 
     A body is usable when it is valid JSON holding ``resultSets`` whose first
-    element has ``headers`` and ``rowSet``.
+    element has ``headers`` and ``rowSet``. The body is parsed as the only
+    element of a list, because text after its end would otherwise be ignored.
     """
-    body = F.from_json("body", BODY_SCHEMA)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{BODY_SCHEMA}>", strict)
+    body = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     parsed = dashboards.withColumn("_body", body)
     first = F.try_element_at(F.col("_body.resultSets"), F.lit(1))
     usable = (

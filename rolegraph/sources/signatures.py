@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LIST_PATTERN = r"^\s*\[\s*(\d+\s*(,\s*\d+\s*)*)?\]\s*$"
+WHITE = " \t\n\x0b\f\r"
 
 
 def _parsed(df: DataFrame, text_col: str) -> DataFrame:
-    text = F.col(text_col)
-    ok = text.rlike(LIST_PATTERN)
-    inner = F.regexp_replace(F.regexp_extract(text, r"\[(.*)\]", 1), r"\s", "")
+    text = F.btrim(F.col(text_col), F.lit(WHITE))
+    bracketed = text.startswith("[") & text.endswith("]") & (F.length(text) >= 2)
+    inner = F.btrim(F.substring(text, F.lit(2), F.length(text) - 2), F.lit(WHITE))
+    # Pieces are tested one by one: a pattern over the whole list would recurse with its length.
+    # Integers beyond the int range cannot be held: such lines are rejects too.
+    pieces = F.transform(F.split(inner, ",", -1), lambda t: F.btrim(t, F.lit(WHITE)))
     ints = F.when(inner == "", F.array().cast("array<int>")).otherwise(
-        F.transform(F.split(inner, ","), lambda t: t.try_cast("int"))
+        F.transform(pieces, lambda t: F.when(t.rlike("^[0-9]+$"), t.try_cast("int")))
     )
-    # Integers beyond the int range cannot be held: such lines are rejects too.
-    arr = F.when(ok, ints)
+    arr = F.when(bracketed, ints)
     fits = arr.isNotNull() & F.forall(arr, lambda t: t.isNotNull())
     return df.withColumn("_seq", arr).withColumn("_ok", F.coalesce(fits, F.lit(False)))
 

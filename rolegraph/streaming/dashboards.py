@@ -6,11 +6,9 @@ its last committed micro-batch: Spark replays an unfinished batch with the same
 id and the same input, and every write below is keyed by that id, so a replay
 overwrites instead of doubling.
 
-* :func:`start_ingest` drops repeated deliveries with a stateful
-  ``dropDuplicates`` on (dash_id, ingested_at) under a watermark on arrival
-  time (copies are verbatim, so they share ``ingested_at`` and the state can be
-  purged once the watermark passes), then appends flattened rows and
-  quarantines unusable bodies, one folder per batch.
+* :func:`start_ingest` drops deliveries whose ``dash_id`` an earlier batch has
+  written, however late they come, then appends flattened rows and quarantines
+  unusable bodies, one folder per batch.
 * :func:`start_degree_maintenance` keeps the current dashboard of every
   (player, season, season type, mode) per network: each batch merges its
   fetches into the networks it touches (the newest fetch wins whatever the
@@ -42,7 +40,10 @@ DEGREE_SCHEMA = "season string, season_type string, per_mode string, id bigint,
 def read_dashboard_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Arriving dashboard files of ``source_dir`` (matching ``file_glob``) as a stream."""
+    """Arriving dashboard files of ``source_dir`` (matching ``file_glob``) as a stream.
+
+    ``source_dir`` may be a glob pattern that matches a folder or a single file.
+    """
     reader = spark.readStream.schema(PASS_DASHBOARDS).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -54,14 +55,21 @@ def start_ingest(
     table_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    lateness: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start exactly-once ingestion of a dashboard stream."""
-    deduped = stream.withWatermark("ingested_at", lateness).dropDuplicates(["dash_id", "ingested_at"])
+    """Start exactly-once ingestion of a dashboard stream.
+
+    The ids of each batch are kept beside ``table_path``, in a folder of the
+    same name with ``_ids`` at its end.
+    """
+    ids_path = f"{table_path}_ids"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = dash.parse_bodies(batch).persist()
+        spark = batch.sparkSession
+        batch.select("dash_id").distinct().write.mode("overwrite").parquet(f"{ids_path}/batch={batch_id}")
+        written = spark.read.schema("dash_id bigint, batch bigint").parquet(ids_path).where(F.col("batch") < batch_id)
+        fresh = batch.dropDuplicates(["dash_id"]).join(written, "dash_id", "left_anti")
+        parsed = dash.parse_bodies(fresh).persist()
         rows = dash.flatten_rows(parsed, ["dash_id", "ingested_at"]).select(
             "dash_id", "pos", "ingested_at",
             F.col("body_per_mode").alias("per_mode"),
@@ -75,7 +83,7 @@ def start_ingest(
         )
         parsed.unpersist()
 
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -189,14 +197,8 @@ def _read_versions(spark: SparkSession, state_path: str, table: str, schema: str
     return out
 
 
-def read_degrees(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
-    """Degrees of every network as maintained after micro-batch ``batch_id``."""
-    manifest = _manifest(spark, state_path, batch_id)
+def read_degrees(spark: SparkSession, state_path: str) -> DataFrame:
+    """Degrees of every network after the newest micro-batch that was written."""
+    versions = spark.read.schema(f"{MANIFEST_SCHEMA}, v bigint").parquet(f"{state_path}/manifest")
+    manifest = _manifest(spark, state_path, versions.agg(F.max("v")).first()[0])
     return _read_versions(spark, state_path, "degrees", DEGREE_SCHEMA, manifest).drop("net")
-
-
-def last_batch_id(query: StreamingQuery) -> int:
-    """Id of the last micro-batch a finished query committed (-1 if none)."""
-    progress = [p for p in query.recentProgress if p.get("numInputRows", 0) >= 0]
-    ids = [p["batchId"] for p in progress if "batchId" in p]
-    return max(ids) if ids else -1

@@ -73,7 +73,7 @@ def test_degree_maintenance_equals_batch(spark):
     q = stream.start_degree_maintenance(stream.read_dashboard_stream(spark, src, "*.parquet", 1),
                                         f"{root}/s", f"{root}/c")
     q.awaitTermination()
-    got = {r.id: r.degree for r in stream.read_degrees(spark, f"{root}/s", stream.last_batch_id(q)).collect()}
+    got = {r.id: r.degree for r in stream.read_degrees(spark, f"{root}/s").collect()}
     links = dash.current_links(_frame(spark, rows))
     edges = graph.build_edges(links, dash.NETWORK)
     want = {r.id: r.degree for r in graph.degrees(edges, dash.NETWORK).collect()}
