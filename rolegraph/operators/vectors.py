@@ -175,10 +175,16 @@ def kmeans_fits(df: DataFrame, features: str, ks: Sequence[int] = range(2, 20),
         vecs.unpersist()
         pts.unpersist()
     centres = {k: sorted(list(map(float, c)) for c in found) for k, found in fits.items()}
+
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with(F.col(features), centre, lambda x, y: (x - y) * (x - y))
+        return F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
+
     placed = []
     for k, own in centres.items():
-        index, distance = nearest_centre(F.col(features), own)
-        placed.append(F.struct(F.lit(k).alias("k"), index.alias("at"), distance.alias("distance")))
+        given = F.array(*(F.array(*map(F.lit, c)) for c in own))
+        nearest = F.array_min(F.transform(given, lambda c, i: F.struct(distance(c).alias("distance"), i.alias("at"))))
+        placed.append(F.struct(F.lit(k).alias("k"), nearest["at"].alias("at"), nearest["distance"].alias("distance")))
     members = df.select(F.explode(F.array(*placed)).alias("m")).groupBy("m.k", "m.at").agg(
         F.count("*").alias("size"), F.sum("m.distance").alias("cost"))
     named = df.sparkSession.createDataFrame(
