@@ -8,7 +8,7 @@ group columns to the key, which also splits a hot group over all its bucket
 pairs.
 
 Token distance encodes each integer token as one character
-(:func:`rolegraph.functions.arrays.token_string`) and uses Spark's built-in,
+(:func:`rolegraph.functions.arrays.symbols`) and uses Spark's built-in,
 character-based ``levenshtein``; text distance applies the same function to the
 printed list text.
 """
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolegraph.functions.arrays import list_text, token_string
+from rolegraph.functions.arrays import symbol_distance, symbols
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -77,14 +77,12 @@ def all_pairs(
 
 def token_distance(a: Column, b: Column, threshold: int | None = None) -> Column:
     """Levenshtein distance between two integer arrays, one token per symbol."""
-    ta, tb = token_string(a), token_string(b)
-    return F.levenshtein(ta, tb, threshold) if threshold is not None else F.levenshtein(ta, tb)
+    return symbol_distance(symbols(a), symbols(b), threshold)
 
 
 def text_distance(a: Column, b: Column, threshold: int | None = None) -> Column:
     """Levenshtein distance between the printed list texts of two arrays."""
-    ta, tb = list_text(a), list_text(b)
-    return F.levenshtein(ta, tb, threshold) if threshold is not None else F.levenshtein(ta, tb)
+    return symbol_distance(symbols(a, "text"), symbols(b, "text"), threshold)
 
 
 def sequence_distances(
@@ -104,13 +102,14 @@ def sequence_distances(
     the bounded ``levenshtein`` stops early above the threshold.
     """
     id_cols, group_cols = list(id_cols), list(group_cols)
-    sym = token_string(F.col(seq)) if metric == "token" else list_text(F.col(seq))
-    base = df.select(*group_cols, *[c for c in id_cols if c not in group_cols], sym.alias("_sym"))
+    base = df.select(
+        *group_cols, *[c for c in id_cols if c not in group_cols], symbols(F.col(seq), metric).alias("_sym")
+    )
     ids = [c for c in id_cols if c not in group_cols]
     groups = [F.col(f"a_{g}").alias(g) for g in group_cols]
     if max_distance is None:
         pairs = all_pairs(base, id_cols, group_cols, buckets)
-        out = pairs.withColumn("distance", F.levenshtein("a__sym", "b__sym"))
+        out = pairs.withColumn("distance", symbol_distance(F.col("a__sym"), F.col("b__sym")))
         return out.select(*groups, *[F.col(f"a_{c}") for c in ids], *[F.col(f"b_{c}") for c in ids],
                           F.col("distance").cast("int"))
     return _near_row_pairs(base, ids, group_cols, max_distance, buckets)
@@ -145,7 +144,7 @@ def near_sequence_pairs(seqs: DataFrame, key: str, sym: str, max_distance: int)
     """Pairs of distinct sequences whose edit distance is at most ``max_distance``.
 
     ``seqs`` holds one row per distinct sequence: a unique ``key`` and its
-    symbol string ``sym`` (one character per token). Returns
+    symbols ``sym`` (one character per token). Returns
     ``(key_a, key_b, distance)`` with ``key_a < key_b``.
 
     Candidates come from the pigeonhole rule, so no qualifying pair is lost:
@@ -159,13 +158,13 @@ def near_sequence_pairs(seqs: DataFrame, key: str, sym: str, max_distance: int)
     """
     t = int(max_distance)
     parts = t + 1
-    base = seqs.select(F.col(key).alias("k"), F.col(sym).alias("s"), F.length(sym).alias("n"))
+    base = seqs.select(F.col(key).alias("k"), F.col(sym).alias("s"), F.length(F.col(sym)["text"]).alias("n"))
 
     # Segment i of a covers [floor(i*n/parts), floor((i+1)*n/parts)).
     def cut(i):
         lo = F.floor(F.col("n") * i / parts).cast("int")
         hi = F.floor(F.col("n") * (i + 1) / parts).cast("int")
-        return F.struct(lo.alias("p"), (hi - lo).alias("len"), F.substring(F.col("s"), lo + 1, hi - lo).alias("c"))
+        return F.struct(lo.alias("p"), (hi - lo).alias("len"), F.substring(F.col("s.text"), lo + 1, hi - lo).alias("c"))
 
     segs = base.where(F.col("n") >= parts).select(
         "k", "n", F.explode(F.array(*[cut(i) for i in range(parts)])).alias("g")
@@ -193,7 +192,7 @@ def near_sequence_pairs(seqs: DataFrame, key: str, sym: str, max_distance: int)
         "len",
         F.explode(F.sequence(F.lit(0), F.col("n") - F.col("len"))).alias("pb"),
         "s",
-    ).select("kb", "nb", "len", "pb", F.substring("s", F.col("pb") + 1, F.col("len")).alias("c"))
+    ).select("kb", "nb", "len", "pb", F.substring("s.text", F.col("pb") + 1, F.col("len")).alias("c"))
     subs = subs.withColumn("bucket", F.floor(F.col("pb") / width).cast("int"))
     long_pairs = (
         probes.join(subs, ["len", "c", "bucket"])
@@ -215,6 +214,6 @@ def near_sequence_pairs(seqs: DataFrame, key: str, sym: str, max_distance: int)
     scored = (
         cands.join(syms.withColumnRenamed("k", "key_a").withColumnRenamed("s", "sa"), "key_a")
         .join(syms.withColumnRenamed("k", "key_b").withColumnRenamed("s", "sb"), "key_b")
-        .withColumn("distance", F.levenshtein("sa", "sb", t))
+        .withColumn("distance", symbol_distance(F.col("sa"), F.col("sb"), t))
     )
     return scored.where(F.col("distance") >= 0).select("key_a", "key_b", F.col("distance").cast("int"))

@@ -25,10 +25,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from rolegraph.functions.arrays import list_text, token_string
+from rolegraph.functions.arrays import list_text, symbol_distance, symbols
 from rolegraph.operators.distances import all_pairs
 from rolegraph.session import cut_lineage
 
@@ -36,29 +36,32 @@ from rolegraph.session import cut_lineage
 def distinct_sequences(df: DataFrame, seq: str, metric: str = "token") -> DataFrame:
     """Distinct sequences with their weight: ``(key, features, sym, weight)``.
 
-    ``key`` is the printed list text; ``sym`` is the string the metric compares
-    (token string or printed text).
+    ``key`` is the printed list text; ``sym`` is what the metric compares.
     """
     counted = df.groupBy(F.col(seq).alias("features")).agg(F.count("*").alias("weight"))
-    key = list_text(F.col("features"))
-    sym = token_string(F.col("features")) if metric == "token" else key
-    return counted.select(key.alias("key"), "features", sym.alias("sym"), "weight")
+    sym = symbols(F.col("features"), metric)
+    return counted.select(list_text(F.col("features")).alias("key"), "features", sym.alias("sym"), "weight")
 
 
-def _assignment(seqs: DataFrame, runs: dict[int, list[tuple[str, str]]]) -> DataFrame:
+def _literal(sym: Row) -> Column:
+    wide = F.array(*[F.lit(t) for t in sym.wide]).cast("array<int>")
+    return F.struct(F.lit(sym.text).alias("text"), wide.alias("wide"))
+
+
+def _assignment(seqs: DataFrame, runs: dict[int, list[tuple[str, Row]]]) -> DataFrame:
     """Replicate sequences per run and attach the nearest medoid of that run."""
     per_run = F.array(
         *[
             F.struct(
                 F.lit(r).alias("run"),
                 F.array(*[F.lit(k) for k, _ in meds]).alias("mkeys"),
-                F.array(*[F.lit(s) for _, s in meds]).alias("msyms"),
+                F.array(*[_literal(s) for _, s in meds]).alias("msyms"),
             )
             for r, meds in runs.items()
         ]
     )
     x = seqs.select("key", "sym", "weight", F.explode(per_run).alias("r"))
-    dists = F.transform(F.col("r.msyms"), lambda m: F.levenshtein(F.col("sym"), m))
+    dists = F.transform(F.col("r.msyms"), lambda m: symbol_distance(F.col("sym"), m))
     x = x.withColumn("_d", dists)
     best = F.array_min("_d")
     return x.select(
@@ -85,7 +88,7 @@ def _candidate_costs(members: DataFrame, max_candidates: int) -> DataFrame:
         "run", "medoid", F.col("key").alias("cand"), F.col("sym").alias("cand_sym")
     )
     joined = members.join(F.broadcast(cands), ["run", "medoid"])
-    cost = F.levenshtein("sym", "cand_sym").cast("long") * F.col("weight")
+    cost = symbol_distance(F.col("sym"), F.col("cand_sym")).cast("long") * F.col("weight")
     return joined.groupBy("run", "medoid", "cand").agg(F.sum(cost).alias("cost"))
 
 
@@ -95,7 +98,7 @@ def _update(assigned: DataFrame, buckets: int | None, max_candidates: int | None
     if max_candidates is not None:
         return _choose(_candidate_costs(members, max_candidates))
     pairs = all_pairs(members, ["key"], ["run", "medoid"], buckets)
-    d = F.levenshtein("a_sym", "b_sym")
+    d = symbol_distance(F.col("a_sym"), F.col("b_sym"))
     credited = pairs.select(
         F.col("a_run").alias("run"),
         F.col("a_medoid").alias("medoid"),

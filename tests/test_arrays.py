@@ -36,6 +36,9 @@ CASES = [
     ([1, 12], [11, 2], 2, 2),
     ([], [1, 2], 2, 4),
     ([300, 70000], [300, 70001], 1, 1),
+    ([2_000_000, 1, 2_000_000], [1, 2_000_001], 2, 10),
+    ([2_000_000, 1], [2_000_000, 1, 1], 1, 3),
+    ([2_000_000, 1], [3, 1], 1, 7),
 ]
 
 

@@ -68,7 +68,7 @@ def test_kmedoids_matches_plain_python(spark, metric, k):
         s = list(rnd.choice(base))
         if s and rnd.random() < 0.6:
             s[rnd.randrange(len(s))] = rnd.randint(0, 12)
-        seqs.append(s)
+        seqs.append([2_000_000 + t if t > 10 else t for t in s])
     df = spark.createDataFrame([(s,) for s in seqs], "features array<int>").repartition(5)
     got = {tuple(r.features): (tuple(r.medoid), r.distance, r.weight) for r in kmed.kmedoids(df, "features", k, metric).collect()}
     ref = kmedoids_plain(seqs, k, metric)
@@ -100,7 +100,8 @@ def test_all_pairs_each_pair_once(spark):
 
 def test_sequence_distances_and_threshold(spark):
     rnd = random.Random(3)
-    rows = [("a.csv", i, [rnd.randint(0, 11) for _ in range(rnd.randint(0, 8))]) for i in range(15)]
+    ids = [*range(9), 2_000_000, 2_000_001, 2_000_002]
+    rows = [("a.csv", i, [rnd.choice(ids) for _ in range(rnd.randint(0, 8))]) for i in range(15)]
     df = spark.createDataFrame(rows, "source_file string, idx long, features array<int>")
     got = {(r.a_idx, r.b_idx): r.distance for r in sequence_distances(df, ["source_file", "idx"], "features").collect()}
     near = {(r.a_idx, r.b_idx): r.distance for r in sequence_distances(df, ["source_file", "idx"], "features", max_distance=3).collect()}
