@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rolegraph.functions.text import period_start_year
 from rolegraph.operators import graph
 from rolegraph.operators import relational as rel
+from rolegraph.session import cut_lineage
 from rolegraph.sources import dashboards as dash
 from rolegraph.sources.csv import write_csv_table
 from rolegraph.sources.tables import read_table
@@ -226,6 +227,22 @@ DASHBOARD_LATEST_SQL = (
     "season_type, per_mode ORDER BY fetched_at DESC, dash_id DESC) AS rn FROM u WHERE usable) "
     "SELECT player_id, season, season_type, per_mode, dash_id, fetched_at, ingested_at FROM r WHERE rn = 1"
 )
+
+PASS_COUNT_RECONCILIATION_SQL = (
+    "WITH u AS (" + _USABLE_SQL + "), cur AS (SELECT * FROM u WHERE usable QUALIFY row_number() OVER "
+    "(PARTITION BY player_id, season, season_type, per_mode ORDER BY fetched_at DESC, dash_id DESC) = 1),\n"
+    "s AS (SELECT season, season_type, per_mode, true AS made, json_extract(body, '$.resultSets[0]') AS rs FROM cur\n"
+    "      UNION ALL SELECT season, season_type, per_mode, false, list_filter(CAST(json_extract(body, '$.resultSets') AS JSON[]),\n"
+    "             lambda x: json_extract_string(x, '$.name') = 'PassesReceived')[1] FROM cur),\n"
+    "r AS (SELECT season, season_type, per_mode, made, CAST(json_extract(rs, '$.headers') AS VARCHAR[]) AS headers,\n"
+    "             CAST(unnest(CAST(json_extract(rs, '$.rowSet') AS JSON[])) AS VARCHAR[]) AS cells FROM s),\n"
+    "e AS (SELECT season, season_type, per_mode, made, TRY_CAST(cells[list_position(headers, 'PLAYER_ID')] AS BIGINT) AS p,\n"
+    "             TRY_CAST(cells[list_position(headers, 'PASS_TEAMMATE_PLAYER_ID')] AS BIGINT) AS t,\n"
+    "             coalesce(TRY_CAST(cells[list_position(headers, 'PASS')] AS DOUBLE), 0) AS n FROM r),\n"
+    "g AS (SELECT season, season_type, per_mode, CASE WHEN made THEN p ELSE t END AS src, CASE WHEN made THEN t ELSE p END AS dst,\n"
+    "             sum(n) FILTER (WHERE made) AS made, sum(n) FILTER (WHERE NOT made) AS received FROM e GROUP BY ALL)\n"
+    "SELECT *, round(made - received, 2) AS difference FROM g"
+)
 TEAM_NET = ["team_id", *NET]
 
 
@@ -299,8 +316,11 @@ class Network:
 
 
 def league_network(spark: SparkSession, data_dir: str) -> Network:
-    links = dash.current_links(_dashboards(spark, data_dir)).where(F.col("src").isNotNull())
-    return Network(links, NET)
+    return league_network_of(_dashboards(spark, data_dir))
+
+
+def league_network_of(dashboards: DataFrame) -> Network:
+    return Network(dash.current_links(dashboards).where(F.col("src").isNotNull()), NET)
 
 
 def team_network(spark: SparkSession, data_dir: str) -> Network:
@@ -413,17 +433,47 @@ def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return league_network(spark, data_dir).report()
 
 
-def run_network_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write links (fractional weights), communities, ranks and the report as CSV."""
-    net = league_network(spark, data_dir)
+def write_network(net: Network, out_dir: str) -> DataFrame:
+    """Write links (fractional weights), communities, ranks and the report as CSV; return the report."""
     out_dir = out_dir.rstrip("/")
-    write_csv_table(graph.roster_links(net.links, NET), f"{out_dir}/links")
-    report = net.report().persist()
-    write_csv_table(report.select(*NET, "name", "id", "label"), f"{out_dir}/communities")
-    write_csv_table(report.select(*NET, "name", "id", "pagerank"), f"{out_dir}/ranks")
+    write_csv_table(graph.roster_links(net.links, net.keys), f"{out_dir}/links")
+    report = cut_lineage(net.report())
+    write_csv_table(report.select(*net.keys, "name", "id", "label"), f"{out_dir}/communities")
+    write_csv_table(report.select(*net.keys, "name", "id", "pagerank"), f"{out_dir}/ranks")
     write_csv_table(report, f"{out_dir}/report")
-    report.unpersist()
     net.release()
+    return report
+
+
+def run_network_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write links, communities, ranks and the report of every league network as CSV."""
+    write_network(league_network(spark, data_dir), out_dir)
+
+
+def report_response_files(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """The network report of raw responses, one JSON file each.
+
+    The many small files are read once, into a table in the checkpoint folder.
+    Unusable ones go to ``out_dir/unusable``; links, communities, ranks and the
+    report are written beside it.
+    """
+    responses = cut_lineage(dash.read_response_files(spark, files))
+    dash.reject_dashboards(responses).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/unusable")
+    return write_network(league_network_of(responses), out_dir)
+
+
+def pass_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes between two players as the passer and as the receiver report them.
+
+    A side without an entry is null: its response is missing. A difference
+    points to a stale one.
+    """
+    passes = dash.reported_passes(_dashboards(spark, data_dir))
+    counts = passes.groupBy(*NET, "src", "dst").agg(
+        F.sum(F.when(F.col("made"), F.col("pass"))).alias("made"),
+        F.sum(F.when(~F.col("made"), F.col("pass"))).alias("received"),
+    )
+    return counts.withColumn("difference", F.round(F.col("made") - F.col("received"), 2))
 
 
 def ranked_player_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,12 +510,5 @@ def team_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_team_network_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write links, communities and ranks of every team network as CSV."""
-    net = team_network(spark, data_dir)
-    out_dir = out_dir.rstrip("/")
-    write_csv_table(graph.roster_links(net.links, TEAM_NET), f"{out_dir}/links")
-    report = net.report().persist()
-    write_csv_table(report.select(*TEAM_NET, "name", "id", "label"), f"{out_dir}/communities")
-    write_csv_table(report.select(*TEAM_NET, "name", "id", "pagerank"), f"{out_dir}/ranks")
-    report.unpersist()
-    net.release()
+    """Write links, communities, ranks and the report of every team network as CSV."""
+    write_network(team_network(spark, data_dir), out_dir)

@@ -21,6 +21,8 @@ PLAYER_COLUMNS = [f.name for f in PLAYER_SEASONS.fields]
 RATE_COLUMNS = [f"r_{c}" for c in STAT_COLUMNS]
 PC_COLUMNS = ["pc1", "pc2", "pc3"]
 ROLE_COLUMNS = ["player", "team_id", "yr", "prediction"]
+ROLE_YEARS = (2010, 2016)  # the seasons that roles are learned from
+LATER_YEARS = (2017, 2**31 - 1)
 
 
 _STATS = ", ".join(STAT_COLUMNS)
@@ -106,9 +108,10 @@ def distinct_role_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.distinct_assignments(read_table(spark, data_dir, "role_sheets"), ROLE_COLUMNS)
 
 
-def qualified_from(stats: DataFrame) -> DataFrame:
+def qualified_from(stats: DataFrame, years: tuple[int, int] = ROLE_YEARS) -> DataFrame:
     """Eligible seasons of the delivered rows, one per stat_id, nulls filled with 0."""
-    return rel.fill_missing(rel.qualify_rows(stats).dropDuplicates(["stat_id"]), STAT_COLUMNS, 0.0)
+    eligible = rel.qualify_rows(stats, periods=years).dropDuplicates(["stat_id"])
+    return rel.fill_missing(eligible, STAT_COLUMNS, 0.0)
 
 
 def qualified_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +119,8 @@ def qualified_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return qualified_from(deliveries(spark, data_dir)).select(*PLAYER_COLUMNS)
 
 
-def rates_from(stats: DataFrame) -> DataFrame:
-    q = qualified_from(stats)
+def rates_from(stats: DataFrame, years: tuple[int, int] = ROLE_YEARS) -> DataFrame:
+    q = qualified_from(stats, years)
     return rel.per_unit_rates(q, STAT_COLUMNS, "g").select("stat_id", "player", "team_id", "yr", *RATE_COLUMNS)
 
 
@@ -134,8 +137,11 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_from(stats: DataFrame) -> DataFrame:
-    rates = rates_from(stats)
-    scaled = rel.min_max_scale(rates, RATE_COLUMNS)
+    return _scaled(rates_from(stats))
+
+
+def _scaled(rates: DataFrame, ranges: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    scaled = rel.min_max_scale(rates, RATE_COLUMNS, ranges)
     return rel.assemble_features(scaled, RATE_COLUMNS, "features").select(
         "stat_id", "player", "team_id", "yr", "features"
     )
@@ -211,6 +217,30 @@ def role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles_from(deliveries(spark, data_dir))
 
 
+def later_season_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role of every eligible season after those that the roles were learned from.
+
+    Ranges, components and centres come from the earlier seasons alone, so a new
+    season never moves an old role, and its scaled rates may leave [0, 1].
+    """
+    stats = deliveries(spark, data_dir)
+    rates = rates_from(stats).persist()
+    ranges = rel.fit_ranges(rates, RATE_COLUMNS)
+    learned = _scaled(rates, ranges).persist()
+    components, _ = vectors.principal_components(learned, "features", 3)
+    loadings = vectors.project(F.col("features"), components, PC_COLUMNS)
+    centres = _role_centres(_points(learned.select(*loadings)))
+    learned.unpersist()
+    rates.unpersist()
+    later = _scaled(rates_from(stats, LATER_YEARS), ranges)
+    points = _points(later.select("stat_id", "player", "team_id", "yr", *loadings))
+    role, _ = vectors.nearest_centre(F.col("point"), centres)
+    listed = F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres])
+    return points.withColumn("prediction", role).select(
+        "stat_id", "player", "team_id", "yr", *PC_COLUMNS, "prediction", F.get(listed, F.col("prediction")).alias("center")
+    )
+
+
 def run_role_clusters(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the role table as CSV with a header."""
     write_csv_table(role_clusters(spark, data_dir), out_path)

@@ -16,6 +16,7 @@ from rolegraph.operators import distances as dist
 from rolegraph.operators import kmedoids as kmed
 from rolegraph.operators import patterns as pat
 from rolegraph.operators import relational as rel
+from rolegraph.session import cut_lineage
 from rolegraph.sources import signatures as sig
 from rolegraph.sources.csv import with_list_text, write_csv_table
 from rolegraph.sources.tables import read_table
@@ -201,6 +202,23 @@ def kmedoids_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmed.kmedoids_elbow(signature_load(spark, data_dir), "features", range(1, 15), 25, 5)
 
 
+def logged_signatures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The signatures logged after each game, one per delivery: (parsed, lines that do not parse)."""
+    log = read_table(spark, data_dir, "signature_log").dropDuplicates(["sig_id"])
+    return sig.parse_list_column(log)
+
+
+def logged_signature_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Exact k-medoids of every distinct signature in the log of games."""
+    return style_kmedoids_of(logged_signatures(spark, data_dir)[0], k)
+
+
+def run_logged_signature_clusters(spark: SparkSession, data_dir: str, table_path: str, quarantine_path: str) -> None:
+    """Write the clusters of logged signatures and the quarantined lines as Parquet."""
+    logged_signature_clusters(spark, data_dir).write.mode("overwrite").parquet(table_path)
+    logged_signatures(spark, data_dir)[1].write.mode("overwrite").parquet(quarantine_path)
+
+
 def label_signatures(rows: DataFrame, clusters: DataFrame, group_cols=("season", "team")) -> DataFrame:
     """Attach ``label`` to every row: its sequence's cluster, classes numbered
     0.. by the smallest (season, team) among their rows.
@@ -239,6 +257,19 @@ def style_classes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_list_text(style_classes(spark, data_dir))
 
 
+def team_style_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's style class by season, beside that of its season before."""
+    return style_history(style_classes(spark, data_dir))
+
+
+def style_history(classes: DataFrame) -> DataFrame:
+    """One row per (team, season), from its first line; a team's first season has no previous one."""
+    first = classes.groupBy("team", "season").agg(F.min_by("label", F.struct(*ROW_ID)).alias("label"))
+    by_season = Window.partitionBy("team").orderBy("season")
+    out = first.withColumns({f"previous_{c}": F.lag(c).over(by_season) for c in ("season", "label")})
+    return out.withColumn("changed", F.col("label") != F.col("previous_label"))
+
+
 def class_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (team, season) members of each style class, sorted."""
     return rel.cluster_rosters(style_classes(spark, data_dir), "label", ["team", "season"])
@@ -311,6 +342,33 @@ def class_association_rules(spark: SparkSession, data_dir: str, label: int = 4)
     return class_patterns(style_classes(spark, data_dir), label)[1]
 
 
+def rules_of_every_class(classes: DataFrame, min_support: float = 0.5, min_confidence: float = 0.6) -> DataFrame:
+    """Association rules within each style class, with its ``label``.
+
+    One FP-growth fit per class; there are as many classes as medoids.
+    """
+    rules = _empty_rules(classes.sparkSession).withColumn("label", F.lit(0))
+    for row in classes.select("label").distinct().orderBy("label").collect():
+        found = class_patterns(classes, row.label, min_support, min_confidence)[1]
+        rules = rules.unionByName(found.withColumn("label", F.lit(row.label)))
+    return rules.select("label", "antecedent", "consequent", "confidence", "lift", "support")
+
+
+def class_rules_of_archive(spark: SparkSession, files: str, out_dir: str) -> DataFrame:
+    """Style classes of all archived signature CSV files, and the rules of every class.
+
+    Writes the labelled table to ``out_dir/classes`` as CSV and the lines that do
+    not parse to ``out_dir/rejects``; returns the rules.
+    """
+    archive = sig.read_signature_archive(spark, files)
+    out_dir = out_dir.rstrip("/")
+    sig.signature_rejects(archive).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    labelled = style_classes_of(sig.load_signatures(archive))
+    classes = cut_lineage(labelled.select(*ROW_ID, "team", "features", "season", "items", "label"))
+    write_csv_table(classes, f"{out_dir}/classes")
+    return rules_of_every_class(classes)
+
+
 def top_role_sets(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent role sets, ties by items ascending."""
     sets = frequent_role_sets(spark, data_dir)

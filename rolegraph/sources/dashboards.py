@@ -13,7 +13,7 @@ cut off, error messages, no result sets) parse to nulls and are quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolegraph.sources.tables import spread
@@ -58,6 +58,29 @@ NETWORK = ["season", "season_type", "per_mode"]
 DASHBOARD_KEY = ["player_id", "season", "season_type", "per_mode"]
 
 
+# A response file's text, and what the folders above it say about the request.
+RESPONSE_FILES = (
+    "value string, season string, season_type string, per_mode string, player_id bigint, fetched_at bigint, dash_id bigint"
+)
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw responses, one JSON file each, as rows of ``pass_dashboards``.
+
+    Files lie in folders named ``season=2014-15``, ``season_type=``,
+    ``per_mode=``, ``player_id=``, ``fetched_at=`` (microseconds since 1970) and
+    ``dash_id=``. ``ingested_at`` is when the file was written.
+    """
+    files = spark.read.schema(RESPONSE_FILES).text(path, wholetext=True)
+    return files.select(
+        "dash_id",
+        *DASHBOARD_KEY,
+        F.timestamp_micros("fetched_at").alias("fetched_at"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def _cell(value: Column, dtype: str) -> Column:
     """Cast a JSON cell (its text) to ``dtype``; integers may be written as 78.0."""
     if dtype == "string":
@@ -217,3 +240,50 @@ def current_links(dashboards: DataFrame, extra: list[str] | None = None) -> Data
         "team_id",
         *(extra or []),
     )
+
+
+def _pass_counts(result_set: Column, made: bool) -> Column:
+    """The entries of a result set as ``array<struct<made, player, teammate, pass>>``."""
+    def cell(row: Column, header: str, dtype: str) -> Column:
+        at = F.array_position(result_set["headers"], header).cast("int")
+        return _cell(F.when(at > 0, F.try_element_at(row, at)), dtype)
+
+    entries = F.transform(
+        result_set["rowSet"],
+        lambda row: F.struct(
+            F.lit(made).alias("made"),
+            cell(row, "PLAYER_ID", "bigint").alias("player"),
+            cell(row, "PASS_TEAMMATE_PLAYER_ID", "bigint").alias("teammate"),
+            F.coalesce(cell(row, "PASS", "double"), F.lit(0.0)).alias("pass"),
+        ),
+    )
+    return F.coalesce(entries, F.array().cast("array<struct<made:boolean,player:bigint,teammate:bigint,pass:double>>"))
+
+
+def reported_passes(dashboards: DataFrame) -> DataFrame:
+    """Passes as both players report them, from the current dashboards.
+
+    One row per entry: the network, ``src``, ``dst``, ``pass`` and ``made``: true
+    if the passer reports it (first result set), false if the receiver does
+    (result set ``PassesReceived``). The newest fetch of a dashboard is kept by a
+    partial aggregate, so many fetches of one player never meet in one task.
+    """
+    sets = F.col("_body.resultSets")
+    received = F.get(F.filter(sets, lambda s: s["name"] == "PassesReceived"), F.lit(0))
+    entries = F.concat(_pass_counts(F.get(sets, F.lit(0)), True), _pass_counts(received, False))
+    newest = F.when(F.col("usable"), F.struct("fetched_at", "dash_id"))
+    current = (
+        parse_bodies(spread(dashboards))
+        .select(*DASHBOARD_KEY, newest.alias("_at"), entries.alias("_entries"))
+        .groupBy(*DASHBOARD_KEY)
+        .agg(F.max_by("_entries", "_at").alias("_entries"))
+    )
+    rows = current.select(*NETWORK, F.explode("_entries").alias("e"))
+    made = F.col("e.made")
+    return rows.select(
+        *NETWORK,
+        F.when(made, F.col("e.player")).otherwise(F.col("e.teammate")).alias("src"),
+        F.when(made, F.col("e.teammate")).otherwise(F.col("e.player")).alias("dst"),
+        F.col("e.pass").alias("pass"),
+        made.alias("made"),
+    )

@@ -7,8 +7,14 @@ then ``]``. Lines that do not parse go to a quarantine instead of failing the jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rolegraph.sources.csv import read_csv_table
+
+# Columns of an archived CSV file, by position: the index column has an empty header.
+ARCHIVE_COLUMNS = StructType.fromDDL("idx bigint, team string, features string, season int")
 
 WHITE = " \t\n\x0b\f\r"
 
@@ -49,3 +55,14 @@ def signature_rejects(signature_files: DataFrame) -> DataFrame:
     """Signature lines whose list text does not parse, columns unchanged."""
     _, bad = parse_list_column(signature_files, "features")
     return bad.select("source_file", "idx", "team", "season", "features")
+
+
+def read_signature_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Every archived CSV file below ``path``, with the list text as it stands.
+
+    Each file has a header and the columns index, team, features and season;
+    ``source_file`` is the file's name. A file holds one season and is read by
+    one task, because quoted list text may break over lines.
+    """
+    lines = read_csv_table(spark, path, ARCHIVE_COLUMNS, line_breaks=True)
+    return lines.select("*", F.col("_metadata.file_name").alias("source_file"))

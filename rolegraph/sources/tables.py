@@ -91,6 +91,16 @@ SIGNATURE_FILES = StructType(
     ]
 )
 
+SIGNATURE_LOG = StructType(
+    [
+        StructField("sig_id", LongType()),
+        StructField("team", StringType()),
+        StructField("season", IntegerType()),
+        StructField("game", IntegerType()),
+        StructField("features", StringType()),
+    ]
+)
+
 SCHEMAS = {
     "player_seasons": PLAYER_SEASONS,
     "team_seasons": TEAM_SEASONS,
@@ -98,6 +108,7 @@ SCHEMAS = {
     "role_sheets": ROLE_SHEETS,
     "pass_dashboards": PASS_DASHBOARDS,
     "signature_files": SIGNATURE_FILES,
+    "signature_log": SIGNATURE_LOG,
 }
 
 
