@@ -58,7 +58,7 @@ NETWORK = ["season", "season_type", "per_mode"]
 DASHBOARD_KEY = ["player_id", "season", "season_type", "per_mode"]
 
 
-# A response file's text, and what the folders above it say about the request.
+# A response file, and what the folders above it say about the request.
 RESPONSE_FILES = (
     "value string, season string, season_type string, per_mode string, player_id bigint, fetched_at bigint, dash_id bigint"
 )
@@ -69,7 +69,8 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
 
     Files lie in folders named ``season=2014-15``, ``season_type=``,
     ``per_mode=``, ``player_id=``, ``fetched_at=`` (microseconds since 1970) and
-    ``dash_id=``. ``ingested_at`` is when the file was written.
+    ``dash_id=``. ``ingested_at`` is when the file was written. A file of zero
+    bytes gives no row, because Spark's readers pass over it.
     """
     files = spark.read.schema(RESPONSE_FILES).text(path, wholetext=True)
     return files.select(

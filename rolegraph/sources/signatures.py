@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rolegraph.sources.csv import read_csv_table
 
 # Columns of an archived CSV file, by position: the index column has an empty header.
-ARCHIVE_COLUMNS = StructType.fromDDL("idx bigint, team string, features string, season int")
+ARCHIVE_COLUMNS = "idx bigint, team string, features string, season int"
 
 WHITE = " \t\n\x0b\f\r"
 
