@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -14,22 +15,29 @@ from rolegraph.llm.urls import url_host
 
 # Elements whose content is never part of an article.
 SKIPPED_TAGS = set(
-    "aside audio button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
+    "aside audio button canvas dialog footer head header iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
-# Words in a class, an id or a role that mark page furniture, adverts, notices and reader comments.
+# Names in a class, an id or a role that mark page furniture, adverts, notices and reader comments.
 SKIPPED_NAMES = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer hidden login masthead menu modal nav navbar navigation newsletter notice "
     "notices pager pagination popup promo recommended related replies respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = {"comment", "comments", "disqus", "replies", "respond"}
+# Words that names of such parts are made up with, as in "site-footer" or "comments-area".
+PLACE_NAMES = set(
+    "area article bar block body bottom box button buttons container footer form global group header inner items left link "
+    "links list main message outer page panel post posts primary right secondary section site thread title top wrap "
+    "wrapper".split()
+)
 # Words in a class or an id that authors use for the article itself.
 ARTICLE_NAMES = set("article body content entry main post story text".split())
 # Elements that start a new block of text.
 BLOCK_TAGS = set(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html "
-    "li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "form li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 ) | SKIPPED_TAGS
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,29 +47,42 @@ CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
 DEPTH, ARTICLE_TAG, ARTICLE_NAME = 0.02, 0.5, 0.3
 
 
+@lru_cache(4096)
+def furniture(name: str) -> frozenset[str]:
+    """What a single name marks: ``site-footer`` a footer, but ``no-sidebar`` and ``has-comments`` nothing."""
+    words = frozenset(re.findall(r"(?<![a-z0-9])[a-z]+(?=[0-9]*(?![a-z0-9]))", name))
+    return words & SKIPPED_NAMES if words <= SKIPPED_NAMES | PLACE_NAMES else frozenset()
+
+
 class Page(HTMLParser):
     """Reads a page into blocks of text, each with the containers around it.
 
-    ``blocks`` holds (text, text in links, numbers of the containers);
-    ``containers`` holds their paths and bonuses.
+    ``blocks`` holds (text, text in links, numbers of the containers, numbers of
+    the marks); ``containers`` holds their paths and bonuses. A mark is an
+    element that is named like page furniture.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
         self.containers: list[tuple[str, float]] = [("", 0.0)]
-        self.open: list[tuple[str, bool, tuple[int, ...], str]] = [("", False, (0,), "")]
+        self.open: list[tuple[str, bool, tuple[int, ...], str, tuple[int, ...]]] = [("", False, (0,), "", ())]
+        self.comments: list[bool] = []  # for each mark, whether it is one of reader comments
+        self.marked: dict[int, tuple[int, ...]] = {}  # the marks around containers
+        self.landmarks: list[tuple[int, ...]] = []  # the marks around main headings and articles
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.drop_furniture(comments=True)
+        self.drop_furniture(comments=False)
 
     def end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((text, self.linked, self.open[-1][2]))
+                self.blocks.append((text, self.linked, self.open[-1][2], self.open[-1][4]))
         self.parts, self.linked = [], 0
 
     def close_down_to(self, depth: int) -> None:
@@ -82,17 +103,30 @@ class Page(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        _, skipped, around, path = self.open[-1]
+        _, skipped, around, path, marks = self.open[-1]
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        names = set(re.findall("[a-z]+", " ".join([given.get("class", ""), given.get("id", ""), given.get("role", "")]).lower()))
-        skipped = skipped or tag in SKIPPED_TAGS or "hidden" in given or (tag not in ("html", "body") and bool(names & SKIPPED_NAMES))
+        named = " ".join([given.get("class", ""), given.get("id", ""), given.get("role", "")]).lower()
+        names = set(re.findall("[a-z]+", named))
+        skipped = skipped or tag in SKIPPED_TAGS or "hidden" in given
+        if not skipped:
+            means = frozenset().union(*map(furniture, named.split()))
+            comment = not means.isdisjoint(COMMENT_NAMES)
+            if tag == "article":  # one inside another may be a comment on it
+                means = means & COMMENT_NAMES if any(o[0] == "article" for o in self.open) else frozenset()
+            if tag == "form" or means and tag not in ("html", "body", "main"):
+                marks = (*marks, len(self.comments))
+                self.comments.append(comment)
+            if tag in ("h1", "main") or tag == "article" and not comment:
+                self.landmarks.append(marks)
         if tag in CONTAINERS and not skipped:
             kinds = sorted(set(re.sub(r"\d+", "0", given.get("class", "").lower()).split()))
             path = f"{path}/{'.'.join([tag, *kinds])}"
             bonus = DEPTH * path.count("/") + ARTICLE_TAG * (tag in ("article", "main")) + ARTICLE_NAME * bool(names & ARTICLE_NAMES)
             around = (*around, len(self.containers))
+            if marks:
+                self.marked[len(self.containers)] = marks
             self.containers.append((path, bonus))
-        self.open.append((tag, skipped, around, path))
+        self.open.append((tag, skipped, around, path, marks))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -111,10 +145,35 @@ class Page(HTMLParser):
             if any(tag == "a" for tag, *_ in self.open[-3:]):
                 self.linked += len(data)
 
+    def drop_furniture(self, comments: bool) -> None:
+        """Leave out what is marked as reader comments, or as other furniture.
+
+        An element with most of the page's unlinked text is the page itself,
+        whatever its name says, if it holds a main heading or an article. If no
+        such thing stands outside all marks, it need not hold one either, unless
+        it is named for comments, which can be longer than what they are about.
+        """
+        if comments not in self.comments:
+            return
+        total, held = 0, [0] * len(self.comments)
+        for text, linked, _, marks in self.blocks:
+            size = max(0, len(text) - 2 * linked)
+            total += size
+            for k in marks:
+                held[k] += size
+        leading = {k for marks in self.landmarks for k in marks}
+        if not comments and all(self.landmarks):
+            leading.update(range(len(held)))
+        dropped = {k for k, size in enumerate(held) if self.comments[k] == comments and not (k in leading and 2 * size > total)}
+        self.blocks = [block for block in self.blocks if dropped.isdisjoint(block[3])]
+        for k, marks in self.marked.items():
+            if not dropped.isdisjoint(marks):
+                self.containers[k] = ("-", 0.0)
+
     def scores(self) -> dict[str, float]:
         """For each path, the share of the page's unlinked text below it, and its bonus."""
         held: dict[str, float] = {}
-        for text, linked, around in self.blocks:
+        for text, linked, around, _ in self.blocks:
             for path in {self.containers[k][0] for k in around}:
                 held[path] = held.get(path, 0.0) + max(0, len(text) - 2 * linked)
         total = max(1.0, held.get("", 0.0))
@@ -127,7 +186,7 @@ class Page(HTMLParser):
             scores = self.scores()
             path = max(scores, key=lambda p: (scores[p], p), default="")
         wanted = {k for k, (own, _) in enumerate(self.containers) if own == path}
-        return "\n".join(text for text, _, around in self.blocks if not wanted.isdisjoint(around))
+        return "\n".join(text for text, _, around, _ in self.blocks if not wanted.isdisjoint(around))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -139,7 +198,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     of its pages; a page that lacks it falls back to its own best container.
 
     Inside, menus, headers, footers, side bars, notices, adverts, forms,
-    scripts, styles and reader comments are left out. Character references are
+    scripts, styles and reader comments are left out, but no element that holds
+    the article itself. Character references are
     decoded, white space in a block becomes one space, and blocks are joined by
     a line feed. Returns the input's columns with ``text`` (replaced if there
     is one); it is empty for pages that are null or have no text.

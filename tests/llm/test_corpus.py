@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rolegraph.llm.components import connected_components
 from rolegraph.llm.decontamination import find_contamination
-from rolegraph.llm.html_text import extract_articles
+from rolegraph.llm.html_text import Page, extract_articles
 from rolegraph.llm.language import fit_language
 from rolegraph.llm.line_dedup import drop_repeated_lines
 from rolegraph.llm.neighbours import nearest
@@ -159,6 +159,17 @@ def test_articles(spark):
     assert got == {0: article, 1: article, 2: article, 8: "", 9: ""}
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content no-sidebar">', "</div>"), ('<article class="post has-comments">', "</article>"),
+    ('<div class="sidebar-right">', "</div>"), ('<form id="page-form"><div>', "</div></form>"), ('<main class="widget">', "</main>"),
+])
+def test_names_of_wrappers_do_not_hide_the_article(start, end):
+    inside = "<h1>Head</h1><p>A first paragraph.</p><div class='left-sidebar'>more</div><div id='cookie-banner'>we bake</div>"
+    comments = "<section class='comments-area'><article class='comment-body'>" + "a reader writes " * 20 + "</article></section>"
+    page = Page(f"<body><div class=ad>buy</div>{start}{inside}{comments}{end}</body>")
+    assert page.text("?") == "Head\nA first paragraph."
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("bad.com/ads/", "block")]
     rows = ["http://a.Example.NET/en/1?x=/", "ftp://example.net/de", "http://example.net", "x", None, "https://notnet/"]
