@@ -58,13 +58,13 @@ class Page(HTMLParser):
     """Reads a page into blocks of text, each with the containers around it.
 
     ``blocks`` holds (text, text in links, numbers of the containers, numbers of
-    the marks); ``containers`` holds their paths and bonuses. A mark is an
-    element that is named like page furniture.
+    the marks, whether it is a main heading); ``containers`` holds their paths
+    and bonuses. A mark is an element that is named like page furniture.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, tuple[int, ...], tuple[int, ...], bool]] = []
         self.containers: list[tuple[str, float]] = [("", 0.0)]
         self.open: list[tuple[str, bool, tuple[int, ...], str, tuple[int, ...]]] = [("", False, (0,), "", ())]
         self.comments: list[bool] = []  # for each mark, whether it is one of reader comments
@@ -82,7 +82,8 @@ class Page(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((text, self.linked, self.open[-1][2], self.open[-1][4]))
+                heading = any(tag == "h1" for tag, *_ in self.open[-3:])
+                self.blocks.append((text, self.linked, self.open[-1][2], self.open[-1][4], heading))
         self.parts, self.linked = [], 0
 
     def close_down_to(self, depth: int) -> None:
@@ -156,7 +157,7 @@ class Page(HTMLParser):
         if comments not in self.comments:
             return
         total, held = 0, [0] * len(self.comments)
-        for text, linked, _, marks in self.blocks:
+        for text, linked, _, marks, _ in self.blocks:
             size = max(0, len(text) - 2 * linked)
             total += size
             for k in marks:
@@ -173,7 +174,7 @@ class Page(HTMLParser):
     def scores(self) -> dict[str, float]:
         """For each path, the share of the page's unlinked text below it, and its bonus."""
         held: dict[str, float] = {}
-        for text, linked, around, _ in self.blocks:
+        for text, linked, around, *_ in self.blocks:
             for path in {self.containers[k][0] for k in around}:
                 held[path] = held.get(path, 0.0) + max(0, len(text) - 2 * linked)
         total = max(1.0, held.get("", 0.0))
@@ -181,12 +182,37 @@ class Page(HTMLParser):
         return {path: size / total + bonus[path] * (size > 0) for path, size in held.items()}
 
     def text(self, path: str) -> str:
-        """The blocks below all containers with this path, else below the page's own best one."""
+        """The article around the containers with this path, else around the page's own best one."""
         if not any(path == own for own, _ in self.containers):
             scores = self.scores()
             path = max(scores, key=lambda p: (scores[p], p), default="")
         wanted = {k for k, (own, _) in enumerate(self.containers) if own == path}
-        return "\n".join(text for text, _, around, _ in self.blocks if not wanted.isdisjoint(around))
+        return "\n".join(text for text, *_ in self.widened([b for b in self.blocks if not wanted.isdisjoint(b[2])]))
+
+    def widened(self, found: list[tuple]) -> list[tuple]:
+        """``found`` with what else belongs to the article, such as a heading and a lead above its text.
+
+        Goes outwards from the container of all that is found, as long as this
+        adds more plain text than links. The whole page is only taken for the
+        sake of a main heading, as notices at its end are plain text too. An
+        article element with a main heading and a main element are complete.
+        """
+        if not found:
+            return found
+        shared = [k for k in found[0][2] if all(k in b[2] for b in found)]
+        for k in reversed(shared):
+            inside = [b for b in self.blocks if k in b[2]]
+            tag = self.containers[k][0].rpartition("/")[2].partition(".")[0]
+            if len(inside) > len(found):
+                held = set(map(id, found))
+                added = [b for b in inside if id(b) not in held]
+                linked = sum(b[1] for b in added if not b[4])
+                if 2 * linked > sum(len(b[0]) for b in added) or tag in ("", "body") and not any(b[4] for b in added):
+                    break
+                found = inside
+            if tag == "main" or tag == "article" and any(b[4] for b in found):
+                break
+        return found
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -196,6 +222,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     of each path of tags and classes (digits in classes count as equal) are
     added up per host of ``url``, and the best path of the host is used for all
     of its pages; a page that lacks it falls back to its own best container.
+    Text around it that belongs to the article, such as a heading, is added.
 
     Inside, menus, headers, footers, side bars, notices, adverts, forms,
     scripts, styles and reader comments are left out, but no element that holds

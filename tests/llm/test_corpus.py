@@ -170,6 +170,19 @@ def test_names_of_wrappers_do_not_hide_the_article(start, end):
     assert page.text("?") == "Head\nA first paragraph."
 
 
+def test_articles_with_heading_and_lead_outside_the_text(spark):
+    text = "".join(f"<p>Paragraph {k} of a long text.</p>" for k in range(80))
+    menu = "<div class=links><a href=/a>one link</a><p><a href=/b>another</a></div>"
+    bodies = {
+        1: f'<div class="page"><h1><a href=/1>Head</a></h1><p>Lead</p><div class="text">{text}</div></div>',
+        2: f'<div class="post"><h1>Head</h1><p>Lead</p><div class="content">{text}</div></div>',
+        3: f'<h1>Head</h1><p>Lead</p><div class="story">{text}</div>',
+    }
+    rows = [(k, f"http://{k}.example/", f"<body>{menu if k < 3 else ''}{b}{'<div>All rights reserved</div>' if k < 3 else ''}") for k, b in bodies.items()]
+    got = {r.page_id: r.text.split("\n") for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict.fromkeys(bodies, ["Head", "Lead", *(f"Paragraph {k} of a long text." for k in range(80))])
+
+
 def test_url_rules_and_templates(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("bad.com/ads/", "block")]
     rows = ["http://a.Example.NET/en/1?x=/", "ftp://example.net/de", "http://example.net", "x", None, "https://notnet/"]
