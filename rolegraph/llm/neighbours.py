@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -36,45 +34,10 @@ def balanced_centres(points: np.ndarray, lists: int, seed: int = 3) -> np.ndarra
     return np.stack([g.mean(axis=0) for g in groups])
 
 
-class CentreGraph:
-    """Centres linked to their nearest ones, and each to the next, so that all can be reached."""
-
-    def __init__(self, centres: np.ndarray, degree: int = 12):
-        self.centres = centres
-        links: list[set[int]] = [{(k + 1) % len(centres)} for k in range(len(centres))]
-        squares = (centres**2).sum(axis=1)
-        for k, centre in enumerate(centres):
-            for other in np.argsort(squares - 2 * centres @ centre, kind="stable")[: degree + 1].tolist():
-                links[k].add(other)
-                links[other].add(k)
-        self.links = [np.array(sorted(near - {k}), int) for k, near in enumerate(links)]
-        self.entries = np.unique(np.linspace(0, len(centres) - 1, 8).astype(int))
-
-    def near(self, point: np.ndarray, ratio: float) -> np.ndarray:
-        """Lists whose centres are at most ``ratio`` times as far as the nearest, nearest first.
-
-        The walk expands the nearest centre seen so far and ends when that is
-        farther than the ratio allows.
-        """
-        seen = np.full(len(self.centres), np.inf)
-        queue: list[tuple[float, int]] = []
-
-        def look(at: np.ndarray) -> None:
-            at = at[np.isinf(seen[at])]
-            seen[at] = np.linalg.norm(self.centres[at] - point, axis=1)
-            for item in zip(seen[at].tolist(), at.tolist()):
-                heapq.heappush(queue, item)
-
-        look(self.entries)
-        best = queue[0][0]
-        while queue:
-            distance, k = heapq.heappop(queue)
-            best = min(best, distance)
-            if distance > ratio * best:
-                break
-            look(self.links[k])
-        order = np.argsort(seen, kind="stable")
-        return order[seen[order] <= ratio * best]
+def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each point is from each centre."""
+    squares = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
+    return np.sqrt(np.maximum(squares, 0))
 
 
 def usable(vector: Column) -> Column:
@@ -106,9 +69,10 @@ def nearest(
     ``list_rows`` vectors are learned from a sample of ``FIT_ROWS``; every vector
     is put in the list of its nearest centre and in up to ``copies`` - 1 others
     that are at most ``boundary`` times as far. A query reads all lists within
-    ``ratio`` of its nearest centre, found by a walk over a graph of centres,
-    and all lists if these hold too few vectors. Of equal vectors only those
-    that can be in a result, the smallest ``count`` + 1 ids, are compared.
+    ``ratio`` of its nearest centre, and all lists if these hold too few vectors.
+    Queries are compared with all centres, as there are at most ``MOST_LISTS``.
+    Of equal vectors only those that can be in a result, the smallest ``count``
+    + 1 ids, are compared.
     """
     shape = (
         vectors.filter(usable(F.col("embedding")))
@@ -146,14 +110,11 @@ def nearest(
     sample = matrix(rows.filter(share | F.lit(total < 1000)).orderBy("vec_id").toArrow()["embedding"], width)
     if not len(sample):
         return ranked(spark.createDataFrame([], schema))
-    graph = CentreGraph(balanced_centres(lifted(sample), min(MOST_LISTS, total // list_rows + 1)))
-    centres = graph.centres
+    centres = balanced_centres(lifted(sample), min(MOST_LISTS, total // list_rows + 1))
 
     @F.arrow_udf("array<int>")
     def own_lists(found: pa.Array) -> pa.Array:
-        points = lifted(matrix(found, width))
-        squares = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
-        far = np.sqrt(np.maximum(squares, 0))
+        far = distances(lifted(matrix(found, width)), centres)
         order = np.argsort(far, axis=1, kind="stable")[:, :copies]
         near = np.take_along_axis(far, order, axis=1)
         return pa.array([o[n <= boundary * n[0]] for o, n in zip(order.astype(np.int32), near)], pa.list_(pa.int32()))
@@ -167,7 +128,7 @@ def nearest(
     def read_lists(found: pa.Array) -> pa.Array:
         points = matrix(found, width)
         points = np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True) * longest, np.zeros(len(points))])
-        chosen = [graph.near(p, ratio) for p in points]
+        chosen = [np.flatnonzero(far <= ratio * far.min()) for far in distances(points, centres)]
         everything = np.arange(len(centres))
         return pa.array([(c if sizes[c].sum() > count else everything).astype(np.int32) for c in chosen], pa.list_(pa.int32()))
 

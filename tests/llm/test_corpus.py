@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,24 @@ def test_neighbours_equal_a_full_search_on_few_vectors(spark):
     assert not got
 
 
+def test_neighbours_in_many_separate_clusters(spark):
+    rng = np.random.default_rng(4)
+    middles = rng.normal(size=(16, 64))
+    middles *= 10 / np.linalg.norm(middles, axis=1, keepdims=True)
+    points = np.repeat(middles, 4000, axis=0) + rng.normal(size=(64_000, 64)) * 0.2
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    ids = pa.array(np.arange(len(points)))
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(points))}))
+    found = nearest(table, table.filter("vec_id % 400 = 7")).toPandas().groupby("query_id").vec_id.agg(set)
+    assert len(found) == 160
+    hits = []
+    for q, got in found.items():
+        scores = points @ points[q]
+        scores[q] = -1
+        hits.append(len(got & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert min(np.array(hits).reshape(16, -1).mean(axis=1)) > 0.9
+
+
 PAGE = """<html><head><title>no</title></head><body><nav><a href=/>menu</a></nav>
 <div class="post-{n}"><h1>Head &amp; line</h1><p>First   <b>para</b>graph
 here.<p>Second one.<ul><li>a point<li>another</ul><div class="comments"><p>a reader</p></div></div>
