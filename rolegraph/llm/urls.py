@@ -51,8 +51,8 @@ def judge_urls(
     """Block or allow each ``url`` by the longest rule that fits, else by its path template.
 
     Each host gets a tree of path segments. A segment becomes the wildcard ``*``
-    if it holds a digit, or if the host has more than ``variants`` different ones
-    below the same parent. Urls that a rule blocks are known to be bad. A
+    if it holds a digit, or if it has fewer than ``weight`` urls and the host has
+    more than ``variants`` different ones below the same parent. Urls that a rule blocks are known to be bad. A
     branch whose share of them lies within ``similar`` standard errors of its
     parent's is merged with it. The share is smoothed by ``weight`` urls of
     which ``prior`` are bad, and templates with ``reject`` or more are blocked.
@@ -71,16 +71,15 @@ def judge_urls(
             F.count("*").alias("n"), F.count_if(F.col("fit.verdict") == "block").alias("bad")),
         "url-templates",
     )
-    # Wildcards for segments of which a host has very many, from the root down.
-    first = leaves.groupBy("host").agg(F.approx_count_distinct("s1").alias("n1"))
-    tree = leaves.join(first, "host").withColumn("t1", F.when(F.col("n1") > variants, F.lit("*")).otherwise(F.col("s1")))
-    second = tree.groupBy("host", "t1").agg(F.approx_count_distinct("s2").alias("n2"))
-    tree = stored(
-        tree.join(second, ["host", "t1"])
-        .withColumn("t2", F.when(F.col("n2") > variants, F.lit("*")).otherwise(F.col("s2")))
-        .select("host", "s1", "s2", "t1", "t2", "n", "bad"),
-        "url-tree",
-    )
+    def branched(tree: DataFrame, parents: list[str], segment: str, name: str) -> DataFrame:
+        """Add ``name``: the segment, or the wildcard if it is a rare one of very many."""
+        sizes = tree.groupBy(*parents, segment).agg(F.sum("n").alias("size"))
+        many = sizes.groupBy(*parents).agg((F.count("*") > variants).alias("many"))
+        branch = F.when(F.col("many") & (F.col("size") < weight), F.lit("*")).otherwise(F.col(segment))
+        return tree.join(sizes.join(many, parents).select(*parents, segment, branch.alias(name)), [*parents, segment])
+
+    tree = branched(branched(leaves, ["host"], "s1", "t1"), ["host", "t1"], "s2", "t2")
+    tree = stored(tree.select("host", "s1", "s2", "t1", "t2", "n", "bad"), "url-tree")
 
     def level(*keys: str) -> DataFrame:
         k = len(keys) - 1

@@ -215,6 +215,15 @@ def test_url_rules_and_templates(spark):
     assert got["http://bad.com/ads/3"].verdict == "block" and got["http://bad.com/news/3"].verdict == "allow"
 
 
+def test_urls_of_a_host_with_many_first_segments(spark):
+    clean = [f"http://x.example.com/topic{c}{d}/{k}" for c in "abcdefgh" for d in "abcdefgh" for k in range(2)]
+    clean += [f"http://x.example.com/en/{k}" for k in range(20)]
+    rows = [f"http://x.example.com/de/{k}" for k in range(2000)] + clean
+    got = judge_urls(spark.createDataFrame([(u,) for u in rows], "url string"), [("example.com/de/", "block")]).collect()
+    assert {r.url for r in got if r.verdict == "allow"} == set(clean)
+    assert {r.template for r in got if r.url.startswith("http://x.example.com/en/")} == {"x.example.com/en"}
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
