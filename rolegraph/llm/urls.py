@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from rolegraph.llm.common import ascii_lower, stored
 
-#: Levels of a host's path tree; deeper segments belong to the last one.
-LEVELS = 2
-
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://``, up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
@@ -35,13 +32,10 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.array_max(F.array(*fitting))
 
 
-def segment(path: Column, level: int) -> Column:
-    """The segment at a level (from 1) with variable ones as ``*``; empty past the end.
-
-    Segments with a digit name single pages, dates or versions.
-    """
-    part = F.coalesce(F.get(F.split(path, "/", -1), F.lit(level)), F.lit(""))
-    return F.when(part.rlike("[0-9]"), F.lit("*")).otherwise(part)
+def segments(path: Column) -> Column:
+    """The path's segments, with ``*`` for those with a digit, which name single pages, dates or versions."""
+    parts = F.split(path, "/", -1)
+    return F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.when(part.rlike("[0-9]"), F.lit("*")).otherwise(part))
 
 
 def judge_urls(
@@ -54,7 +48,8 @@ def judge_urls(
     if it holds a digit, or if it has fewer than ``weight`` urls and the host has
     more than ``variants`` different ones below the same parent. Urls that a rule blocks are known to be bad. A
     branch whose share of them lies within ``similar`` standard errors of its
-    parent's is merged with it. The share is smoothed by ``weight`` urls of
+    parent's is merged with it. The tree is as deep as the paths, but ends where
+    a branch has only bad urls or none, as all below it are alike. The share is smoothed by ``weight`` urls of
     which ``prior`` are bad, and templates with ``reject`` or more are blocked.
 
     Returns the input's columns with ``host``, ``path``, ``rule`` (null if none
@@ -65,46 +60,41 @@ def judge_urls(
     whole = pages.select(F.struct("*").alias("row"))
     split = whole.withColumns({"host": url_host(F.col("row.url")), "path": url_path(F.col("row.url"))})
     ruled = split.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    ruled = ruled.withColumns({f"s{k}": segment(F.col("path"), k) for k in range(1, LEVELS + 1)})
+    ruled = ruled.withColumn("segments", segments(F.col("path")))
     leaves = stored(
-        ruled.groupBy("host", "s1", "s2").agg(
-            F.count("*").alias("n"), F.count_if(F.col("fit.verdict") == "block").alias("bad")),
+        ruled.groupBy("host", "segments").agg(F.count("*").alias("n"), F.count_if(F.col("fit.verdict") == "block").alias("bad")),
         "url-templates",
     )
-    def branched(tree: DataFrame, parents: list[str], segment: str, name: str) -> DataFrame:
-        """Add ``name``: the segment, or the wildcard if it is a rare one of very many."""
-        sizes = tree.groupBy(*parents, segment).agg(F.sum("n").alias("size"))
-        many = sizes.groupBy(*parents).agg((F.count("*") > variants).alias("many"))
-        branch = F.when(F.col("many") & (F.col("size") < weight), F.lit("*")).otherwise(F.col(segment))
-        return tree.join(sizes.join(many, parents).select(*parents, segment, branch.alias(name)), [*parents, segment])
-
-    tree = branched(branched(leaves, ["host"], "s1", "t1"), ["host", "t1"], "s2", "t2")
-    tree = stored(tree.select("host", "s1", "s2", "t1", "t2", "n", "bad"), "url-tree")
-
-    def level(*keys: str) -> DataFrame:
-        k = len(keys) - 1
-        return tree.groupBy(*keys).agg(F.sum("n").alias(f"n_{k}"), F.sum("bad").alias(f"bad_{k}"))
-
-    def differs(k: int, n: Column, bad: Column) -> Column:
-        """Whether the share of bad urls at level k is another than that of ``bad`` in ``n``."""
-        own_n, own_bad = F.col(f"n_{k}"), F.col(f"bad_{k}")
-        share = (bad + prior * weight) / (n + weight)
-        return F.abs(own_bad / own_n - share) > similar * F.sqrt(share * (1 - share) / own_n)
-
-    judged = level("host", "t1", "t2").join(level("host", "t1"), ["host", "t1"]).join(level("host"), "host")
-    apart = differs(1, F.col("n_0"), F.col("bad_0"))
-    for name, branch, root in (("n", "n_1", "n_0"), ("bad", "bad_1", "bad_0"), ("at", None, None)):
-        own = F.concat("host", F.lit("/"), "t1") if branch is None else F.col(branch)
-        judged = judged.withColumn(name, F.when(apart, own).otherwise(F.concat("host", F.lit("/*")) if root is None else F.col(root)))
-    apart = differs(2, F.col("n"), F.col("bad"))
-    purity = lambda n, bad: (F.col(bad) + prior * weight) / (F.col(n) + weight)
-    judged = judged.select(
-        "host", "t1", "t2", F.when(apart, purity("n_2", "bad_2")).otherwise(purity("n", "bad")).alias("bad_share"),
-        F.when(apart, F.concat("host", F.lit("/"), "t1", F.lit("/"), "t2")).otherwise(F.col("at")).alias("template"),
-    )
-    templates = stored(
-        tree.join(judged, ["host", "t1", "t2"]).select("host", "s1", "s2", "template", "bad_share"), "url-verdicts")
-    found = ruled.join(templates, ["host", "s1", "s2"], "left")
+
+    # ``all`` and ``all_bad`` count a branch's urls, ``known`` and ``known_bad`` those of the template that it is merged with.
+    hosts = leaves.groupBy("host").agg(F.sum("n").alias("all"), F.sum("bad").alias("all_bad"))
+    tree = leaves.join(hosts, "host").withColumns({
+        "branch": F.col("host"), "template": F.concat("host", F.lit("/*")), "known": F.col("all"), "known_bad": F.col("all_bad")})
+    mixed = (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all"))
+    share = (F.col("known_bad") + prior * weight) / (F.col("known") + weight)
+    apart = F.abs(F.col("all_bad") / F.col("all") - share) > similar * F.sqrt(share * (1 - share) / F.col("all"))
+    judged, depth = tree.filter(~mixed), 0
+    tree = stored(tree.filter(mixed), "url-tree")
+    while not tree.isEmpty():
+        # Past its end, a path has one empty segment.
+        tree = tree.drop("all", "all_bad").withColumn("segment", F.coalesce(F.get("segments", F.lit(depth)), F.lit("")))
+        sizes = tree.groupBy("branch", "segment").agg(F.sum("n").alias("size"), F.sum("bad").alias("size_bad"))
+        many = sizes.groupBy("branch").agg((F.count("*") > variants).alias("many"))
+        name = F.when(F.col("many") & (F.col("size") < weight), F.lit("*")).otherwise(F.col("segment"))
+        sizes = sizes.join(many, "branch").withColumn("below", F.concat("branch", F.lit("/"), name))
+        totals = sizes.groupBy("below").agg(F.sum("size").alias("all"), F.sum("size_bad").alias("all_bad"))
+        tree = tree.join(sizes.join(totals, "below").select("branch", "segment", "below", "all", "all_bad"), ["branch", "segment"])
+        tree = tree.select(
+            "host", "segments", "n", "bad", F.col("below").alias("branch"), "all", "all_bad",
+            F.when(apart, F.col("below")).otherwise(F.col("template")).alias("template"),
+            F.when(apart, F.col("all")).otherwise(F.col("known")).alias("known"),
+            F.when(apart, F.col("all_bad")).otherwise(F.col("known_bad")).alias("known_bad"),
+        )
+        tree, depth = stored(tree, "url-tree"), depth + 1
+        going_on = mixed & (F.size("segments") >= depth)
+        judged, tree = judged.unionByName(tree.filter(~going_on)), tree.filter(going_on)
+    templates = stored(judged.select("host", "segments", "template", share.alias("bad_share")), "url-verdicts")
+    found = ruled.join(templates, ["host", "segments"], "left")
     by_template = F.when(F.col("bad_share") >= reject, "block").otherwise("allow")
     added = {
         "host": F.col("host"), "path": F.col("path"), "rule": F.col("fit.rule"),

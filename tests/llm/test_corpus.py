@@ -224,6 +224,13 @@ def test_urls_of_a_host_with_many_first_segments(spark):
     assert {r.template for r in got if r.url.startswith("http://x.example.com/en/")} == {"x.example.com/en"}
 
 
+def test_urls_that_differ_in_deep_segments(spark):
+    bad = [f"http://a.example/x/y/z/ads/{k}" for k in range(300)]
+    clean = [f"http://a.example/x/y/z/news/{k}" for k in range(30)] + ["http://a.example/x/y/z"]
+    got = judge_urls(spark.createDataFrame([(u,) for u in bad + clean], "url string"), [("a.example/x/y/z/ads/", "block")]).collect()
+    assert {r.url for r in got if r.verdict == "allow"} == set(clean) and len(got) == len(bad + clean)
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
