@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Documents of each language to learn from, at most about this number.
+#: Different texts of each language to learn from, at most this number.
 FIT_ROWS = 1500
 BUCKETS = 1 << 13
 #: Characters that are taken at a time, to bound the memory for very long texts.
@@ -92,23 +92,31 @@ class LanguageModel:
         return of(text)
 
 
+def sample_texts(documents: DataFrame) -> DataFrame:
+    """``lang``, ``hash`` and ``text`` of the ``FIT_ROWS`` different texts of each language with the lowest hashes."""
+    hashed = documents.select("lang", F.xxhash64("text").alias("hash"), "text")
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n"))
+    # Twice as many as needed pass by their hash alone, so that few texts are grouped and ranked.
+    place = F.col("hash") / F.lit(2.0**64) + 0.5
+    few = hashed.join(F.broadcast(sizes), "lang").filter(place * F.col("n") <= 2 * FIT_ROWS + 100)
+    lowest = Window.partitionBy("lang").orderBy("hash")
+    ranked = few.groupBy("lang", "hash").agg(F.min("text").alias("text")).withColumn("nth", F.row_number().over(lowest))
+    return ranked.filter(F.col("nth") <= FIT_ROWS).drop("nth")
+
+
 def fit_language(
     documents: DataFrame, width: int = 16, epochs: int = 12, rate: float = 2.0, seed: int = 5
 ) -> LanguageModel:
     """Learn to tell the values of ``lang`` apart from ``text``.
 
-    About ``FIT_ROWS`` documents of each language take part, chosen by a hash of
-    their text; what the driver gets of each is at most ``BUCKETS`` counts.
+    Up to ``FIT_ROWS`` different texts of each language take part, chosen by a
+    hash; what the driver gets of each is at most ``BUCKETS`` counts.
     Subword embeddings and a softmax layer are trained together by stochastic
     gradient descent. A fifth of the sample is kept out of this and calibrates
     the probabilities and the rejection threshold, which lets 99 of 100 right
     predictions pass. Rows without ``lang`` or without a letter teach nothing.
     """
     usable = documents.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
-    if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     letters = np.packbits(letter_table())
 
     @F.arrow_udf("struct<bucket: array<int>, share: array<float>>")
@@ -121,9 +129,11 @@ def fit_language(
              pa.array([(c[a] / c.sum()).astype(np.float32) for c, a in zip(counts, at)], pa.list_(pa.float32()))],
             ["bucket", "share"])
 
-    order = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = F.element_at(F.create_map(*(F.lit(x) for k in languages for x in (k, int(1e6 * min(1, FIT_ROWS / sizes[k]))))), F.col("lang"))
-    sample = usable.filter(order < share).select("lang", sparse("text").alias("found")).collect()
+    sample = sample_texts(usable).select("lang", "hash", sparse("text").alias("found")).collect()
+    sample.sort(key=lambda r: (r.lang, r.hash))
+    languages = sorted({r.lang for r in sample})
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
 
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(sample))

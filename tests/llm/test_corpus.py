@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rolegraph.llm.components import connected_components
 from rolegraph.llm.decontamination import find_contamination
 from rolegraph.llm.html_text import Page, extract_articles
-from rolegraph.llm.language import fit_language
+from rolegraph.llm.language import FIT_ROWS, fit_language, sample_texts
 from rolegraph.llm.line_dedup import drop_repeated_lines
 from rolegraph.llm.neighbours import nearest
 from rolegraph.llm.packing import END_ID, ids_crc32, pack, write_buckets
@@ -131,6 +131,13 @@ def test_quality_and_language_on_unseen_texts(spark):
     assert [r.found.language for r in got if r.doc_id >= 1000] == ["und"] * 4
 
 
+def test_language_sample_is_bounded_and_has_no_copies(spark):
+    rows = spark.range(20_000).select(F.lit("xx").alias("lang"), F.when(F.col("id") < 9000, "copy").otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    rows = rows.union(spark.createDataFrame([("yy", "one"), ("yy", "one"), ("yy", "two")], rows.schema))
+    got = sample_texts(rows).toPandas()
+    assert got.lang.value_counts().to_dict() == {"xx": FIT_ROWS, "yy": 2} and got.text.is_unique
+
+
 def test_neighbours_equal_a_full_search_on_few_vectors(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(900, 8)).round(3)
