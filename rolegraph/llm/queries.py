@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from rolegraph.llm.common import held_out
 from rolegraph.llm.decontamination import find_contamination
+from rolegraph.llm.embedding_dedup import near_duplicate_vectors
 from rolegraph.llm.html_text import extract_articles
 from rolegraph.llm.language import fit_language
 from rolegraph.llm.line_dedup import drop_repeated_lines
 from rolegraph.llm.neighbours import nearest
 from rolegraph.llm.packing import ids_crc32, pack
+from rolegraph.llm.periodic_runs import collapse_runs, find_runs
 from rolegraph.llm.quality import fit_quality
+from rolegraph.llm.resampling import resample
 from rolegraph.llm.sharding import shard_documents
 from rolegraph.llm.simhash import near_duplicates
 from rolegraph.llm.urls import judge_urls
@@ -115,3 +118,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to crawl each page again, by rules and by what its host's paths are like."""
     found = judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return found.select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Per document, its longest periodic passage, and digests of all of them and of the text without their repeats."""
+    found = find_runs(documents.select("doc_id", "text"))
+    run = F.col("runs")
+    longest = F.array_max(F.transform(run, lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform(run, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.select("doc_id", F.size(run).cast("long").alias("n_runs"), longest.alias("longest"),
+                        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                        F.sha2(collapse_runs(F.col("text"), run), 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.col2")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.col3")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, how many others of its label are nearly the same, and the first of its group."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like those of the benchmark."""
+    drawn = resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
