@@ -34,9 +34,15 @@ def tiles_of(codes: np.ndarray, row: np.ndarray, first: np.ndarray) -> Iterator[
     where each row begins. An octave holds the periods from step/2 to step - 1.
     Within a run every word comes again at most one period later, so only
     stretches in which all words come again in less than ``step`` are cut into
-    tiles. There is a boundary every ``step`` words, and a tile reaches
-    2 ``step`` words to both sides of it.
+    tiles. There is a boundary every 1.5 ``step`` words, as a run has at least
+    that many words after its first period. A tile reaches 2.5 ``step`` words to
+    the left and 2 to the right of it, so tiles cover a run from end to end. Stretches and tiles that have one shorter period
+    throughout hold no run of this octave.
     """
+    def has_shorter_period(begin: int, end: int) -> bool:
+        period = int(again[begin : max(begin + 1, end - step)].max())
+        return period < step // 2 and np.array_equal(codes[begin : end - period], codes[begin + period : end])
+
     order = np.argsort(codes, kind="stable")
     again = np.full(len(codes), np.iinfo(np.int64).max)
     same = (codes[order[1:]] == codes[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
@@ -49,9 +55,14 @@ def tiles_of(codes: np.ndarray, row: np.ndarray, first: np.ndarray) -> Iterator[
         long_enough = ends - begins >= max(5, 3 * step // 2)
         for begin, end in zip(begins[long_enough].tolist(), ends[long_enough].tolist()):
             at = int(row[begin])
-            low, high = begin - int(first[at]), min(end - int(first[at]) + step, int(sizes[at]))
-            for boundary in range(low // step * step + step, high + 1, step):
-                yield at, step, max(low, boundary - 2 * step), boundary, min(high, boundary + 2 * step)
+            origin, apart = int(first[at]), 3 * step // 2
+            low, high = begin - origin, min(end - origin + step, int(sizes[at]))
+            if has_shorter_period(begin, end):
+                continue
+            for boundary in range(low // apart * apart + apart, high + 1, apart):
+                start, stop = max(low, boundary - 5 * step // 2), min(high, boundary + 2 * step)
+                if not has_shorter_period(origin + start, origin + stop):
+                    yield at, step, start, boundary, stop
         step *= 2
 
 
