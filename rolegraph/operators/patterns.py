@@ -36,8 +36,26 @@ def association_rules(model: FPGrowthModel) -> DataFrame:
 
 def predict_items(model: FPGrowthModel, df: DataFrame, items: str = "items") -> DataFrame:
     """Add ``prediction``: consequents of rules whose antecedent the basket holds,
-    minus its own items, sorted; empty when none."""
-    out = model.transform(df)
-    return out.withColumn(
-        "prediction", F.array_sort(F.coalesce(F.col("prediction"), F.array().cast("array<int>")))
+    minus its own items, sorted; empty when none.
+
+    A containment join: a basket that holds an antecedent holds its rarest item,
+    so rules meet distinct baskets on that item alone and the rest is tested on
+    the pair. Rules stay distributed, like baskets.
+    """
+    often = model.freqItemsets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("item"), "freq")
+    rules = model.associationRules.groupBy("antecedent").agg(F.flatten(F.collect_set("consequent")).alias("consequents"))
+    rarest = (
+        rules.select("antecedent", "consequents", F.explode("antecedent").alias("item")).join(often, "item")
+        .groupBy("antecedent", "consequents").agg(F.min_by("item", F.struct("freq", "item")).alias("item"))
+    )
+    held = df.select(F.col(items).alias("held")).distinct()
+    found = (
+        held.select("held", F.explode("held").alias("item")).join(rarest, "item")
+        .where(F.size(F.array_except("antecedent", "held")) == 0)
+        .groupBy("held").agg(F.array_distinct(F.flatten(F.collect_set("consequents"))).alias("suggested"))
+    )
+    new = F.array_sort(F.array_except("suggested", items))
+    return (
+        df.join(found, F.col(items) == F.col("held"), "left")
+        .withColumn("prediction", F.coalesce(new, F.slice(F.col(items), 1, 0))).drop("held", "suggested")
     )

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolegraph.operators.ranking import with_positions
+
 
 def qualify_rows(
     df: DataFrame,
@@ -148,10 +150,18 @@ def share_weights(df: DataFrame, keys: Sequence[str], amount: str = "mp", slots:
 
     Null when the amount is null or the total is 0. Totals come from a grouped
     aggregation joined back rather than a window, so no group is sorted whole.
+
+    Amounts are added and divided as decimals of nine places, so that neither
+    the order of the rows nor a rounding error moves a share that is an exact
+    fraction of ``slots``.
     """
-    totals = df.groupBy(*keys).agg(F.sum(amount).alias("_total"))
+    exact = F.col(amount).try_cast("decimal(27,9)")
+    totals = df.groupBy(*keys).agg(F.sum(exact).alias("_total"))
     joined = df.join(totals, list(keys), "left")
-    w = F.ceil(F.try_divide(F.col(amount) * slots, F.when(F.col("_total") != 0, F.col("_total"))))
+    share, total = exact * slots, F.when(F.col("_total") != 0, F.col("_total"))
+    whole = F.call_function("div", share, total)
+    rest = share - whole * total
+    w = whole + F.when((rest != 0) & ((rest > 0) == (total > 0)), 1).otherwise(0)
     return joined.withColumn(out, w.cast("int")).drop("_total")
 
 
@@ -169,11 +179,15 @@ def dense_cluster_ids(df: DataFrame, cluster: str, order_by: Sequence[str], out:
 def dense_codes(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Zero-based codes of the distinct ``value``s per group, in ascending order.
 
-    Returns ``(*keys, value, out)``. Ranking runs on the distinct values only.
+    Returns ``(*keys, value, out)``. The distinct values are numbered over all
+    groups at once, in ranges, and each group's first number is taken off, so a
+    group with very many values takes many tasks.
     """
-    distinct = df.select(*keys, value).distinct()
-    w = Window.partitionBy(*keys).orderBy(value)
-    return distinct.withColumn(out, (F.dense_rank().over(w) - 1).cast("int"))
+    keys = list(keys)
+    placed = with_positions(df.select(*keys, value).distinct(), [*keys, value], "_at")
+    firsts = placed.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("_at").alias("_first"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return placed.join(firsts, same).select(*keys, value, (F.col("_at") - F.col("_first")).cast("int").alias(out))
 
 
 def ranked(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int, position: str = "position") -> DataFrame:

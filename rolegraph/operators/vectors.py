@@ -1,21 +1,21 @@
-"""Vector analytics on ``array<double>`` features: PCA and k-means via MLlib.
+"""Vector analytics on ``array<double>`` features: PCA and k-means.
 
-MLlib computes the covariance (PCA) and the Lloyd updates (k-means) on the
-executors with tree aggregation; the driver only holds model-sized state
-(a d x d covariance, k centres). Results are made deterministic: components get
-a sign rule, clusters are numbered by their sorted centres.
+MLlib computes the covariance (PCA). k-means is a loop of one job per round that
+serves all numbers of clusters at once. The driver only holds model-sized state
+(a d x d covariance, k centres). Results are deterministic: components get a
+sign rule, clusters are numbered by their sorted centres, and sums are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
@@ -67,60 +67,140 @@ def project(features: Column, components: np.ndarray, names: Sequence[str]) -> l
     return out
 
 
-ROWS_PER_PARTITION = 200_000
+#: Distinct points that the start of a fit is chosen from.
+START_ROWS = 4096
+#: Numbers are added up as whole multiples of this share of a power of two above the largest one.
+UNIT = 2.0**-30
 
 
-def sized(points: DataFrame, rows: int) -> DataFrame:
-    """Spread ``rows`` points over partitions in proportion to their number.
+def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of each point to each centre, added up dimension by dimension."""
+    total = np.zeros((len(points), len(centres)))
+    for x, c in zip(points.T, centres.T):
+        total += (x[:, None] - c) ** 2
+    return total
 
-    Every Lloyd iteration is a job over all partitions, so a small point set
-    in many partitions pays scheduling cost for nothing, while a large one
-    keeps one partition per ``ROWS_PER_PARTITION`` points.
-    """
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    current = points.rdd.getNumPartitions()
-    if parts < current:
-        return points.coalesce(parts)
-    if parts > current:
-        return points.repartition(parts)
-    return points
 
+def _start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` of the sample's points, each drawn by its squared distance to those before it, then moved
+    to the middle of the sample's points nearest to them until they rest."""
+    rng = np.random.default_rng([seed, k])
+    chosen = [int(rng.integers(len(sample)))]
+    while len(chosen) < min(k, len(sample)):
+        far = _squares(sample, sample[chosen]).min(axis=1)
+        chosen.append(int(rng.choice(len(sample), p=far / far.sum())) if far.sum() > 0 else len(chosen))
+    centres = sample[chosen]
+    for _ in range(100):
+        near = _squares(sample, centres).argmin(axis=1)
+        size = np.bincount(near, minlength=len(centres))
+        sums = np.stack([np.bincount(near, x, len(centres)) for x in sample.T], axis=1)
+        moved = np.where(size[:, None] > 0, sums / np.maximum(size, 1)[:, None], centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres
+
+
+def _round_sums(points: DataFrame, features: str, centres: dict[int, np.ndarray], scale: float) -> DataFrame:
+    """For each k, centre and dimension: how many points are nearest, and the sum of their coordinates.
+
+    Coordinates are split into two whole numbers, so sums do not depend on the
+    order or partitioning of the points. ``far`` is the farthest of these points.
+    """
+    width = len(next(iter(centres.values()))[0])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = {k: np.zeros(len(c), np.int64) for k, c in centres.items()}
+        sums = {k: np.zeros((2, len(c), width), np.int64) for k, c in centres.items()}
+        far = {k: [(-1.0, [0.0] * width)] * len(c) for k, c in centres.items()}
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            high = np.rint(rows / (scale * UNIT))
+            parts = high.astype(np.int64), np.rint((rows / (scale * UNIT) - high) / UNIT).astype(np.int64)
+            for k, own in centres.items():
+                squares = _squares(rows, own)
+                near = squares.argmin(axis=1)
+                squares = squares[np.arange(len(rows)), near]
+                n[k] += np.bincount(near, minlength=len(own))
+                for total, part in zip(sums[k], parts):
+                    np.add.at(total, near, part)
+                order = np.lexsort((*rows.T[::-1], squares))
+                last = np.full(len(own), -1)
+                last[near[order]] = order
+                for c in np.flatnonzero(last >= 0):
+                    far[k][c] = max(far[k][c], (float(squares[last[c]]), rows[last[c]].tolist()))
+        rows = [(k, c, d, n[k][c], sums[k][0, c, d], sums[k][1, c, d], far[k][c][0], far[k][c][1])
+                for k, own in centres.items() for c in range(len(own)) for d in range(width)]
+        columns = list(zip(*rows))
+        types = [pa.int32()] * 3 + [pa.int64()] * 3 + [pa.float64(), pa.list_(pa.float64())]
+        yield pa.RecordBatch.from_arrays([pa.array(map(_plain, x), t) for x, t in zip(columns, types)],
+                                         ["k", "cluster", "dim", "n", "high", "low", "far", "point"])
+
+    schema = "k int, cluster int, dim int, n long, high long, low long, far double, point array<double>"
+    return points.select(features).mapInArrow(add_up, schema).groupBy("k", "cluster", "dim").agg(
+        F.sum("n").alias("n"), F.sum(F.col("high").cast("decimal(20,0)")).alias("high"),
+        F.sum(F.col("low").cast("decimal(20,0)")).alias("low"), F.max(F.struct("far", "point")).alias("far"))
+
+
+def _plain(value):
+    return value.item() if isinstance(value, np.generic) else value
+
+
+def _moved(rows: list[Row], k: int, scale: float, width: int) -> np.ndarray:
+    """The middle of each centre's points; a centre without points goes to the farthest point of all."""
+    clusters = max(r["cluster"] for r in rows) + 1
+    out = np.zeros((clusters, width))
+    size = {r["cluster"]: r["n"] for r in rows}
+    for r in rows:
+        if r["n"]:
+            whole = Fraction(int(r["high"])) + Fraction(int(r["low"])) * Fraction(UNIT)
+            out[r["cluster"], r["dim"]] = float(whole * Fraction(UNIT) * Fraction(scale) / r["n"])
+    farthest = sorted({(r["far"]["far"], tuple(r["far"]["point"])) for r in rows if r["far"]["far"] > 0}, reverse=True)
+    for empty, (_, point) in zip(sorted(c for c, n in size.items() if not n), farthest):
+        out[empty] = point
+    return out
 
-def _kmeans_fit(points: DataFrame, k: int, seed: int, max_iter: int = 300) -> list[np.ndarray]:
-    """Centres at a fixed point: a fit that uses up its rounds is repeated with four times as many."""
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v").fit(points)
-    if model.summary.numIter >= max_iter:
-        return _kmeans_fit(points, k, seed, 4 * max_iter)
-    return [np.asarray(c) for c in model.clusterCenters()]
 
+def fit_kmeans(df: DataFrame, features: str, ks: Sequence[int], seed: int = 1) -> dict[int, list[list[float]]]:
+    """k-means centres (squared Euclidean) for every k, fitted to a fixed point, sorted ascending.
 
-def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1) -> list[list[float]]:
-    """k-means centres (squared Euclidean) fitted to a fixed point, sorted ascending.
+    Each centre is the mean of the points nearest to it. With fewer distinct
+    points than k, each distinct point is a centre; without points there are none.
 
-    ``tol=0`` makes Lloyd's iterations run until no centre moves, so each
-    centre is the mean of the points nearest to it. With fewer distinct points
-    than ``k``, fewer centres come back.
+    All k advance in the same jobs, one per round, until each rests. Starts are
+    chosen from the ``START_ROWS`` distinct points with the lowest hashes, and
+    sums are exact, so a fit depends on the points and the seed alone: not on
+    their order, their number of partitions or the cluster. Points are never
+    sorted.
     """
-    vecs = _canonical(df, features)
-    pts = _vectors(vecs, features).persist()
+    points = df.select(F.col(features).cast("array<double>").alias(features)).persist()
     try:
-        centres = _kmeans_fit(pts, k, seed)
+        lowest = points.distinct().orderBy(F.xxhash64(features), features).limit(START_ROWS).collect()
+        if not lowest:
+            return {k: [] for k in ks}
+        sample = np.array([r[0] for r in lowest])
+        largest = points.select(F.array_max(F.transform(features, F.abs)).alias("x")).agg(F.max("x")).first()[0]
+        scale = 2.0 ** np.ceil(np.log2(largest or 1.0))
+        resting = {k: sample for k in ks if k >= len(sample) and len(sample) < START_ROWS}
+        active = {k: _start(sample, k, seed) for k in ks if k not in resting}
+        seen: set[tuple] = set()
+        while active:
+            rows = _round_sums(points, features, active, scale).collect()
+            moved = {k: _moved([r for r in rows if r["k"] == k], k, scale, sample.shape[1]) for k in active}
+            # A round that comes to centres seen before only swaps points that are equally near.
+            states = {k: (k, m.tobytes()) for k, m in moved.items()}
+            rests = {k for k in active if np.array_equal(moved[k], active[k]) or states[k] in seen}
+            seen.update(states.values())
+            resting |= {k: moved[k] for k in rests}
+            active = {k: m for k, m in moved.items() if k not in rests}
     finally:
-        pts.unpersist()
-        vecs.unpersist()
-    return sorted([list(map(float, c)) for c in centres])
-
+        points.unpersist()
+    return {k: sorted(map(list, resting[k].tolist())) for k in ks}
 
-def _canonical(df: DataFrame, features: str) -> DataFrame:
-    """The points in sorted order, spread over partitions by their number.
 
-    MLlib's seeded sampling and k-means|| start draw per partition, so the same
-    points laid out differently give different fits. Sorting first fixes the
-    layout whatever the upstream partitioning; up to ``ROWS_PER_PARTITION``
-    points this makes the fit reproducible across sessions and clusters.
-    """
-    pts = df.select(features).orderBy(features).persist()
-    return sized(pts, pts.count()).persist()
+def fit_centres(df: DataFrame, features: str, k: int, seed: int = 1) -> list[list[float]]:
+    """The centres of :func:`fit_kmeans` for one k."""
+    return fit_kmeans(df, features, [k], seed)[k]
 
 
 def centres_frame(spark: SparkSession, centres: Sequence[Sequence[float]]) -> DataFrame:
@@ -159,23 +239,17 @@ def kmeans_cost(df: DataFrame, features: str, centres: Sequence[Sequence[float]]
     return float(df.agg(F.sum(d)).first()[0] or 0.0)
 
 
-def kmeans_fits(df: DataFrame, features: str, ks: Sequence[int] = range(2, 20), seed: int = 1, parallel_fits: int = 8) -> DataFrame:
+def kmeans_fits(df: DataFrame, features: str, ks: Sequence[int] = range(2, 20), seed: int = 1) -> DataFrame:
     """k-means on all points for each k: ``(k, cluster, center, size, cost)``.
 
     Clusters are numbered from 0 in ascending order of their centres; ``cost``
     is the sum of the squared distances of a cluster's points to its centre.
     One pass over the points serves all k.
     """
-    pts = _canonical(df, features)
-    vecs = _vectors(pts, features).persist()
-    try:
-        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-            fits = dict(zip(ks, pool.map(lambda k: _kmeans_fit(vecs, k, seed), ks)))
-    finally:
-        vecs.unpersist()
-        pts.unpersist()
-    centres = {k: sorted(list(map(float, c)) for c in found) for k, found in fits.items()}
+    return _fitted_clusters(df, features, fit_kmeans(df, features, ks, seed))
 
+
+def _fitted_clusters(df: DataFrame, features: str, centres: dict[int, list[list[float]]]) -> DataFrame:
     def distance(centre: Column) -> Column:
         squares = F.zip_with(F.col(features), centre, lambda x, y: (x - y) * (x - y))
         return F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
@@ -194,42 +268,32 @@ def kmeans_fits(df: DataFrame, features: str, ks: Sequence[int] = range(2, 20),
         "k", (F.row_number().over(order) - 1).alias("cluster"), "center", "size", "cost")
 
 
+def hash_sample(ids: Column, fraction: float, seed: int) -> Column:
+    """Whether a row is in the sample: its id's hash with the seed is among the lowest ``fraction``."""
+    number = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), ids.cast("string"))), 1, 8), 16, 10).cast("double")
+    return number < fraction * 2**32
+
+
 def kmeans_elbow(
-    spark: SparkSession,
-    df: DataFrame,
-    features: str,
-    ks: Sequence[int] = range(2, 20),
-    fraction: float = 0.1,
-    sample_seed: int = 99,
-    seed: int = 1,
-    parallel_fits: int = 8,
+    df: DataFrame, features: str, row_id: str, ks: Sequence[int] = range(2, 20), fraction: float = 0.1,
+    sample_seed: int = 99, seed: int = 1,
 ) -> DataFrame:
-    """Cost of k-means for each k: fit on a Bernoulli sample, score every row.
+    """``(k, centers, cost)`` of k-means for each k: fitted on a sample, scored on every row.
 
-    The sample is drawn and cached once for all k. When it holds fewer distinct
-    points than k, that fit uses all points. Scoring all k against all rows is
-    one aggregation with every centre set inlined.
+    The sample is chosen by a hash of ``row_id``, so it is the same whatever the
+    order of the rows. A k with more centres than the sample has distinct points
+    is fitted on all points. Centres are sorted; ``cost`` is the sum of the
+    squared distances of all points to their nearest centre.
     """
-    pts = _canonical(df, features)
-    sample = pts.sample(withReplacement=False, fraction=fraction, seed=sample_seed).persist()
-    n_sample = sample.count()
-    sample_vecs = sized(_vectors(sample, features), n_sample).persist()
-    all_vecs = _vectors(pts, features).persist()
-    n_distinct = sample.distinct().count()
-    fits = {}
-
-    def fit(k: int) -> None:
-        source = sample_vecs if n_distinct >= k else all_vecs
-        fits[k] = sorted([list(map(float, c)) for c in _kmeans_fit(source, k, seed)])
-
-    try:
-        # Independent fits are submitted together; Spark runs their jobs side
-        # by side on the executors instead of one small job after another.
-        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-            list(pool.map(fit, ks))
-        costs = pts.agg(*[F.sum(nearest_centre(F.col(features), fits[k])[1]).alias(f"c{k}") for k in ks]).first()
-    finally:
-        for d in (all_vecs, sample_vecs, sample, pts):
-            d.unpersist()
-    schema = StructType([StructField("k", IntegerType()), StructField("cost", DoubleType())])
-    return spark.createDataFrame([(int(k), float(costs[f"c{k}"] or 0.0)) for k in ks], schema)
+    sample = df.where(hash_sample(F.col(row_id), fraction, sample_seed)).select(features).persist()
+    distinct = sample.distinct().count()
+    centres = fit_kmeans(sample, features, [k for k in ks if k <= distinct], seed)
+    if len(centres) < len(ks):
+        centres |= fit_kmeans(df, features, [k for k in ks if k > distinct], seed)
+    sample.unpersist()
+    centres = {k: c for k, c in centres.items() if c}
+    if not centres:
+        return df.sparkSession.createDataFrame([], "k int, centers array<array<double>>, cost double")
+    costs = {r["k"]: r["cost"] for r in _fitted_clusters(df, features, centres).groupBy("k").agg(F.sum("cost").alias("cost")).collect()}
+    rows = [(int(k), centres[k], float(costs[k])) for k in sorted(centres)]
+    return df.sparkSession.createDataFrame(rows, "k int, centers array<array<double>>, cost double")

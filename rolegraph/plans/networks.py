@@ -433,11 +433,19 @@ def network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return league_network(spark, data_dir).report()
 
 
+# Stands for a missing season, season type or mode while networks are told apart by equality.
+UNNAMED = "\0"
+
+
 def write_network(net: Network, out_dir: str) -> DataFrame:
     """Write links (fractional weights), communities, ranks and the report as CSV; return the report."""
     out_dir = out_dir.rstrip("/")
-    write_csv_table(graph.roster_links(net.links, net.keys), f"{out_dir}/links")
-    report = cut_lineage(net.report())
+
+    def named(df: DataFrame) -> DataFrame:
+        return df.withColumns({k: F.nullif(F.col(k), F.lit(UNNAMED)) for k in NET})
+
+    write_csv_table(named(graph.roster_links(net.links, net.keys)), f"{out_dir}/links")
+    report = cut_lineage(named(net.report()))
     write_csv_table(report.select(*net.keys, "name", "id", "label"), f"{out_dir}/communities")
     write_csv_table(report.select(*net.keys, "name", "id", "pagerank"), f"{out_dir}/ranks")
     write_csv_table(report, f"{out_dir}/report")
@@ -462,6 +470,21 @@ def report_response_files(spark: SparkSession, files: str, out_dir: str) -> Data
     return write_network(league_network_of(responses), out_dir)
 
 
+def report_response_folders(spark: SparkSession, folders: str, out_dir: str) -> DataFrame:
+    """The network report of folders of downloaded responses, one JSON file per player.
+
+    Names of folders and files mean nothing: a body's parameters say which
+    network it belongs to. Unusable files, empty ones among them, are listed by
+    path in ``out_dir/unusable``; links, communities, ranks and the report are
+    written beside it.
+    """
+    responses = cut_lineage(dash.read_response_folders(spark, folders))
+    dash.unusable_responses(responses).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/unusable")
+    links = dash.response_links(responses).where(F.col("src").isNotNull())
+    links = links.withColumns({k: F.coalesce(F.col(k), F.lit(UNNAMED)) for k in NET})
+    return write_network(Network(links, NET), out_dir)
+
+
 def pass_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passes between two players as the passer and as the receiver report them.
 

@@ -184,9 +184,9 @@ def _points(projected: DataFrame) -> DataFrame:
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """k-means cost for k = 2..19: fit on a 10% sample (seed 99), score all rows."""
-    pts = _points(pca_projection(spark, data_dir))
-    return vectors.kmeans_elbow(spark, pts, "point", range(2, 20), 0.1, 99, 1)
+    """k-means centres and cost for k = 2..19: fit on a 10% sample (seed 99), score all rows."""
+    pts = _points(pca_projection(spark, data_dir)).persist()
+    return vectors.kmeans_elbow(pts, "point", "stat_id", range(2, 20), 0.1, 99, 1)
 
 
 def role_count_fits(spark: SparkSession, data_dir: str) -> DataFrame:

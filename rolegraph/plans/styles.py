@@ -16,9 +16,9 @@ from rolegraph.operators import distances as dist
 from rolegraph.operators import kmedoids as kmed
 from rolegraph.operators import patterns as pat
 from rolegraph.operators import relational as rel
-from rolegraph.session import cut_lineage
+from rolegraph.session import cut_lineage, scratch_path
 from rolegraph.sources import signatures as sig
-from rolegraph.sources.csv import with_list_text, write_csv_table
+from rolegraph.sources.csv import with_list_text, write_by_period, write_csv_table
 from rolegraph.sources.tables import read_table
 
 ROW_ID = ["source_file", "idx"]
@@ -257,6 +257,36 @@ def style_classes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_list_text(style_classes(spark, data_dir))
 
 
+def latest_season_signatures(log: DataFrame, season: int) -> DataFrame:
+    """``(team, season, features)`` after each team's last game of ``season``, from parsed log rows.
+
+    Of several rows for one game the greatest ``sig_id`` counts.
+    """
+    of_season = log.where(F.col("season") == season)
+    return of_season.groupBy("team", "season").agg(F.max_by("features", F.struct("game", "sig_id")).alias("features"))
+
+
+def refresh_season(spark: SparkSession, archive: str, log: DataFrame, season: int, rejects: str) -> None:
+    """Write one season of the signature archive anew from the log of signatures after each game.
+
+    ``archive`` holds one folder per season. Only that of ``season`` is replaced,
+    and only if the log has a usable row for it. Log rows of the season whose
+    list text does not parse are written to ``rejects``.
+    """
+    usable, unusable = sig.parse_list_column(log.where(F.col("season") == season), "features")
+    unusable.write.mode("overwrite").parquet(rejects)
+    write_by_period(latest_season_signatures(usable, season), archive, "season", fmt="parquet")
+
+
+def signature_season_refresh(spark: SparkSession, data_dir: str, season: int = 2016) -> DataFrame:
+    """The signature archive after one season was written anew, all seasons together."""
+    root = scratch_path(spark, "signature-archive")
+    columns = ["team", "season", "features"]
+    write_by_period(signature_load(spark, data_dir).select(*columns), f"{root}/archive", "season", fmt="parquet")
+    refresh_season(spark, f"{root}/archive", read_table(spark, data_dir, "signature_log"), season, f"{root}/rejects")
+    return spark.read.schema("team string, season int, features array<int>").parquet(f"{root}/archive").select(*columns)
+
+
 def team_style_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's style class by season, beside that of its season before."""
     return style_history(style_classes(spark, data_dir))

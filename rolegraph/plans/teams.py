@@ -37,8 +37,8 @@ def team_profile_centers(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 
 def team_profile_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """k-means cost for k = 2..19, fitted on a 10% sample (seed 42), scored on all profiles."""
-    return vectors.kmeans_elbow(spark, profile_points(spark, data_dir), "point", range(2, 20), 0.1, 42, 1)
+    """k-means centres and cost for k = 2..19, fitted on a 10% sample (seed 42), scored on all profiles."""
+    return vectors.kmeans_elbow(profile_points(spark, data_dir).persist(), "point", "profile_id", range(2, 20), 0.1, 42, 1)
 
 
 def team_style_count_fits(spark: SparkSession, data_dir: str) -> DataFrame:

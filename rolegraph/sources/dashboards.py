@@ -20,7 +20,7 @@ from rolegraph.sources.tables import spread
 
 BODY_SCHEMA = (
     "struct<parameters: struct<PerMode: string, Season: string, SeasonType: string, PlayerID: string>,"
-    " resultSets: array<struct<name: string, headers: array<string>, rowSet: array<array<string>>>>>"
+    " resultSets: array<struct<name: string, headers: array<string>, rowSet: array<array<string>>>>, end_of_body: string>"
 )
 
 # Header name of each pass-row field, the output column and its type, in output order.
@@ -70,7 +70,8 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     Files lie in folders named ``season=2014-15``, ``season_type=``,
     ``per_mode=``, ``player_id=``, ``fetched_at=`` (microseconds since 1970) and
     ``dash_id=``. ``ingested_at`` is when the file was written. A file of zero
-    bytes gives no row, because Spark's readers pass over it.
+    bytes gives no row, because Spark's table readers pass over it;
+    :func:`read_response_folders` keeps such files.
     """
     files = spark.read.schema(RESPONSE_FILES).text(path, wholetext=True)
     return files.select(
@@ -82,6 +83,18 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_response_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Raw responses, one JSON file each, as ``(path, body)``; names mean nothing.
+
+    ``path`` may name a folder, a pattern or several of them, separated by
+    commas. Files of zero bytes are kept, with an empty body. Many small files
+    share a task.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = spark.sparkContext.wholeTextFiles(path, parts)
+    return spark.createDataFrame(files, "path string, body string")
+
+
 def _cell(value: Column, dtype: str) -> Column:
     """Cast a JSON cell (its text) to ``dtype``; integers may be written as 78.0."""
     if dtype == "string":
@@ -95,13 +108,21 @@ def parse_bodies(dashboards: DataFrame) -> DataFrame:
     """Add ``_body`` (the parsed body) and ``usable``.
 
     A body is usable when it is valid JSON holding ``resultSets`` whose first
-    element has ``headers`` and ``rowSet``. The body is parsed as the only
-    element of a list, because text after its end would otherwise be ignored.
+    element has ``headers`` and ``rowSet``. The parser ignores text after the
+    end of a value, so the body is parsed as the first of two elements of a
+    list. The second one holds the body's hash, which no text inside the body
+    can stand for: unless it is found, something else ended the list.
+
+    The parsed list is a column of its own, so that it is computed once. Do not
+    filter on ``usable`` right after this: Spark moves a filter below the parse
+    and repeats it there. Aggregate or explode first.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{BODY_SCHEMA}>", strict)
-    body = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
-    parsed = dashboards.withColumn("_body", body)
+    mark = F.xxhash64("body").cast("string")
+    text = F.concat(F.lit("["), "body", F.lit(',{"end_of_body":"'), mark, F.lit('"}]'))
+    listed = dashboards.withColumn("_listed", F.from_json(text, f"array<{BODY_SCHEMA}>", strict))
+    ended = (F.size("_listed") == 2) & (F.get("_listed", F.lit(1))["end_of_body"] == mark)
+    parsed = listed.withColumn("_body", F.when(ended, F.get("_listed", F.lit(0)))).drop("_listed")
     first = F.try_element_at(F.col("_body.resultSets"), F.lit(1))
     usable = (
         F.col("_body").isNotNull()
@@ -184,9 +205,9 @@ def ingest_dashboards(dashboards: DataFrame) -> DataFrame:
 
 
 def reject_dashboards(dashboards: DataFrame) -> DataFrame:
-    """Dashboards whose body is not usable, one row per dash_id."""
-    bad = parse_bodies(spread(dashboards)).where(~F.col("usable")).select(*REJECT_COLUMNS)
-    return bad.dropDuplicates(["dash_id"])
+    """Dashboards whose body is not usable, one row per dash_id (its copies are equal)."""
+    judged = parse_bodies(spread(dashboards)).groupBy(*REJECT_COLUMNS).agg(F.max("usable").alias("usable"))
+    return judged.where(~F.col("usable")).select(*REJECT_COLUMNS)
 
 
 def latest_dashboards(dashboards: DataFrame) -> DataFrame:
@@ -196,11 +217,9 @@ def latest_dashboards(dashboards: DataFrame) -> DataFrame:
     plays no part. This is a partial-aggregated ``max`` over a struct, so a hot
     key never gathers its rows in one task.
     """
-    usable = parse_bodies(spread(dashboards)).where("usable")
-    best = usable.groupBy(*DASHBOARD_KEY).agg(
-        F.max(F.struct("fetched_at", "dash_id", "ingested_at")).alias("_best")
-    )
-    return best.select(
+    fetch = F.when(F.col("usable"), F.struct("fetched_at", "dash_id", "ingested_at"))
+    best = parse_bodies(spread(dashboards)).groupBy(*DASHBOARD_KEY).agg(F.max(fetch).alias("_best"))
+    return best.where(F.col("_best").isNotNull()).select(
         *DASHBOARD_KEY,
         F.col("_best.dash_id").alias("dash_id"),
         F.col("_best.fetched_at").alias("fetched_at"),
@@ -243,6 +262,31 @@ def current_links(dashboards: DataFrame, extra: list[str] | None = None) -> Data
     )
 
 
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """Paths of response files whose body is not usable."""
+    judged = parse_bodies(responses.select("path", "body")).groupBy("path").agg(F.max("usable").alias("usable"))
+    return judged.where(~F.col("usable")).select("path")
+
+
+def response_links(responses: DataFrame) -> DataFrame:
+    """Pass rows of every usable response, as links of the network that its own parameters name.
+
+    Columns are those of :func:`current_links` without ``dash_id``, with
+    ``path`` instead. A season, season type or mode that the body lacks is null.
+    """
+    rows = flatten_rows(parse_bodies(responses.select("path", "body")), ["path"])
+    return rows.select(
+        *[F.col(f"body_{c}").alias(c) for c in NETWORK],
+        "path",
+        "pos",
+        F.col("player_id").alias("src"),
+        F.col("pass_teammate_player_id").alias("dst"),
+        F.coalesce(F.col("pass"), F.lit(0.0)).alias("weight"),
+        F.col("player").alias("name"),
+        "team_id",
+    )
+
+
 def _pass_counts(result_set: Column, made: bool) -> Column:
     """The entries of a result set as ``array<struct<made, player, teammate, pass>>``."""
     def cell(row: Column, header: str, dtype: str) -> Column:
