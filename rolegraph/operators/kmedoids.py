@@ -11,10 +11,10 @@ One alternation is:
   assignment is a narrow projection with no join;
 * **update**: in each cluster the member with the least weighted sum of
   distances to the members becomes the medoid, keeping the incumbent on a tie,
-  else the lowest. The within-cluster pairs are an equi-join on
-  (run, cluster, bucket pair), so a cluster holding most sequences is spread
-  over many tasks; each pair's distance is computed once and credited to both
-  ends, then summed by a partial aggregation.
+  else the lowest. The first round measures all pairs within each cluster, by an
+  equi-join on (run, cluster, bucket pair), so a cluster holding most sequences
+  is spread over many tasks. From then on every member keeps its sum, and only
+  sequences that switched cluster are measured again.
 
 Alternation stops when no medoid changes (a fixed point). Several runs (for
 example k = 1..14) advance together in the same jobs, each until its own fixed
@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rolegraph.functions.arrays import list_text, symbol_distance, symbols
-from rolegraph.operators.distances import all_pairs
-from rolegraph.session import cut_lineage
+from rolegraph.operators.distances import all_pairs, default_buckets
+from rolegraph.session import RoundTables, cut_lineage
 
 
 def distinct_sequences(df: DataFrame, seq: str, metric: str = "token") -> DataFrame:
@@ -48,30 +48,28 @@ def _literal(sym: Row) -> Column:
     return F.struct(F.lit(sym.text).alias("text"), wide.alias("wide"))
 
 
-def _assignment(seqs: DataFrame, runs: dict[int, list[tuple[str, Row]]]) -> DataFrame:
-    """Replicate sequences per run and attach the nearest medoid of that run."""
-    per_run = F.array(
+# A run's medoids: for each cluster number, the medoid's key and symbols.
+Medoids = dict[int, tuple[str, Row]]
+
+
+def _assignment(members: DataFrame, runs: dict[int, Medoids]) -> DataFrame:
+    """Add ``cluster``, ``medoid`` and ``distance``: each row's nearest medoid in its run, ties to the lowest."""
+    listed = F.array(
         *[
             F.struct(
-                F.lit(r).alias("run"),
-                F.array(*[F.lit(k) for k, _ in meds]).alias("mkeys"),
-                F.array(*[_literal(s) for _, s in meds]).alias("msyms"),
+                F.lit(run).alias("run"),
+                F.array(*[F.struct(F.lit(key).alias("medoid"), F.lit(c).alias("cluster"), _literal(sym).alias("sym"))
+                          for c, (key, sym) in medoids.items()]).alias("medoids"),
             )
-            for r, meds in runs.items()
+            for run, medoids in runs.items()
         ]
     )
-    x = seqs.select("key", "sym", "weight", F.explode(per_run).alias("r"))
-    dists = F.transform(F.col("r.msyms"), lambda m: symbol_distance(F.col("sym"), m))
-    x = x.withColumn("_d", dists)
-    best = F.array_min("_d")
-    return x.select(
-        F.col("r.run").alias("run"),
-        "key",
-        "sym",
-        "weight",
-        F.element_at(F.col("r.mkeys"), F.array_position(F.col("_d"), best).cast("int")).alias("medoid"),
-        best.alias("distance"),
-    )
+    own = F.get(F.filter(listed, lambda r: r["run"] == F.col("run")), F.lit(0))["medoids"]
+    placed = F.transform(own, lambda m: F.struct(
+        symbol_distance(F.col("sym"), m["sym"]).alias("distance"), m["medoid"].alias("medoid"), m["cluster"].alias("cluster")))
+    kept = [c for c in members.columns if c not in ("cluster", "medoid", "distance")]
+    near = members.select(*kept, F.array_min(placed).alias("_near"))
+    return near.select(*kept, *[F.col(f"_near.{c}").alias(c) for c in ("cluster", "medoid", "distance")])
 
 
 def _candidate_costs(members: DataFrame, max_candidates: int) -> DataFrame:
@@ -82,48 +80,78 @@ def _candidate_costs(members: DataFrame, max_candidates: int) -> DataFrame:
     the data, so it is broadcast to the members and a hot cluster needs no
     shuffle of its members at all.
     """
-    w = Window.partitionBy("run", "medoid").orderBy(F.xxhash64("key"), "key")
+    w = Window.partitionBy("run", "cluster").orderBy(F.xxhash64("key"), "key")
     ranked = members.withColumn("_r", F.row_number().over(w))
     cands = ranked.where((F.col("_r") <= max_candidates) | (F.col("key") == F.col("medoid"))).select(
-        "run", "medoid", F.col("key").alias("cand"), F.col("sym").alias("cand_sym")
+        "run", "cluster", F.col("key").alias("cand"), F.col("sym").alias("cand_sym")
     )
-    joined = members.join(F.broadcast(cands), ["run", "medoid"])
+    joined = members.join(F.broadcast(cands), ["run", "cluster"])
     cost = symbol_distance(F.col("sym"), F.col("cand_sym")).cast("long") * F.col("weight")
-    return joined.groupBy("run", "medoid", "cand").agg(F.sum(cost).alias("cost"))
+    return joined.groupBy("run", "cluster", "medoid", F.col("cand").alias("key"), F.col("cand_sym").alias("sym")).agg(
+        F.sum(cost).alias("cost"))
+
 
+def _pair_sums(pairs: DataFrame, *credits: Column) -> DataFrame:
+    """Sums per ``(run, key)`` of what each pair adds to its ends, and how many distances that took."""
+    rows = pairs.select("run", F.explode(F.array(*credits)).alias("c"))
+    return rows.groupBy("run", F.col("c.key").alias("key")).agg(
+        F.sum("c.cost").cast("long").alias("_change"), F.sum("c.n").cast("long").alias("_distances"))
 
-def _update(assigned: DataFrame, buckets: int | None, max_candidates: int | None = None) -> dict[int, list[str]]:
-    """New medoid keys per run, from within-cluster weighted distance sums."""
-    members = assigned.select("run", "medoid", "key", "sym", "weight")
-    if max_candidates is not None:
-        return _choose(_candidate_costs(members, max_candidates))
-    pairs = all_pairs(members, ["key"], ["run", "medoid"], buckets)
+
+def _credit(key: str, cost: Column, n: int) -> Column:
+    return F.struct(F.col(key).alias("key"), cost.cast("long").alias("cost"), F.lit(n).alias("n"))
+
+
+def _first_sums(members: DataFrame, buckets: int | None) -> DataFrame:
+    """Each member's weighted distances to its whole cluster; every pair is measured once."""
+    pairs = all_pairs(members.select("run", "cluster", "key", "sym", "weight"), ["key"], ["run", "cluster"], buckets)
     d = symbol_distance(F.col("a_sym"), F.col("b_sym"))
-    credited = pairs.select(
-        F.col("a_run").alias("run"),
-        F.col("a_medoid").alias("medoid"),
-        F.explode(
-            F.array(
-                F.struct(F.col("a_key").alias("cand"), (d * F.col("b_weight")).alias("c")),
-                F.struct(F.col("b_key").alias("cand"), (d * F.col("a_weight")).alias("c")),
-            )
-        ).alias("x"),
-    ).select("run", "medoid", F.col("x.cand").alias("cand"), F.col("x.c").cast("long").alias("c"))
-    own = members.select("run", "medoid", F.col("key").alias("cand"), F.lit(0).cast("long").alias("c"))
-    costs = credited.unionByName(own).groupBy("run", "medoid", "cand").agg(F.sum("c").alias("cost"))
-    return _choose(costs)
+    pairs = pairs.select(F.col("a_run").alias("run"), "a_key", "b_key", "a_weight", "b_weight", d.alias("d"))
+    return _pair_sums(pairs, _credit("a_key", F.col("d") * F.col("b_weight"), 1), _credit("b_key", F.col("d") * F.col("a_weight"), 0))
 
 
-def _choose(costs: DataFrame) -> dict[int, list[str]]:
-    """Per cluster the least-cost candidate, keeping the incumbent on a tie, else the lowest."""
-    challenger = F.struct(
-        F.col("cost"), (F.col("cand") != F.col("medoid")).alias("not_incumbent"), F.col("cand")
-    )
-    best = costs.groupBy("run", "medoid").agg(F.min(challenger).alias("b")).select("run", F.col("b.cand").alias("cand"))
-    out: dict[int, list[str]] = {}
+def _changed_sums(members: DataFrame, buckets: int | None) -> DataFrame:
+    """What the members that switched cluster change in the sums of both clusters.
+
+    A switched member (``before`` differs from ``cluster``) is measured against
+    all members of its new cluster, for its own new sum and for theirs, and
+    against those who stayed in the old one, to be taken off theirs. Members are
+    dealt over buckets, to each of which the switched ones are sent.
+    """
+    parts = buckets or default_buckets(members)
+    moved = F.col("before") != F.col("cluster")
+    sides = F.array(F.struct(F.col("cluster").alias("cluster"), F.lit(1).alias("sign")),
+                    F.struct(F.col("before").alias("cluster"), F.lit(-1).alias("sign")))
+    switched = members.where(moved).select(
+        "run", F.col("key").alias("x_key"), F.col("sym").alias("x_sym"), F.col("weight").alias("x_weight"), F.explode(sides).alias("s"))
+    switched = switched.select("run", "x_key", "x_sym", "x_weight", "s.cluster", "s.sign",
+                               F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("bucket"))
+    held = members.select("run", "cluster", "key", "sym", "weight", moved.alias("moved"),
+                          F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int").alias("bucket"))
+    pairs = held.join(switched, ["run", "cluster", "bucket"]).where(
+        ((F.col("sign") > 0) | ~F.col("moved")) & (F.col("key") != F.col("x_key")))
+    pairs = pairs.withColumn("d", symbol_distance(F.col("sym"), F.col("x_sym")))
+    theirs = F.when(~F.col("moved"), F.col("sign") * F.col("d") * F.col("x_weight")).otherwise(0)
+    own = F.when(F.col("sign") > 0, F.col("d") * F.col("weight")).otherwise(0)
+    return _pair_sums(pairs, _credit("key", theirs, 1), _credit("x_key", own, 0))
+
+
+def _with_sums(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """Members with their running ``cost``: the change alone if they switched cluster, else added to the last one."""
+    before = F.when(F.col("before") == F.col("cluster"), F.col("cost")).otherwise(0)
+    return members.join(changes, ["run", "key"], "left").select(
+        "run", "key", "sym", "weight", "cluster", "medoid",
+        (before + F.coalesce("_change", F.lit(0))).cast("long").alias("cost"), F.coalesce("_distances", F.lit(0)).alias("distances"))
+
+
+def _choose(costs: DataFrame) -> dict[int, Medoids]:
+    """Per cluster the least-cost member, keeping the incumbent on a tie, else the lowest."""
+    order = F.struct("cost", F.col("key") != F.col("medoid"), "key")
+    best = costs.groupBy("run", "cluster").agg(F.min_by(F.struct("key", "sym"), order).alias("b"))
+    out: dict[int, Medoids] = {}
     for row in best.collect():
-        out.setdefault(row["run"], []).append(row["cand"])
-    return {r: sorted(v) for r, v in out.items()}
+        out.setdefault(row["run"], {})[row["cluster"]] = (row["b"]["key"], row["b"]["sym"])
+    return out
 
 
 def kmedoids_runs(
@@ -131,12 +159,15 @@ def kmedoids_runs(
     ks: Sequence[int],
     buckets: int | None = None,
     max_candidates: int | None = None,
+    history: list[int] | None = None,
 ) -> tuple[DataFrame, dict[int, int]]:
     """Run k-medoids for every k in ``ks`` on ``distinct_sequences`` output.
 
     Returns (final assignment ``(run, key, medoid, distance, weight)`` where
     ``run`` is the requested k, and the effective k of each run, capped at the
-    number of distinct sequences). The tie rules make sure that the alternation ends.
+    number of distinct sequences). The tie rules make sure that the alternation
+    ends. ``history`` gets the number of distances measured for the sums of each
+    round.
     """
     seqs = cut_lineage(seqs.select("key", "sym", "weight"))
     n = seqs.count()
@@ -145,39 +176,38 @@ def kmedoids_runs(
             F.lit(0).alias("run"), "key", F.col("key").alias("medoid"), F.lit(0).alias("distance"), "weight"
         ).limit(0)
         return empty, {k: 0 for k in ks}
-    kmax = min(max(ks), n)
-    # The start: the kmax lowest md5 values (ties by key); each run takes a prefix.
+    # The start: the lowest md5 values (ties by key); each run takes a prefix.
     start = (
         seqs.select("key", "sym", F.md5(F.col("key")).alias("h"))
         .orderBy("h", "key")
-        .limit(kmax)
+        .limit(min(max(ks), n))
         .collect()
     )
-    sym_of = {r["key"]: r["sym"] for r in start}
-    medoids = {k: sorted(r["key"] for r in start[: min(k, n)]) for k in ks}
-    effective = {k: len(v) for k, v in medoids.items()}
-    active = set(ks)
-    assigned_final: DataFrame | None = None
+    medoids: dict[int, Medoids] = {k: {c: (r["key"], r["sym"]) for c, r in enumerate(start[: min(k, n)])} for k in ks}
+    rounds = RoundTables(seqs.sparkSession, "k-medoids")
+    every_run = seqs.withColumn("run", F.explode(F.array(*map(F.lit, sorted(set(ks))))))
+    active, state = set(ks), None
     while active:
-        runs = {k: [(m, sym_of[m]) for m in medoids[k]] for k in sorted(active)}
-        # Assignment depends only on the checkpointed sequences and the
-        # inlined medoids, so caching it is enough: a lost block is cheap to redo.
-        assigned = _assignment(seqs, runs).persist()
-        new = _update(assigned, buckets, max_candidates)
-        done = {k for k in active if new[k] == medoids[k]}
-        if done:
-            piece = assigned.where(F.col("run").isin(sorted(done)))
-            assigned_final = piece if assigned_final is None else assigned_final.unionByName(piece)
-        for k in active - done:
-            medoids[k] = new[k]
-        need = [m for k in active - done for m in new[k] if m not in sym_of]
-        if need:
-            for r in seqs.where(F.col("key").isin(need)).select("key", "sym").collect():
-                sym_of[r["key"]] = r["sym"]
-        active -= done
-        if not done:
-            assigned.unpersist()
-    return assigned_final.select("run", "key", "medoid", "distance", "weight"), effective
+        runs = {k: medoids[k] for k in sorted(active)}
+        if max_candidates is not None:
+            new = _choose(_candidate_costs(_assignment(every_run.where(F.col("run").isin(list(runs))), runs), max_candidates))
+        else:
+            if state is None:
+                members = _assignment(every_run, runs).withColumn("before", F.lit(-1)).withColumn("cost", F.lit(0))
+                changes = _first_sums(members, buckets)
+            else:
+                before = state.where(F.col("run").isin(list(runs))).withColumnRenamed("cluster", "before")
+                members = _assignment(before.drop("medoid", "distances"), runs)
+                changes = _changed_sums(members, buckets)
+            state, seen = rounds.keep(_with_sums(members, changes), F.sum("distances").alias("distances"))
+            if history is not None:
+                history.append(seen["distances"])
+            new = _choose(state)
+        active = {k for k in active if {c: key for c, (key, _) in new[k].items()} != {c: key for c, (key, _) in medoids[k].items()}}
+        medoids |= {k: new[k] for k in active}
+    # Assignment depends only on the written sequences and the medoids, so it is left to the reader.
+    final = _assignment(every_run, medoids)
+    return final.select("run", "key", "medoid", "distance", "weight"), {k: len(m) for k, m in medoids.items()}
 
 
 def kmedoids(

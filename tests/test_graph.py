@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rolegraph.operators import graph
 
@@ -114,3 +115,22 @@ def test_normalize_ranks(spark):
     ranks = spark.createDataFrame([("n", "a", 1.0), ("n", "b", 3.0)], "net string, id string, pagerank double")
     got = {r.id: r.pagerank for r in graph.normalize_ranks(ranks, KEYS).collect()}
     assert got == {"a": 0.5, "b": 1.5}
+
+
+def test_hubs_are_cut_into_even_parts(spark):
+    """One vertex sends half of all edges and receives a third; results are those of the uncut graph."""
+    edges = [("n", 0, v, 1 + v % 3) for v in range(1, 300)] + [("n", v, 0, 2) for v in range(1, 200)]
+    edges += [("n", v, v % 7 + 1, 1) for v in range(200, 300)] + [("m", 0, 1, 5)]
+    edges = spark.createDataFrame(edges, "net string, src long, dst long, weight long")
+    vertices = spark.createDataFrame([("n", v) for v in range(301)] + [("m", 0), ("m", 1)], "net string, id long")
+    ends = edges.select("net", F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(False).alias("marker")).unionByName(
+        vertices.select("net", F.col("id").alias("a"), F.col("id").alias("b"), F.lit(True).alias("marker")))
+    loop = graph.LoopEdges(ends, ["net"], most=20)
+    assert loop.cut and loop.table.count() == ends.count()
+    parts = {(r.net, r.a, r.part): r["count"] for r in loop.table.groupBy(*loop.on).count().collect()}
+    assert len([p for p in parts if p[:2] == ("n", 0)]) == 15 and max(parts.values()) <= 40
+    assert not graph.LoopEdges(ends, ["net"], most=300).cut
+    for operator in (graph.label_propagation, graph.pagerank):
+        whole, cut = ({(r.net, r.id): r[2] for r in operator(vertices, edges, ["net"], most_edges=m).collect()} for m in (1000, 20))
+        assert whole.keys() == cut.keys() and len(cut) == 303
+        assert all(abs(whole[v] - cut[v]) < 1e-9 for v in whole)

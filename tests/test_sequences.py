@@ -75,6 +75,22 @@ def test_kmedoids_matches_plain_python(spark, metric, k):
     assert got == {s: (m, dd, w) for s, (m, dd, w) in ref.items()}
 
 
+def test_only_switched_sequences_are_measured_again(spark):
+    rnd = random.Random(2)
+    seqs = {tuple(rnd.choice(range(4)) + 5 * (i % 3) for _ in range(rnd.randint(4, 9))) for i in range(90)}
+    df = spark.createDataFrame([(list(s),) for s in seqs], "features array<int>")
+    history = []
+    ks = [1, 3, 6]
+    found, effective = kmed.kmedoids_runs(kmed.distinct_sequences(df, "features"), ks, buckets=3, history=history)
+    assert effective == {k: k for k in ks}
+    got = {(r.run, r.key): (r.medoid, r.distance) for r in found.collect()}
+    for k in ks:
+        for s, (m, d, _) in kmedoids_plain([list(s) for s in seqs], k).items():
+            assert got[k, text(s)] == (text(m), d)
+    pairs = len(seqs) * (len(seqs) - 1) // 2
+    assert len(history) > 1 and history[0] > pairs and max(history[1:]) < history[0] / 4
+
+
 def test_kmedoids_sampled_never_worse_than_start(spark):
     rnd = random.Random(5)
     seqs = [[rnd.randint(0, 4) for _ in range(rnd.randint(1, 6))] for _ in range(40)]
