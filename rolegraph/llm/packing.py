@@ -32,7 +32,8 @@ class KnownWords(dict):
     A word of letters only is one unit for the vocabulary, so it goes straight
     to the model in lower case, if that is what the tokenizer does with it. A
     full stop or comma after such a word is a unit of its own. All else takes
-    the tokenizer's full way.
+    the tokenizer's full way, such as a word with a capital whose lower case
+    is a letter and a combining mark.
     """
 
     def __init__(self, tokenizer):
@@ -55,7 +56,7 @@ class KnownWords(dict):
         plain = word.isascii() or (is_normalized("NFC", word) and "Σ" not in word and word.lower().isalpha())
         if self.direct and word.isalpha() and plain:
             ids = self.by_model(word)
-        elif self.direct and word[-1] in ".," and word[:-1].isalpha():
+        elif self.direct and word[-1] in ".," and word[:-1].isalpha() and (word.isascii() or word[:-1].lower().isalpha()):
             ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = self.by_tokenizer(word)

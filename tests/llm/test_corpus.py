@@ -252,3 +252,31 @@ def test_empty_tables(spark, docs):
     text = F.col("text")
     scored = docs.select(fit_quality(docs, labels).score(text).alias("q"), fit_language(none.withColumn("lang", text)).predict(text).alias("l"))
     assert all(r.q == 0.5 and r.l.language == "und" for r in scored.collect())
+
+
+def test_token_ids_are_those_of_the_whole_tokenizer():
+    """Made-up words of many scripts, with capitals, marks and punctuation in odd places."""
+    import random
+
+    from tokenizers import Tokenizer
+
+    from rolegraph.llm.packing import KnownWords, encode
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(1)
+    signs = "abzABZ İIıßẞÉé\u0301\u0307ǅﬁΣσςΟЖж漢字ทม한글ⅣⅣ²½٣9_.,!'’-\u200d😀\t\n\u00a0\u2028"
+    texts = ["İ.", "İSTANBULİ, x", "ΟΔΟΣ.", "ab. İ", ""] + ["".join(rng.choices(signs, k=rng.randrange(1, 25))) for _ in range(6000)]
+    got = encode(texts, KnownWords(tokenizer))
+    wrong = [t for t, ids in zip(texts, got) if ids.tolist() != tokenizer.encode(t, add_special_tokens=False).ids]
+    assert wrong == []
+
+
+def test_a_text_of_very_many_lines_takes_seconds(spark):
+    import time
+
+    lines = "\n".join(f"line number {k}" for k in range(200_000))
+    rows = spark.createDataFrame([(1, "line number 77777"), (2, lines)], "doc_id long, text string")
+    begun = time.monotonic()
+    got = {r.doc_id: r for r in drop_repeated_lines(rows).collect()}
+    assert time.monotonic() - begun < 60
+    assert got[2].n_dropped == 1 and got[2].text == lines.replace("line number 77777\n", "")
