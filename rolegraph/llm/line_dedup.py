@@ -63,9 +63,9 @@ def drop_repeated_lines(
     lines_here = lines_of(F.col("row.text"))
     last = F.size(lines_here) - 1
     left = F.array_except(F.sequence(F.lit(0), last), F.col("dropped"))
-    text = F.when(F.col("dropped").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines_here, i)), "\n")
-    )
+    # The lines are bound to a variable, as Spark would split the text again for every line that stays.
+    joined_lines = F.transform(F.array(lines_here), lambda lines: F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("dropped").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(F.get(joined_lines, F.lit(0)))
     out = {c: F.col(f"row.`{c}`") for c in documents.columns}
     out |= {
         "text": F.col("kept"),
