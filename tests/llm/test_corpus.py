@@ -280,3 +280,21 @@ def test_a_text_of_very_many_lines_takes_seconds(spark):
     got = {r.doc_id: r for r in drop_repeated_lines(rows).collect()}
     assert time.monotonic() - begun < 60
     assert got[2].n_dropped == 1 and got[2].text == lines.replace("line number 77777\n", "")
+
+
+def test_adverts_notices_and_headings_by_their_names():
+    """Made-up pages: parts named after who serves them, and a heading in the article's own header."""
+    page = ('<body><header>Site</header><div class="page"><h1>Title</h1><p>All of the text.</p><div class="google-ads">Buy</div>'
+            '<div class="ad-slot-1">Buy</div><div id="gdpr">We use</div></div></body>')
+    assert Page(page).text("?") == "Title\nAll of the text."
+    assert Page('<article class="no-ads"><header><h1>Head</h1></header><p>Body of it</p></article>').text("?") == "Head\nBody of it"
+
+
+def test_pages_that_are_nested_very_deeply_take_seconds():
+    import time
+
+    begun = time.monotonic()
+    for html in ("<div>x" * 100_000, '<div class="ads">x' * 50_000, "<div>" * 50_000 + "</section>" * 50_000 + "end", "<b>x" * 50_000 + "<p>y" * 500):
+        page = Page(html)
+        assert len(page.scores()) and len(page.text("?"))
+    assert time.monotonic() - begun < 120
