@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rolegraph.llm.common import stored
 
-#: Vectors that the lists' centres are learned from, at most about this number.
+#: Vectors that the lists' centres are learned from: those with the lowest hashes, at most this number.
 FIT_ROWS = 20_000
 #: Bound on the number of lists, whose centres each task holds.
 MOST_LISTS = 2_048
@@ -102,12 +102,12 @@ def nearest(
     rows = stored(
         clean(vectors).withColumn("nth", F.row_number().over(same)).filter(F.col("nth") <= count + 1).drop("nth"), "vectors")
     total = rows.count()
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(1e6 * min(1, FIT_ROWS / max(1, total)))
 
     def lifted(values: np.ndarray) -> np.ndarray:
         return np.column_stack([values, np.sqrt(np.maximum(0, longest**2 - (values**2).sum(axis=1)))])
 
-    sample = matrix(rows.filter(share | F.lit(total < 1000)).orderBy("vec_id").toArrow()["embedding"], width)
+    lowest = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS)
+    sample = matrix(lowest.toArrow().sort_by("vec_id")["embedding"], width)
     if not len(sample):
         return ranked(spark.createDataFrame([], schema))
     centres = balanced_centres(lifted(sample), min(MOST_LISTS, total // list_rows + 1))
