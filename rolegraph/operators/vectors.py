@@ -175,10 +175,12 @@ def fit_kmeans(df: DataFrame, features: str, ks: Sequence[int], seed: int = 1) -
     """
     points = df.select(F.col(features).cast("array<double>").alias(features)).persist()
     try:
-        lowest = points.distinct().orderBy(F.xxhash64(features), features).limit(START_ROWS).collect()
+        # Hashes in single precision, then order by value: the last digits of a point change neither.
+        rough = F.xxhash64(F.col(features).cast("array<float>"))
+        lowest = points.distinct().orderBy(rough, features).limit(START_ROWS).collect()
         if not lowest:
             return {k: [] for k in ks}
-        sample = np.array([r[0] for r in lowest])
+        sample = np.array(sorted(r[0] for r in lowest))
         largest = points.select(F.array_max(F.transform(features, F.abs)).alias("x")).agg(F.max("x")).first()[0]
         scale = 2.0 ** np.ceil(np.log2(largest or 1.0))
         resting = {k: sample for k in ks if k >= len(sample) and len(sample) < START_ROWS}

@@ -188,6 +188,16 @@ RANKED_PLAYER_ROLES_SQL = (
     f"FROM r LEFT JOIN roles ON replace(r.name, ', ', ',') = roles.player "
     f"AND CAST(substr(r.season, 1, 4) AS INTEGER) + 1 = roles.yr GROUP BY ALL"
 )
+ROLE_PASS_FLOWS_SQL = f"""
+WITH l AS ({ROSTER_LINKS_SQL}), r AS ({RANKED_PLAYER_ROLES_SQL}),
+f AS (
+  SELECT {_NET}, s.role AS passer_role, d.role AS receiver_role, count(*) AS links, sum(l.weight) AS passes
+  FROM l JOIN (SELECT {_NET}, id AS src, role FROM r) s USING ({_NET}, src)
+         JOIN (SELECT {_NET}, id AS dst, role FROM r) d USING ({_NET}, dst)
+  GROUP BY ALL
+)
+SELECT *, passes / nullif(sum(passes) OVER (PARTITION BY {_NET}, passer_role), 0) AS share FROM f
+"""
 _TEAM_NET = "team_id, season, season_type, per_mode"
 TEAM_NETWORK_PAGERANK_SQL = _TEAM_SQL["pagerank"]
 TEAM_NETWORK_COMMUNITIES_SQL = _TEAM_SQL["communities"]
@@ -502,16 +512,37 @@ def pass_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_player_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank table with each player's published role for the season, or -1."""
     net = league_network(spark, data_dir)
-    ranks = net.pagerank().join(net.vertices, [*NET, "id"])
-    roles = read_table(spark, data_dir, "role_sheets").select("player", "yr", "prediction").distinct()
-    keyed = ranks.withColumn("_player", F.regexp_replace(F.col("name"), ", ", ",")).withColumn(
+    ranks = net.pagerank().join(net.vertices, [*NET, "id"]).select(*NET, "id", "name", "pagerank")
+    return with_published_roles(ranks, read_table(spark, data_dir, "role_sheets"))
+
+
+def with_published_roles(players: DataFrame, role_sheets: DataFrame) -> DataFrame:
+    """Add ``role``: the lowest published for the player's ``name`` in the season's end year, or -1."""
+    roles = role_sheets.select("player", "yr", "prediction").distinct()
+    keyed = players.withColumn("_player", F.regexp_replace(F.col("name"), ", ", ",")).withColumn(
         "_yr", period_start_year(F.col("season")) + 1
     )
     cond = (keyed["_player"] == roles["player"]) & (keyed["_yr"] == roles["yr"])
-    matched = keyed.join(roles, cond, "left").groupBy(*NET, "id", "name", "pagerank").agg(
-        F.min("prediction").alias("role")
+    matched = keyed.join(roles, cond, "left").groupBy(*players.columns).agg(F.min("prediction").alias("role"))
+    return matched.withColumn("role", F.coalesce("role", F.lit(-1)).cast("int"))
+
+
+def role_pass_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes between roles in each network, with each receiver role's share of the passer role's passes.
+
+    Roles of a network are few, so the shares come from a window over one row
+    for each pair of roles.
+    """
+    net = league_network(spark, data_dir)
+    roles = with_published_roles(net.vertices.select(*NET, "id", "name"), read_table(spark, data_dir, "role_sheets"))
+    passer = roles.select(*NET, F.col("id").alias("src"), F.col("role").alias("passer_role"))
+    receiver = roles.select(*NET, F.col("id").alias("dst"), F.col("role").alias("receiver_role"))
+    flows = (
+        graph.roster_links(net.links, NET).join(passer, [*NET, "src"]).join(receiver, [*NET, "dst"])
+        .groupBy(*NET, "passer_role", "receiver_role").agg(F.count("*").alias("links"), F.sum("weight").alias("passes"))
     )
-    return matched.select(*NET, "id", "name", "pagerank", F.coalesce("role", F.lit(-1)).cast("int").alias("role"))
+    total = F.sum("passes").over(Window.partitionBy(*NET, "passer_role"))
+    return flows.withColumn("share", F.try_divide("passes", total))
 
 
 # --- team networks -------------------------------------------------------------
