@@ -87,8 +87,8 @@ def _candidate_costs(members: DataFrame, max_candidates: int) -> DataFrame:
     )
     joined = members.join(F.broadcast(cands), ["run", "cluster"])
     cost = symbol_distance(F.col("sym"), F.col("cand_sym")).cast("long") * F.col("weight")
-    return joined.groupBy("run", "cluster", "medoid", F.col("cand").alias("key"), F.col("cand_sym").alias("sym")).agg(
-        F.sum(cost).alias("cost"))
+    costs = joined.groupBy("run", "cluster", "medoid", "cand", "cand_sym").agg(F.sum(cost).alias("cost"))
+    return costs.withColumnsRenamed({"cand": "key", "cand_sym": "sym"})
 
 
 def _pair_sums(pairs: DataFrame, *credits: Column) -> DataFrame:
