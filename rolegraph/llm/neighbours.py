@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rolegraph.llm.common import stored
 
 #: Vectors that the lists' centres are learned from: those with the lowest hashes, at most this number.
-FIT_ROWS = 20_000
-#: Bound on the number of lists, whose centres each task holds.
-MOST_LISTS = 2_048
+FIT_ROWS = 100_000
+#: Sampled vectors that a centre is the mean of, at least. Each task holds all centres and their graph.
+ROWS_PER_CENTRE = 8
 #: Numbers in the vectors, and in the queries, that one task compares at a time.
 PART_VALUES = 1 << 20
 
@@ -34,10 +34,81 @@ def balanced_centres(points: np.ndarray, lists: int, seed: int = 3) -> np.ndarra
     return np.stack([g.mean(axis=0) for g in groups])
 
 
-def distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """How far each point is from each centre."""
-    squares = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * points @ centres.T
-    return np.sqrt(np.maximum(squares, 0))
+class CentreGraph:
+    """Centres, each linked to others in all directions, near and far.
+
+    A centre is linked to another unless one of its nearer links is closer to
+    that other than itself. So from any centre some link leads nearer to any
+    other one, and no group of centres is out of reach, however far it lies.
+    """
+
+    def __init__(self, centres: np.ndarray):
+        self.centres = centres.astype(np.float32)
+        self.squares = (self.centres**2).sum(axis=1)
+        links = [self._links_of(k) for k in range(len(centres))]
+        self.counts = np.array([len(x) for x in links])
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.links = np.concatenate(links).astype(np.int64)
+        middle = self.centres - self.centres.mean(axis=0)
+        self.entry = int((middle**2).sum(axis=1).argmin())
+
+    def _from(self, k: int, others: np.ndarray) -> np.ndarray:
+        return self.squares[others] + self.squares[k] - 2 * self.centres[others] @ self.centres[k]
+
+    def _links_of(self, k: int) -> np.ndarray:
+        left = np.delete(np.arange(len(self.centres)), k)
+        far = self._from(k, left)
+        order = np.argsort(far, kind="stable")
+        left, far, links = left[order], far[order], []
+        while len(left):
+            links.append(left[0])
+            apart = self._from(left[0], left[1:]) >= far[1:]
+            left, far = left[1:][apart], far[1:][apart]
+        return np.array(links, np.int64)
+
+    def near(self, points: np.ndarray, ratio: float, least: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each point its near centres, nearest first, and how far they are.
+
+        Near are the ``least`` nearest and all within ``ratio`` of the nearest.
+        The walk starts in the middle and follows the links of every centre that
+        is near by what was seen so far, until these lead to no nearer ones.
+        """
+        found = []
+        for at in range(0, len(points), 1024):
+            found += self._walk(points[at : at + 1024].astype(np.float32), ratio, least)
+        return found
+
+    def _walk(self, points: np.ndarray, ratio: float, least: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        n, own = len(points), (points**2).sum(axis=1)
+        seen = np.zeros(n * len(self.centres), bool)
+        best = np.full((n, least), np.inf, np.float32)
+        point, centre = np.arange(n), np.full(n, self.entry)
+        parts = []
+        while len(point):
+            seen[point * len(self.centres) + centre] = True
+            products = np.einsum("ij,ij->i", points[point], self.centres[centre])
+            far = np.sqrt(np.maximum(own[point] + self.squares[centre] - 2 * products, 0))
+            order = np.lexsort((far, point))
+            point, centre, far = point[order], centre[order], far[order]
+            nth = np.arange(len(point)) - np.searchsorted(point, point)
+            top = nth < least
+            new = np.full((n, least), np.inf, np.float32)
+            new[point[top], nth[top]] = far[top]
+            best = np.sort(np.hstack([best, new]), axis=1)[:, :least]
+            limit = np.maximum(best[:, -1], ratio * best[:, 0])
+            close = far <= limit[point]
+            point, centre = point[close], centre[close]
+            parts.append((point, centre, far[close]))
+            counts = self.counts[centre]
+            step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            ahead = np.repeat(point, counts) * len(self.centres) + self.links[np.repeat(self.starts[centre], counts) + step]
+            point, centre = np.divmod(np.unique(ahead[~seen[ahead]]), len(self.centres))
+        point, centre, far = (np.concatenate(x) for x in zip(*parts))
+        close = far <= limit[point]
+        point, centre, far = point[close], centre[close], far[close]
+        order = np.lexsort((centre, far, point))
+        ends = np.cumsum(np.bincount(point, minlength=n))[:-1]
+        return list(zip(np.split(centre[order], ends), np.split(far[order], ends)))
 
 
 def usable(vector: Column) -> Column:
@@ -54,7 +125,7 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, count: int = 20, list_rows: int = 256, ratio: float = 1.15,
-    boundary: float = 1.02, copies: int = 3,
+    boundary: float = 1.02, copies: int = 3, least: int = 12,
 ) -> DataFrame:
     """For each query, ``count`` rows of ``vectors`` with (nearly) the largest inner products.
 
@@ -68,9 +139,12 @@ def nearest(
     nearest ones have the largest inner product. Balanced lists of about
     ``list_rows`` vectors are learned from a sample of ``FIT_ROWS``; every vector
     is put in the list of its nearest centre and in up to ``copies`` - 1 others
-    that are at most ``boundary`` times as far. A query reads all lists within
-    ``ratio`` of its nearest centre, and all lists if these hold too few vectors.
-    Queries are compared with all centres, as there are at most ``MOST_LISTS``.
+    that are at most ``boundary`` times as far. A query reads the lists of its
+    ``least`` nearest centres and all within ``ratio`` of the nearest one, and
+    all lists if these hold too few vectors. Near centres are found by a walk
+    over a graph of the centres, which every task holds. Their number grows with
+    the table up to ``FIT_ROWS`` / ``ROWS_PER_CENTRE``; beyond, lists get longer
+    and are compared in several parts.
     Of equal vectors only those that can be in a result, the smallest ``count``
     + 1 ids, are compared.
     """
@@ -106,21 +180,24 @@ def nearest(
     def lifted(values: np.ndarray) -> np.ndarray:
         return np.column_stack([values, np.sqrt(np.maximum(0, longest**2 - (values**2).sum(axis=1)))])
 
-    lowest = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS)
+    # Twice the rows needed lie below this hash, so that no task sends on more than its share.
+    highest = min(2.0**63, 2.0**65 * FIT_ROWS / max(total, 1) - 2.0**63)
+    hashed = F.xxhash64("vec_id")
+    lowest = rows.filter(hashed.cast("double") <= highest).orderBy(hashed, "vec_id").limit(FIT_ROWS)
     sample = matrix(lowest.toArrow().sort_by("vec_id")["embedding"], width)
     if not len(sample):
         return ranked(spark.createDataFrame([], schema))
-    centres = balanced_centres(lifted(sample), min(MOST_LISTS, total // list_rows + 1))
+    lists = min(total // list_rows, len(sample) // ROWS_PER_CENTRE) + 1
+    graph = CentreGraph(balanced_centres(lifted(sample), lists))
+    lists = len(graph.centres)
 
     @F.arrow_udf("array<int>")
     def own_lists(found: pa.Array) -> pa.Array:
-        far = distances(lifted(matrix(found, width)), centres)
-        order = np.argsort(far, axis=1, kind="stable")[:, :copies]
-        near = np.take_along_axis(far, order, axis=1)
-        return pa.array([o[n <= boundary * n[0]] for o, n in zip(order.astype(np.int32), near)], pa.list_(pa.int32()))
+        near = graph.near(lifted(matrix(found, width)), boundary, least)
+        return pa.array([c[far <= boundary * far[0]][:copies] for c, far in near], pa.list_(pa.int32()))
 
     posted = stored(rows.withColumn("lists", own_lists("embedding")), "posting-lists")
-    sizes = np.zeros(len(centres), int)
+    sizes = np.zeros(lists, int)
     for r in posted.groupBy(F.get("lists", F.lit(0)).alias("list")).count().collect():
         sizes[r["list"]] = r["count"]
 
@@ -128,15 +205,15 @@ def nearest(
     def read_lists(found: pa.Array) -> pa.Array:
         points = matrix(found, width)
         points = np.column_stack([points / np.linalg.norm(points, axis=1, keepdims=True) * longest, np.zeros(len(points))])
-        chosen = [np.flatnonzero(far <= ratio * far.min()) for far in distances(points, centres)]
-        everything = np.arange(len(centres))
-        return pa.array([(c if sizes[c].sum() > count else everything).astype(np.int32) for c in chosen], pa.list_(pa.int32()))
+        everything = np.arange(lists)
+        chosen = (c if sizes[c].sum() > count else everything for c, _ in graph.near(points, ratio, least))
+        return pa.array(chosen, pa.list_(pa.int32()))
 
     asked = stored(clean(queries).withColumn("lists", read_lists("embedding")), "vector-queries")
     # Lists are dealt over bins, so that a task sends on one ranking for all lists that it holds.
     part_rows = max(1, PART_VALUES // width)
     parts_needed = int(sizes.sum()) * copies // part_rows + 1
-    bins = min(len(centres), parts_needed)
+    bins = min(lists, parts_needed)
     list_parts, query_parts = -(-parts_needed // bins), asked.count() // part_rows + 1
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -146,9 +223,9 @@ def nearest(
 
     def in_lists(rows: pa.Table, bin_: int) -> np.ndarray:
         """Which lists of the bin each row belongs to or reads."""
-        lists = rows["lists"].combine_chunks()
-        row, number = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-        held = np.zeros((len(lists), -(-len(centres) // bins)), np.float32)
+        numbers = rows["lists"].combine_chunks()
+        row, number = np.repeat(np.arange(len(rows)), numbers.value_lengths().to_numpy()), numbers.flatten().to_numpy()
+        held = np.zeros((len(rows), -(-lists // bins)), np.float32)
         here = number % bins == bin_
         held[row[here], number[here] // bins] = 1
         return held

@@ -13,7 +13,7 @@ from rolegraph.llm.decontamination import find_contamination
 from rolegraph.llm.html_text import Page, extract_articles
 from rolegraph.llm.language import FIT_ROWS, fit_language, sample_texts
 from rolegraph.llm.line_dedup import drop_repeated_lines
-from rolegraph.llm.neighbours import nearest
+from rolegraph.llm.neighbours import CentreGraph, balanced_centres, nearest
 from rolegraph.llm.packing import END_ID, ids_crc32, pack, write_buckets
 from rolegraph.llm.quality import fit_quality
 from rolegraph.llm.sharding import longest_first, shard_documents
@@ -154,11 +154,25 @@ def test_neighbours_equal_a_full_search_on_few_vectors(spark):
     assert not got
 
 
-def test_neighbours_in_many_separate_clusters(spark):
+@pytest.mark.parametrize("width, spread", [(12, 0.2), (32, 0.2), (64, 1.5)])
+def test_walk_over_centres_finds_the_near_ones(width, spread):
+    rng = np.random.default_rng(6)
+    points = np.repeat(rng.normal(size=(40, width)) * 5, 500, axis=0) + rng.normal(size=(20_000, width)) * spread
+    graph, asked = CentreGraph(balanced_centres(points, 800)), points[::40]
+    far = np.linalg.norm(asked[:, None] - graph.centres, axis=2)
+    limit = np.maximum(np.sort(far, axis=1)[:, 11], 1.15 * far.min(axis=1))
+    got = graph.near(asked, ratio=1.15, least=12)
+    shares = [np.isin(np.flatnonzero(f <= most), c).mean() for f, most, (c, _) in zip(far, limit, got)]
+    assert np.mean(shares) > 0.97 and min(shares) > 0.5
+    assert all(np.allclose(f[c], found, atol=1e-2) and (np.diff(found) >= 0).all() for f, (c, found) in zip(far, got))
+
+
+@pytest.mark.parametrize("width", [12, 32, 64])
+def test_neighbours_in_many_separate_clusters(spark, width):
     rng = np.random.default_rng(4)
-    middles = rng.normal(size=(16, 64))
+    middles = rng.normal(size=(16, width))
     middles *= 10 / np.linalg.norm(middles, axis=1, keepdims=True)
-    points = np.repeat(middles, 4000, axis=0) + rng.normal(size=(64_000, 64)) * 0.2
+    points = np.repeat(middles, 4000, axis=0) + rng.normal(size=(64_000, width)) * 0.2
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     ids = pa.array(np.arange(len(points)))
     table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(list(points))}))
