@@ -39,16 +39,16 @@ def segments(path: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[tuple[str, str]], variants: int = 50, prior: float = 0.1, weight: float = 5.0,
-    reject: float = 0.8, similar: float = 2.0,
+    pages: DataFrame, rules: list[tuple[str, str]], prior: float = 0.1, weight: float = 5.0, reject: float = 0.8,
+    similar: float = 2.0,
 ) -> DataFrame:
     """Block or allow each ``url`` by the longest rule that fits, else by its path template.
 
     Each host gets a tree of path segments. A segment becomes the wildcard ``*``
-    if it holds a digit, or if it has fewer than ``weight`` urls and the host has
-    more than ``variants`` different ones below the same parent. Urls that a rule blocks are known to be bad. A
-    branch whose share of them lies within ``similar`` standard errors of its
-    parent's is merged with it. The tree is as deep as the paths, but ends where
+    if it holds a digit or has fewer than ``weight`` urls, however many others
+    stand beside it. Urls that a rule blocks are known to be bad. A branch whose
+    share of them lies within ``similar`` standard errors of its parent's is
+    merged with it. The tree is as deep as the paths, but ends where
     a branch has only bad urls or none, as all below it are alike. The share is smoothed by ``weight`` urls of
     which ``prior`` are bad, and templates with ``reject`` or more are blocked.
 
@@ -79,9 +79,8 @@ def judge_urls(
         # Past its end, a path has one empty segment.
         tree = tree.drop("all", "all_bad").withColumn("segment", F.coalesce(F.get("segments", F.lit(depth)), F.lit("")))
         sizes = tree.groupBy("branch", "segment").agg(F.sum("n").alias("size"), F.sum("bad").alias("size_bad"))
-        many = sizes.groupBy("branch").agg((F.count("*") > variants).alias("many"))
-        name = F.when(F.col("many") & (F.col("size") < weight), F.lit("*")).otherwise(F.col("segment"))
-        sizes = sizes.join(many, "branch").withColumn("below", F.concat("branch", F.lit("/"), name))
+        name = F.when(F.col("size") < weight, F.lit("*")).otherwise(F.col("segment"))
+        sizes = sizes.withColumn("below", F.concat("branch", F.lit("/"), name))
         totals = sizes.groupBy("below").agg(F.sum("size").alias("all"), F.sum("size_bad").alias("all_bad"))
         tree = tree.join(sizes.join(totals, "below").select("branch", "segment", "below", "all", "all_bad"), ["branch", "segment"])
         tree = tree.select(
