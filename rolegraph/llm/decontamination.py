@@ -160,6 +160,16 @@ def passages(text: Column, sought: Windows) -> Column:
     return find(text)
 
 
+def covered_words(spans: Column) -> Column:
+    """How many words lie in at least one of the spans, which may overlap."""
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"])))
+    none = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(in_order, none, lambda so_far, s: F.struct(
+        F.greatest(so_far["end"], s["end"]).alias("end"),
+        (so_far["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(so_far["end"], s["start"]))).alias("n"),
+    ))["n"]
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Find the words of each document that lie in a passage of a benchmark item.
 
@@ -190,10 +200,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     for name, column in zip(names, found):
         scanned = scanned.withColumn(name, column)
     spans = F.concat(*(F.col(f"{name}.spans") for name in names))
-    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
     added = {
         "n_words": F.col("found_0.n_words"),
-        "n_hit": F.size(F.array_distinct(covered)).cast("long"),
+        "n_hit": covered_words(F.col("spans")),
         "items": F.array_sort(F.array_distinct(F.col("spans.item_id"))),
         "spans": F.col("spans"),
     }
