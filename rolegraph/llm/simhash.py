@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from rolegraph.llm.common import stored
 from rolegraph.llm.components import connected_components, local_roots
+from rolegraph.operators.ranking import with_positions
 
 SEED = 42
 #: Children of an inner node of the index.
@@ -98,26 +99,21 @@ class GrayIndex:
             yield query + at, node
 
 
-def linked_fingerprints(prints: DataFrame, distance: int, runs: int) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, distance: int, run_rows: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all ``node`` whose ``print`` is near.
 
-    ``prints`` has one row for each distinct fingerprint. They are cut into
-    ``runs`` equal runs in Gray order; a run's shared bits are one leaf of a
-    small index that tells to which later runs a fingerprint must be compared.
-    Each run is then searched through an index of its own. Of all links found
-    there only enough are returned to keep the same nodes connected.
+    ``prints`` has one row for each distinct fingerprint. They are cut into runs
+    of ``run_rows`` in Gray order; a run's shared bits are one leaf of a small
+    index, 20 bytes for each run, that tells to which later runs a fingerprint
+    must be compared. Each run is then searched through an index of its own. Of
+    all links found there only enough are returned to keep the same nodes
+    connected.
     """
-    dealt = stored(
-        prints.withColumn("rank", gray_rank(F.col("print")))
-        .repartitionByRange(runs, "rank").withColumn("run", F.spark_partition_id()),
-        "gray-runs",
-    )
-    shared = sorted(
-        dealt.groupBy("run").agg(F.bit_and("print").alias("ones"), F.bit_or("print").alias("any")).collect()
-    )
-    names = np.array([r.run for r in shared], np.int32)
-    index = GrayIndex(np.array([r.ones for r in shared], np.int64).view(np.uint64),
-                      np.array([r.any for r in shared], np.int64).view(np.uint64))
+    placed = with_positions(prints.withColumn("rank", gray_rank(F.col("print"))), ["rank"])
+    dealt = stored(placed.select("print", "node", "rank", F.floor(F.col("position") / run_rows).cast("int").alias("run")), "gray-runs")
+    shared = dealt.groupBy("run").agg(F.bit_and("print").alias("ones"), F.bit_or("print").alias("any")).toArrow().sort_by("run")
+    names, ones, any_ones = (shared[c].to_numpy() for c in ("run", "ones", "any"))
+    index = GrayIndex(ones.view(np.uint64), any_ones.view(np.uint64))
 
     @F.arrow_udf("array<int>")
     def visits(found: pa.Array, home: pa.Array) -> pa.Array:
@@ -157,7 +153,7 @@ def linked_fingerprints(prints: DataFrame, distance: int, runs: int) -> DataFram
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, distance: int = 2, runs: int | None = None
+    documents: DataFrame, shingle_words: int = 3, distance: int = 2, run_rows: int = 4096
 ) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by few differing bits.
 
@@ -167,16 +163,14 @@ def near_duplicates(
     like any other. Rows without a ``doc_id`` get the component of their
     fingerprint if a row with one shares it, else null.
 
-    ``runs`` is the number of parts that the distinct fingerprints are cut into,
-    four for each shuffle partition by default.
+    ``run_rows`` distinct fingerprints are compared with each other, and with
+    those that visit them, in one task. Repeated rows are kept and grouped.
     """
-    spark = documents.sparkSession
-    runs = runs or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = stored(
         documents.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")), "fingerprints"
     )
     distinct = found.groupBy("print").agg(F.min("doc_id").alias("node"))
-    links = linked_fingerprints(distinct.filter(F.col("node").isNotNull()), distance, runs)
+    links = linked_fingerprints(distinct.filter(F.col("node").isNotNull()), distance, run_rows)
     components = connected_components(links)
     named = stored(
         distinct.join(components, "node", "left")

@@ -17,7 +17,7 @@ from rolegraph.llm.neighbours import CentreGraph, balanced_centres, nearest
 from rolegraph.llm.packing import END_ID, ids_crc32, pack, write_buckets
 from rolegraph.llm.quality import fit_quality
 from rolegraph.llm.sharding import longest_first, shard_documents
-from rolegraph.llm.simhash import fingerprint, near_duplicates
+from rolegraph.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
 from rolegraph.llm.urls import judge_urls
 
 # Made-up texts, with every odd case: null, empty, repeated rows, ties, a long text, other scripts.
@@ -50,7 +50,7 @@ def test_repeated_lines_stay_in_the_first_document(docs):
 
 
 def test_near_duplicates_match_all_pairs(docs):
-    got = [(r.doc_id, r.fingerprint, r.component_id) for r in near_duplicates(docs, runs=5).collect()]
+    got = [(r.doc_id, r.fingerprint, r.component_id) for r in near_duplicates(docs, run_rows=2).collect()]
     assert sorted(f for _, f, _ in got) == sorted(fingerprint((t or "").encode(), 3) for _, t in TEXTS)
     bits = np.array([f for _, f, _ in got], np.int64).view(np.uint64)
     label = np.array([float("inf") if i is None else i for i, _, _ in got])
@@ -62,6 +62,27 @@ def test_near_duplicates_match_all_pairs(docs):
     assert [c for _, _, c in got] == [None if x == float("inf") else x for x in label.tolist()]
 
 
+def test_links_of_many_fingerprints_match_all_pairs(spark):
+    """Made-up patterns: chains of patterns two bits apart, many of them across runs."""
+    rng = np.random.default_rng(8)
+    bits = [rng.integers(0, 2**64, 300, np.uint64)]
+    for _ in range(6):
+        flips = (np.uint64(1) << rng.integers(0, 64, (2, 300), np.uint64)) * rng.integers(0, 2, (2, 300), np.uint64)
+        bits.append(bits[-1] ^ flips[0] ^ flips[1] ^ (np.uint64(1) << rng.integers(0, 64, 300, np.uint64)) * (rng.random(300) < 0.2).astype(np.uint64))
+    bits = np.unique(np.concatenate(bits))
+    rng.shuffle(bits)
+    prints = spark.createDataFrame(pa.table({"node": np.arange(len(bits)), "print": bits.view(np.int64)}))
+    want = np.arange(len(bits))
+    near = np.bitwise_count(bits[:, None] ^ bits) <= 2
+    while (new := np.where(near, want, len(bits)).min(axis=1)).tolist() != want.tolist():
+        want = new
+    for run_rows in (7, 100, 4096):
+        found = connected_components(linked_fingerprints(prints, 2, run_rows)).collect()
+        got = np.arange(len(bits))
+        got[[r.node for r in found]] = [r.component for r in found]
+        assert got.tolist() == want.tolist()
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 50)] + [(70, 70), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
