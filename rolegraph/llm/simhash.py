@@ -102,13 +102,16 @@ class GrayIndex:
 def linked_fingerprints(prints: DataFrame, distance: int, run_rows: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all ``node`` whose ``print`` is near.
 
-    ``prints`` has one row for each distinct fingerprint. They are cut into runs
-    of ``run_rows`` in Gray order; a run's shared bits are one leaf of a small
-    index, 20 bytes for each run, that tells to which later runs a fingerprint
-    must be compared. Each run is then searched through an index of its own. Of
+    ``prints`` has one row for each distinct fingerprint. They are cut into equal
+    runs in Gray order: four for each shuffle partition, so that all cores have
+    work, and more where a run would exceed ``run_rows``. A run's shared bits are
+    one leaf of a small index, 20 bytes for each run, that tells to which later
+    runs a fingerprint must be compared. Each run is then searched through an index of its own. Of
     all links found there only enough are returned to keep the same nodes
     connected.
     """
+    runs = 4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    run_rows = min(run_rows, prints.count() // runs + 1)
     placed = with_positions(prints.withColumn("rank", gray_rank(F.col("print"))), ["rank"])
     dealt = stored(placed.select("print", "node", "rank", F.floor(F.col("position") / run_rows).cast("int").alias("run")), "gray-runs")
     shared = dealt.groupBy("run").agg(F.bit_and("print").alias("ones"), F.bit_or("print").alias("any")).toArrow().sort_by("run")
@@ -163,8 +166,8 @@ def near_duplicates(
     like any other. Rows without a ``doc_id`` get the component of their
     fingerprint if a row with one shares it, else null.
 
-    ``run_rows`` distinct fingerprints are compared with each other, and with
-    those that visit them, in one task. Repeated rows are kept and grouped.
+    At most ``run_rows`` distinct fingerprints are compared with each other, and
+    with those that visit them, in one task. Repeated rows are kept and grouped.
     """
     found = stored(
         documents.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")), "fingerprints"
