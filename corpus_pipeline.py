@@ -21,31 +21,48 @@ from rolegraph.llm.simhash import near_duplicates
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects.
+
+    Null and empty texts are scored like any other. Without labels nothing is dropped.
+    """
     model = fit_quality(docs, read(spark, sf_dir, "labels"))
     return docs.filter(model.score(F.col("text")) >= GOOD_QUALITY)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep lines that several documents share only in the first of them."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    """Keep lines that several documents share only in the first of them.
+
+    Every row stays, with its other columns unchanged; null texts become empty.
+    """
+    kept = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("whole")))
+    return kept.select(*(F.col("text") if c == "text" else F.col(f"whole.`{c}`") for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates.
+
+    All null and empty texts are one group. Rows without a ``doc_id`` stay, and
+    so do repeated rows of a document that stays.
+    """
     groups = near_duplicates(docs, shingle_words=3, distance=2)
     copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, read(spark, sf_dir, "benchmark"))
-    return found.filter(F.col("n_hit") == 0).select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item.
+
+    Null and empty texts hold none and stay.
+    """
+    found = find_contamination(docs.select("text", F.struct("*").alias("whole")), read(spark, sf_dir, "benchmark"))
+    return found.filter(F.col("n_hit") == 0).select("whole.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and cut it into sequences of up to 2,048 tokens."""
+    """Tokenise what is left and cut it into sequences of up to 2,048 tokens.
+
+    Null and empty texts are one token long, the one that ends each document.
+    """
     return pack(docs, default_tokenizer(), longest=2048)
 
 
