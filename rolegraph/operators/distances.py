@@ -140,80 +140,77 @@ def _near_row_pairs(base: DataFrame, ids: list[str], group_cols: list[str], t: i
     return same.unionByName(oriented)
 
 
+def near_candidates(seqs: DataFrame, key: str, text: str, max_distance: int) -> DataFrame:
+    """Pairs ``(key_a, key_b)``, ``key_a < key_b``, that may lie within ``max_distance`` edits.
+
+    ``seqs`` holds one row per sequence: a unique ``key`` and ``text`` with one
+    character per token. No pair within the distance is missing.
+
+    The shorter text of a pair, ``a``, is cut into ``t + 1`` segments; ``t``
+    edits spoil at most ``t`` of them. Before segment ``i`` (from 0) there are
+    ``i`` others and after it ``t - i``, so if it is the one to look for, at most
+    ``i`` edits lie before it and ``t - i`` after it. That leaves few places of
+    ``b`` where it can stand: those within ``i`` of its own place counted from
+    the start, and within ``t - i`` of it counted from the end. Segments and
+    these pieces meet on (length of ``a``, ``i``, content).
+
+    Texts of at most ``t`` tokens cannot be cut. Two of them are always within
+    ``t`` edits; a longer text within ``t`` edits shares a token with them.
+    """
+    t = int(max_distance)
+    base = seqs.select(F.col(key).alias("k"), F.col(text).alias("s"), F.length(text).alias("n"))
+
+    def cut(i: int, n: Column) -> tuple[Column, Column]:
+        first = F.floor(n * i / (t + 1)).cast("int")
+        return first, F.floor(n * (i + 1) / (t + 1)).cast("int") - first
+
+    def segment(i: int) -> Column:
+        first, size = cut(i, F.col("n"))
+        return F.struct(F.lit(i).alias("i"), F.substring("s", first + 1, size).alias("piece"))
+
+    def places(i: int) -> Column:
+        (first, size), longer = cut(i, F.col("na")), F.col("n") - F.col("na")
+        low = F.greatest(first - i, first + longer - (t - i), F.lit(0))
+        high = F.least(first + i, first + longer + (t - i), F.col("n") - size)
+        return F.struct(F.lit(i).alias("i"), size.alias("size"), low.alias("low"), high.alias("high"))
+
+    long = base.where(F.col("n") > t)
+    segments = long.select(F.col("k").alias("ka"), F.col("n").alias("na"), F.inline(F.array(*map(segment, range(t + 1)))))
+    lengths = F.sequence(F.greatest(F.col("n") - t, F.lit(t + 1)), F.col("n"))
+    pieces = (
+        long.select("k", "s", "n", F.explode(lengths).alias("na"))
+        .select("k", "s", "n", "na", F.inline(F.filter(F.array(*map(places, range(t + 1))), lambda p: p["low"] <= p["high"])))
+        .select("k", "s", "n", "na", "i", "size", F.explode(F.sequence("low", "high")).alias("at"))
+        .select(F.col("k").alias("kb"), F.col("n").alias("nb"), "na", "i", F.substring("s", F.col("at") + 1, F.col("size")).alias("piece"))
+        .distinct()
+    )
+    cut_pairs = segments.join(pieces, ["na", "i", "piece"]).where((F.col("na") < F.col("nb")) | (F.col("ka") < F.col("kb")))
+
+    tokens = F.array_distinct(F.transform(F.sequence(F.lit(1), F.col("n")), lambda at: F.substring("s", at, F.lit(1))))
+    short = base.where(F.col("n") <= t)
+    shared = short.where(F.col("n") > 0).select(F.col("k").alias("ka"), F.col("n").alias("na"), F.explode(tokens).alias("token")).join(
+        long.where(F.col("n") <= 2 * t).select(F.col("k").alias("kb"), F.col("n").alias("nb"), F.explode(tokens).alias("token")), "token"
+    ).where(F.col("nb") - F.col("na") <= t)
+    return (
+        cut_pairs.select("ka", "kb").unionByName(shared.select("ka", "kb"))
+        .select(F.least("ka", "kb").alias("key_a"), F.greatest("ka", "kb").alias("key_b")).distinct()
+        .unionByName(all_pairs(short.select("k"), ["k"]).select(F.col("a_k").alias("key_a"), F.col("b_k").alias("key_b")))
+    )
+
+
 def near_sequence_pairs(seqs: DataFrame, key: str, sym: str, max_distance: int) -> DataFrame:
     """Pairs of distinct sequences whose edit distance is at most ``max_distance``.
 
     ``seqs`` holds one row per distinct sequence: a unique ``key`` and its
     symbols ``sym`` (one character per token). Returns
-    ``(key_a, key_b, distance)`` with ``key_a < key_b``.
-
-    Candidates come from the pigeonhole rule, so no qualifying pair is lost:
-    cut ``a`` into ``t + 1`` disjoint segments; ``t`` edits can spoil at most
-    ``t`` of them, so one segment occurs unchanged in ``b``, shifted by at most
-    ``t`` positions. Segments of ``a`` are joined with the substrings of ``b``
-    on (length, content, position bucket), an equi-join whose work grows with
-    the data rather than with its square. A sequence shorter than ``t + 1``
-    has empty segments and meets, instead, every sequence whose length is
-    within ``t`` of its own. The exact bounded ``levenshtein`` then decides.
+    ``(key_a, key_b, distance)`` with ``key_a < key_b``. Candidates come from
+    :func:`near_candidates`; the exact bounded ``levenshtein`` then decides.
     """
-    t = int(max_distance)
-    parts = t + 1
-    base = seqs.select(F.col(key).alias("k"), F.col(sym).alias("s"), F.length(F.col(sym)["text"]).alias("n"))
-
-    # Segment i of a covers [floor(i*n/parts), floor((i+1)*n/parts)).
-    def cut(i):
-        lo = F.floor(F.col("n") * i / parts).cast("int")
-        hi = F.floor(F.col("n") * (i + 1) / parts).cast("int")
-        return F.struct(lo.alias("p"), (hi - lo).alias("len"), F.substring(F.col("s.text"), lo + 1, hi - lo).alias("c"))
-
-    segs = base.where(F.col("n") >= parts).select(
-        "k", "n", F.explode(F.array(*[cut(i) for i in range(parts)])).alias("g")
-    )
-    width = parts  # position buckets of t + 1 positions
-    probes = segs.select(
-        F.col("k").alias("ka"),
-        F.col("n").alias("na"),
-        F.col("g.len").alias("len"),
-        F.col("g.c").alias("c"),
-        F.col("g.p").alias("pa"),
-        F.explode(
-            F.sequence(F.floor((F.col("g.p") - t) / width).cast("int"), F.floor((F.col("g.p") + t) / width).cast("int"))
-        ).alias("bucket"),
-    )
-    # Substrings of b at every position, for every segment length a partner of
-    # its length could use (partners differ in length by at most t).
-    lens = F.sequence(
-        F.greatest(F.floor((F.col("n") - t) / parts).cast("int"), F.lit(1)), F.ceil((F.col("n") + t) / parts).cast("int")
-    )
-    subs = base.select("k", "s", "n", F.explode(lens).alias("len")).where(F.col("len") <= F.col("n"))
-    subs = subs.select(
-        F.col("k").alias("kb"),
-        F.col("n").alias("nb"),
-        "len",
-        F.explode(F.sequence(F.lit(0), F.col("n") - F.col("len"))).alias("pb"),
-        "s",
-    ).select("kb", "nb", "len", "pb", F.substring("s.text", F.col("pb") + 1, F.col("len")).alias("c"))
-    subs = subs.withColumn("bucket", F.floor(F.col("pb") / width).cast("int"))
-    long_pairs = (
-        probes.join(subs, ["len", "c", "bucket"])
-        .where((F.abs(F.col("pa") - F.col("pb")) <= t) & (F.abs(F.col("na") - F.col("nb")) <= t))
-        .where(F.col("ka") != F.col("kb"))
-        .select("ka", "kb")
-    )
-    # Sequences too short to cut: meet every sequence of a nearby length.
-    short = base.where(F.col("n") < parts).select(
-        F.col("k").alias("ka"), F.explode(F.sequence(F.greatest(F.col("n") - t, F.lit(0)), F.col("n") + t)).alias("nb")
-    )
-    short_pairs = short.join(base.select(F.col("k").alias("kb"), F.col("n").alias("nb")), "nb").where(
-        F.col("ka") != F.col("kb")
-    ).select("ka", "kb")
-    cands = long_pairs.unionByName(short_pairs).select(
-        F.least("ka", "kb").alias("key_a"), F.greatest("ka", "kb").alias("key_b")
-    ).distinct()
-    syms = base.select("k", "s")
+    syms = seqs.select(F.col(key).alias("k"), F.col(sym).alias("s"))
     scored = (
-        cands.join(syms.withColumnRenamed("k", "key_a").withColumnRenamed("s", "sa"), "key_a")
+        near_candidates(syms.withColumn("text", F.col("s.text")), "k", "text", max_distance)
+        .join(syms.withColumnRenamed("k", "key_a").withColumnRenamed("s", "sa"), "key_a")
         .join(syms.withColumnRenamed("k", "key_b").withColumnRenamed("s", "sb"), "key_b")
-        .withColumn("distance", symbol_distance(F.col("sa"), F.col("sb"), t))
+        .withColumn("distance", symbol_distance(F.col("sa"), F.col("sb"), int(max_distance)))
     )
     return scored.where(F.col("distance") >= 0).select("key_a", "key_b", F.col("distance").cast("int"))

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from rolegraph.operators import kmedoids as kmed
-from rolegraph.operators.distances import all_pairs, sequence_distances
+from rolegraph.operators.distances import all_pairs, near_candidates, sequence_distances
 
 
 def lev(a, b):
@@ -159,3 +159,21 @@ def test_near_pairs_blocking_loses_nothing(spark):
             if d <= t:
                 want[(a[0], a[1], b[0], b[1])] = d
         assert got == want
+
+
+def test_candidates_per_near_pair_stay_few_as_the_table_grows(spark):
+    rnd = random.Random(4)
+
+    def ratio(n):
+        texts = set()
+        while len(texts) < n:
+            s = "".join(rnd.choice("abcdefghij") for _ in range(rnd.randint(24, 30)))
+            at = rnd.randrange(20)
+            texts |= {s, s[:at] + "x" + s[at + 1:], s[:at] + s[at + 2:]}
+        df = spark.createDataFrame([(s,) for s in sorted(texts)], "s string")
+        got = {(r.key_a, r.key_b) for r in near_candidates(df, "s", "s", 3).collect()}
+        families = sum(lev(a, b) <= 3 for a, b in got)
+        assert families >= n * 0.9
+        return len(got) / families
+
+    assert ratio(300) < 1.5 and ratio(3000) < 1.5
