@@ -305,14 +305,16 @@ def class_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.cluster_rosters(style_classes(spark, data_dir), "label", ["team", "season"])
 
 
+def class_medoids(signatures: DataFrame) -> DataFrame:
+    """``(features, label)``: the medoid of each style class, at most five rows."""
+    labelled = label_signatures(signatures, style_kmedoids_of(signatures))
+    return labelled.where(F.col("_key") == F.col("_medoid")).select("features", "label").distinct()
+
+
 def teams_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signature rows equal to a class medoid, with that class's label."""
     sigs = signature_load(spark, data_dir).persist()
-    clusters = style_kmedoids_of(sigs)
-    labelled = label_signatures(sigs, clusters)
-    medoids = labelled.where(F.col("_key") == F.col("_medoid")).select(
-        F.col("features"), F.col("label")
-    ).distinct()
+    medoids = class_medoids(sigs)
     return rel.entities_by_sequence(sigs, medoids, "features").select("label", "source_file", "idx", "team", "season")
 
 
