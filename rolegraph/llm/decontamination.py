@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from rolegraph.llm.common import stored
 
 #: Longest shingle by which windows are looked up, in words.
 SHINGLE = 3
-#: Benchmark text that one pass over the documents looks for, in bytes.
-BLOCK_BYTES = 4 << 20
+#: Groups of words, by hash, whose frequency in the documents is counted.
+WORD_GROUPS = 1 << 14
+#: Largest filter of window keys that goes to all tasks, as a power of two of its bits (16 MB).
+FILTER_POWER = 27
+#: Words that are searched at a time; a longer text is searched alone.
+PART_WORDS = 1 << 19
 
 _WORD = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 _TO_WORDS = bytes(c if c in _WORD else ord(" ") for c in bytes(range(256)).lower())
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # odd and irregular, so that products spread over all bits
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -24,140 +32,143 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TO_WORDS).split()
 
 
-def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of ``counts[i]`` entries of row i: i, and the entry's number in the row."""
-    row = np.repeat(np.arange(len(counts)), counts)
-    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+def in_parts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive texts as (number of the first, hashes of all words, words of each text)."""
+    first, hashes, held = 0, [], 0
+    for k, text in enumerate(texts.cast(pa.binary())):
+        found = words(text.as_py())
+        hashes.append(np.fromiter(map(crc32, found), np.uint32, len(found)))
+        held += len(found)
+        if held >= PART_WORDS or k == len(texts) - 1:
+            yield first, np.concatenate(hashes), np.array([len(h) for h in hashes])
+            first, hashes, held = k + 1, [], 0
+
+
+def word_weights(documents: DataFrame) -> np.ndarray:
+    """How common the words of each group are in all documents, on a logarithmic scale."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(WORD_GROUPS, np.int64)
+        for batch in batches:
+            for _, hashes, _ in in_parts(batch.column(0)):
+                totals += np.bincount(hashes % WORD_GROUPS, minlength=WORD_GROUPS)
+        held = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], ["words", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "words long, n long").groupBy("words").agg(F.sum("n").alias("n"))
+    totals = np.zeros(WORD_GROUPS)
+    for row in counted.collect():
+        totals[row.words] = row.n
+    return np.log1p(totals)
 
 
-class Windows:
-    """The distinct word windows of a block of benchmark items.
+def window_keys(hashes: np.ndarray, counts: np.ndarray, length: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and key of every window of ``length`` words that lies within one text.
 
-    ``codes`` holds the word numbers of each window, filled up with -1.
+    The key stands for the window's rarest shingle, its place in the window and
+    the window's length. Equal windows have equal keys, wherever they stand:
+    with shingles ordered by rarity, the first one is all the prefix that two
+    windows must share to be equal.
     """
+    short, n = min(SHINGLE, length), len(hashes) - length + 1
+    if n <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    shingles = len(hashes) - short + 1
+    code, weight = np.zeros(shingles, np.uint64), np.zeros(shingles)
+    common = weights[hashes % WORD_GROUPS]
+    for k in range(short):
+        code = (code ^ hashes[k : k + shingles]) * _MIX
+        weight += common[k : k + shingles]
+    rarest, lowest, place = code[:n].copy(), weight[:n].copy(), np.zeros(n, np.uint64)
+    for k in range(1, length - short + 1):
+        c, w = code[k : k + n], weight[k : k + n]
+        better = (w < lowest) | ((w == lowest) & (c < rarest))
+        np.copyto(rarest, c, where=better)
+        np.copyto(lowest, w, where=better)
+        place[better] = k
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes))
+    start = np.flatnonzero(left[:n] >= length)
+    key = (rarest[start] ^ (place[start] * np.uint64(64) + np.uint64(length))) * _MIX
+    return start, (key ^ (key >> np.uint64(32))) * _MIX
+
+
+def item_windows(benchmark: DataFrame, size: int, weights: np.ndarray) -> DataFrame:
+    """The different windows of each item: ``item_id``, ``window`` (its words), ``length`` and ``key``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                found = words(text.as_py())
+                length = min(size, len(found))
+                hashes = np.fromiter(map(crc32, found), np.uint32, len(found))
+                starts, keys = window_keys(hashes, np.array([len(found)]), length, weights) if found else ([], [])
+                for k in range(0, len(starts), PART_WORDS):
+                    part = starts[k : k + PART_WORDS].tolist()
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([item] * len(part), pa.string()),
+                        pa.array([b" ".join(found[s : s + length]) for s in part], pa.binary()),
+                        pa.array([length] * len(part), pa.int32()),
+                        pa.array(keys[k : k + PART_WORDS].view(np.int64)),
+                    ], ["item_id", "window", "length", "key"])
+
+    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull())
+    cuts = items.select(F.col("item_id").cast("string"), "text").mapInArrow(
+        cut, "item_id string, window binary, length int, key long")
+    return cuts.distinct()
+
+
+def key_filter(windows: DataFrame) -> tuple[np.ndarray, int]:
+    """A bit for every window's key, at its leading bits: (bytes, how many bits lead).
+
+    It has at least 16 bits for each window up to a size of 16 MB. More windows
+    only let more places through, which the join then rejects.
+    """
+    power = min(FILTER_POWER, max(15, (16 * windows.count()).bit_length()))
+    place = F.shiftrightunsigned("key", 64 - power) + 1
+    maps = windows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(1 << (power - 3), np.uint8)
+    for row in maps.collect():
+        part = np.frombuffer(bytes(row.bits), np.uint8)
+        bits[(row.part - 1) * len(part) :][: len(part)] = part
+    return bits, power
 
-    def __init__(self, rows: list[tuple[str, bytes]], size: int):
-        self.items = [item for item, _ in rows]
-        self.vocabulary: dict[bytes, int] = {}
-        found = []
-        for k, (_, text) in enumerate(rows):
-            numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            cuts = {tuple(numbers[i : i + size]) for i in range(max(1, len(numbers) - size + 1))}
-            found += [(k, window) for window in sorted(cuts - {()})]
-        self.item = np.array([k for k, _ in found], np.int64)
-        self.lengths = np.array([len(w) for _, w in found], np.int64)
-        self.codes = np.array([w + (-1,) * (size - len(w)) for _, w in found], np.int32).reshape(-1, size)
-        #: By length of windows: shingle length, their rows, and all their shingles in order.
-        self.held = {}
-        for length in map(int, np.unique(self.lengths)):
-            rows_ = np.flatnonzero(self.lengths == length)
-            short = min(SHINGLE, length)
-            held = np.stack([self.shingles(w[:length], short) for w in self.codes[rows_]])
-            self.held[length] = short, rows_, held
-        self.lookups: list[tuple] = []
-
-    def order_by_rarity(self, frequency: dict[int, int]) -> None:
-        """Choose the shingle to look each window up by: the one that documents hold least often.
-
-        A text that contains a window contains each of its shingles, so with
-        shingles ordered by rarity the first one is all the prefix that must match.
-        """
-        for length, (short, rows, held) in self.held.items():
-            often = np.array([frequency.get(c, 0) for c in held.ravel().tolist()]).reshape(held.shape)
-            offset = often.argmin(axis=1)
-            rarest = held[np.arange(len(rows)), offset]
-            order = np.argsort(rarest, kind="stable")
-            self.lookups.append((length, short, rarest[order], rows[order], offset[order]))
-        self.held = {}
-
-    def shingles(self, numbers: np.ndarray, length: int) -> np.ndarray:
-        """A code for the ``length`` words from each place on; 0 if one is not in the vocabulary."""
-        places = max(0, len(numbers) - length + 1)
-        code, known = np.zeros(places, np.int64), np.ones(places, bool)
-        for k in range(length):
-            part = numbers[k : k + places]
-            code = code * (len(self.vocabulary) + 1) + part
-            known &= part > 0
-        return np.where(known, code, 0)
-
-    def numbers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The word numbers of all texts, each text followed by a 0, and how many words each has."""
-        get, parts, counts = self.vocabulary.get, [np.zeros(0, np.int64)], []
-        for text in texts.cast(pa.binary()):
-            found = words(text.as_py())
-            parts += [np.fromiter(map(get, found, repeat(0)), np.int64, len(found)), np.zeros(1, np.int64)]
-            counts.append(len(found))
-        return np.concatenate(parts), np.array(counts, np.int64)
-
-    def occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (window, first word) for every place that holds a whole window."""
-        windows, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for length, short, rarest, rows, offset in self.lookups:
-            here = self.shingles(numbers, short)
-            at = np.flatnonzero(np.isin(here, rarest))
-            first, last = (np.searchsorted(rarest, here[at], side) for side in ("left", "right"))
-            hit, nth = ragged(last - first)
-            found = first[hit] + nth
-            window, start = rows[found], at[hit] - offset[found]
-            fits = (start >= 0) & (start + length <= len(numbers))
-            window, start = window[fits], start[fits]
-            for k in range(length):
-                same = numbers[start + k] == self.codes[window, k]
-                window, start = window[same], start[same]
-            windows.append(window)
-            starts.append(start)
-        return np.concatenate(windows), np.concatenate(starts)
-
-
-def shingle_frequencies(documents: DataFrame, sought: Windows) -> dict[int, int]:
-    """How often each shingle of the windows occurs in all documents."""
-    wanted = {short: np.unique(np.concatenate([h.ravel() for s, _, h in sought.held.values() if s == short]))
-              for short in {s for s, _, _ in sought.held.values()}}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {short: np.zeros(len(codes), np.int64) for short, codes in wanted.items()}
+def candidates(documents: DataFrame, lengths: list[int], weights: np.ndarray, bits: np.ndarray, power: int) -> DataFrame:
+    """Places of the documents that may hold a window: ``digest`` of the text, ``start`` and ``window``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, _ = sought.numbers(batch.column(0))
-            for short, codes in wanted.items():
-                here = sought.shingles(numbers, short)
-                here = here[np.isin(here, codes)]
-                totals[short] += np.bincount(np.searchsorted(codes, here), minlength=len(codes))
-        for short, codes in wanted.items():
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(totals[short])], ["shingle", "n"])
-
-    counted = documents.select("text").mapInArrow(count, "shingle long, n long")
-    return {r.shingle: r.n for r in counted.groupBy("shingle").agg(F.sum("n").alias("n")).collect()}
-
-
-FOUND = "struct<n_words: long, spans: array<struct<item_id: string, start: long, end: long>>>"
-
-
-def passages(text: Column, sought: Windows) -> Column:
-    """Number of words of each text, and the word spans that each item's windows cover."""
-
-    @F.arrow_udf(FOUND)
-    def find(texts: pa.Array) -> pa.Array:
-        numbers, counts = sought.numbers(texts)
-        begins = np.cumsum(counts + 1) - counts - 1
-        window, start = sought.occurrences(numbers)
-        item, end = sought.item[window], start + sought.lengths[window]
-        row = np.searchsorted(begins, start, "right") - 1
-        order = np.lexsort((start, item, row))
-        item, start, end, row = item[order], start[order], end[order], row[order]
-        # Join overlapping windows of an item, which are all equally long.
-        new = np.ones(len(item), bool)
-        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
-        head = np.flatnonzero(new)
-        end = np.maximum.reduceat(end, head) if len(head) else end
-        item, row, start = item[head], row[head], start[head]
-        spans = pa.StructArray.from_arrays(
-            [pa.array(sought.items, pa.string()).take(pa.array(item)), pa.array(start - begins[row]),
-             pa.array(end - begins[row])], ["item_id", "start", "end"])
-        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(counts)))])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)
-        return pa.StructArray.from_arrays([pa.array(counts), lists], ["n_words", "spans"])
-
-    return find(text)
+            digests, texts = batch.column(0), batch.column(1)
+            for first, hashes, counts in in_parts(texts):
+                ends = np.cumsum(counts)
+                for length in lengths:
+                    start, key = window_keys(hashes, counts, length, weights)
+                    key = (key >> np.uint64(64 - power)).astype(np.int64)
+                    start = start[(bits[key >> 3] >> (key & 7).astype(np.uint8)) & 1 == 1]
+                    row = np.searchsorted(ends, start, "right")
+                    start = start - (ends - counts)[row]
+                    held, found, current = [], [], -1
+                    for r, s in zip(row.tolist(), start.tolist()):
+                        if r != current:
+                            found, current = words(texts[first + r].cast(pa.binary()).as_py()), r
+                        held.append(b" ".join(found[s : s + length]))
+                    yield pa.RecordBatch.from_arrays(
+                        [digests.take(pa.array(first + row)), pa.array(start), pa.array(held, pa.binary())],
+                        ["digest", "start", "window"])
+
+    texts = documents.filter(F.col("text").isNotNull()).select(F.md5("text").alias("digest"), "text")
+    return texts.mapInArrow(search, "digest string, start long, window binary").distinct()
+
+
+def joined_spans(found: DataFrame) -> DataFrame:
+    """Join the spans (``start``, ``end``) of each text and item that overlap or touch."""
+    earlier = Window.partitionBy("digest", "item_id").orderBy("start", "end")
+    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    numbered = found.withColumn("apart", apart).withColumn(
+        "span", F.sum("apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("digest", "item_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
 
 
 def covered_words(spans: Column) -> Column:
@@ -170,6 +181,11 @@ def covered_words(spans: Column) -> Column:
     ))["n"]
 
 
+@F.arrow_udf(LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    return pa.array([len(words(text.as_py())) for text in texts.cast(pa.binary())], pa.int64())
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Find the words of each document that lie in a passage of a benchmark item.
 
@@ -179,32 +195,28 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     ``n_hit`` (words inside a passage), ``items`` (sorted ``item_id`` strings)
     and ``spans`` (``item_id``, first word, word after the last); such columns
     in the input are replaced. Null texts have no words; items without words or
-    without an ``item_id`` match nothing.
+    without an ``item_id`` match nothing. Repeated rows each get the same result.
 
-    The benchmark is the set of queries: it is taken in blocks of about
-    ``BLOCK_BYTES`` bytes of text, and each block goes to all tasks and is
-    searched for in all documents. Documents are not shuffled.
+    Documents are read three times, however large the benchmark is: to count
+    words, to look up the rarest shingle of every window in a filter of bounded
+    size, and to attach what was found. Only places that pass the filter are
+    shuffled, to be compared word for word with the windows of the benchmark.
     """
-    items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("item_id").cast("string").alias("item_id"), F.encode("text", "UTF-8").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    found = []
-    for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        sought = Windows(sorted((r.item_id, bytes(r.text)) for r in rows), window_words)
-        sought.order_by_rarity(shingle_frequencies(documents, sought))
-        found.append(passages(F.col("row.text"), sought))
-    names = [f"found_{k}" for k in range(blocks)]
-    scanned = documents.select(F.struct("*").alias("row"))
-    for name, column in zip(names, found):
-        scanned = scanned.withColumn(name, column)
-    spans = F.concat(*(F.col(f"{name}.spans") for name in names))
+    weights = word_weights(documents)
+    windows = stored(item_windows(benchmark, window_words, weights), "benchmark-windows")
+    lengths = sorted(r.length for r in windows.select("length").distinct().collect())
+    places = candidates(documents, lengths, weights, *key_filter(windows))
+    found = places.join(windows, "window").select("digest", "item_id", "start", (F.col("start") + F.col("length")).alias("end"))
+    spans = F.array_sort(F.collect_list(F.struct("item_id", "start", "end")))
+    hits = stored(joined_spans(found).groupBy("digest").agg(spans.alias("spans")), "benchmark-passages")
+
+    rows = documents.select(F.struct("*").alias("row"), F.md5("text").alias("digest")).join(hits, "digest", "left")
+    spans = F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType))
     added = {
-        "n_words": F.col("found_0.n_words"),
-        "n_hit": covered_words(F.col("spans")),
-        "items": F.array_sort(F.array_distinct(F.col("spans.item_id"))),
-        "spans": F.col("spans"),
+        "n_words": word_count("row.text"),
+        "n_hit": covered_words(spans),
+        "items": F.array_sort(F.array_distinct(spans["item_id"])),
+        "spans": spans,
     }
     kept = [F.col(f"row.`{c}`") for c in documents.columns if c not in added]
-    return scanned.withColumn("spans", spans).select(*kept, *(c.alias(name) for name, c in added.items()))
+    return rows.select(*kept, *(c.alias(name) for name, c in added.items()))
