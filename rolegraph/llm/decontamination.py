@@ -118,15 +118,15 @@ def item_windows(benchmark: DataFrame, size: int, weights: np.ndarray) -> DataFr
 
 
 def key_filter(windows: DataFrame) -> tuple[np.ndarray, int]:
-    """A bit for every window's key, at its leading bits: (bytes, how many bits lead).
+    """Two bits for every window's key, at its first and its last bits: (bytes, how many bits tell the place).
 
-    It has at least 16 bits for each window up to a size of 16 MB. More windows
+    It has at least 256 bits for each window up to a size of 16 MB. More windows
     only let more places through, which the join then rejects.
     """
-    power = min(FILTER_POWER, max(15, (16 * windows.count()).bit_length()))
-    place = F.shiftrightunsigned("key", 64 - power) + 1
-    maps = windows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    power = min(FILTER_POWER, max(15, (256 * windows.count()).bit_length()))
+    places = F.array(F.shiftrightunsigned("key", 64 - power) + 1, F.col("key").bitwiseAND((1 << power) - 1) + 1)
+    maps = windows.select(F.explode(places).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     bits = np.zeros(1 << (power - 3), np.uint8)
     for row in maps.collect():
         part = np.frombuffer(bytes(row.bits), np.uint8)
@@ -134,6 +134,15 @@ def key_filter(windows: DataFrame) -> tuple[np.ndarray, int]:
     return bits, power
 
 
+def passes(keys: np.ndarray, bits: np.ndarray, power: int) -> np.ndarray:
+    """Indices of the keys that have both their bits in the filter."""
+    left = np.arange(len(keys))
+    for place in (lambda k: k >> np.uint64(64 - power), lambda k: k & np.uint64((1 << power) - 1)):
+        at = place(keys[left]).astype(np.int64)
+        left = left[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+    return left
+
+
 def candidates(documents: DataFrame, lengths: list[int], weights: np.ndarray, bits: np.ndarray, power: int) -> DataFrame:
     """Places of the documents that may hold a window: ``digest`` of the text, ``start`` and ``window``."""
 
@@ -144,8 +153,7 @@ def candidates(documents: DataFrame, lengths: list[int], weights: np.ndarray, bi
                 ends = np.cumsum(counts)
                 for length in lengths:
                     start, key = window_keys(hashes, counts, length, weights)
-                    key = (key >> np.uint64(64 - power)).astype(np.int64)
-                    start = start[(bits[key >> 3] >> (key & 7).astype(np.uint8)) & 1 == 1]
+                    start = start[passes(key, bits, power)]
                     row = np.searchsorted(ends, start, "right")
                     start = start - (ends - counts)[row]
                     held, found, current = [], [], -1
