@@ -56,6 +56,22 @@ def test_resolve_members_short_keys_and_bands(spark):
     assert got == {1: ("Ash,Al", 2011, 1), 3: ("Ash,Al", 2011, 1)}
 
 
+def test_resolve_members_broadcasts_no_names(spark, sf_small):
+    """Names cut into pieces outgrow the role sheets many times, so neither the driver nor a task may hold them whole."""
+    plan = sig.resolved_members(spark, sf_small)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sections = [part for part in plan.split("\n\n") if ") BroadcastExchange" in part]
+    assert not [part for part in sections if "_name#" in part]
+
+
+def test_resolve_members_ambiguous(spark):
+    members = spark.createDataFrame([(1, 1, "sh", 2010), (1, 2, "h,", 2010), (1, 3, "sh", 2010), (1, 4, "", 2010)],
+                                    "row_id long, slot int, surname string, start_year int")
+    found = mem.resolve_members(members, spark.createDataFrame(ROLES, ROLE_SHEETS), keep_unmatched=True, ambiguous="several")
+    assert sorted((r.slot, r.player, r.several) for r in found.collect()) == [
+        (1, "Ash,Al", True), (2, "Ash,Al", False), (3, "Ash,Al", True), (4, None, False)]
+
+
 def test_qualify_and_scale(spark):
     rows = [(2010, 51, 816.0), (2016, 60, 1200.0), (2012, 50, 1000.0), (2012, 60, 900.0), (2009, 60, 1200.0),
             (2012, 0, 0.0), (2012, 60, None)]
