@@ -6,6 +6,7 @@ import pytest
 
 from rolegraph.operators import kmedoids as kmed
 from rolegraph.operators.distances import all_pairs, near_candidates, sequence_distances
+from rolegraph.plans import styles
 
 
 def lev(a, b):
@@ -177,3 +178,17 @@ def test_candidates_per_near_pair_stay_few_as_the_table_grows(spark):
         return len(got) / families
 
     assert ratio(300) < 1.5 and ratio(3000) < 1.5
+
+
+def test_distances_are_measured_in_the_tasks_of_a_shuffle(spark, sf_small):
+    """Few rows make many pairs: a broadcast would leave them to the few tasks that read the file."""
+    for query in (styles.signature_token_distances, styles.signature_text_distances, styles.season_signature_distances):
+        plan = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_distances_of_many_equal_sequences(spark):
+    rows = [(i, [8]) for i in range(300)] + [(300, [8, 1]), (301, [])]
+    df = spark.createDataFrame(rows, "id int, seq array<int>")
+    found = sequence_distances(df, ["id"], "seq").groupBy("distance").count().collect()
+    assert {r["distance"]: r["count"] for r in found} == {0: 300 * 299 // 2, 1: 600, 2: 1}
