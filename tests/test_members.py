@@ -64,6 +64,16 @@ def test_resolve_members_broadcasts_no_names(spark, sf_small):
     assert not [part for part in sections if "_name#" in part]
 
 
+def test_audit_shuffles_keys_and_names_of_any_size(spark, sf_small):
+    """Small tables tempt Spark to broadcast them once it has run a part of the plan; only the beginnings may be."""
+    audit = sig.member_match_audit(spark, sf_small)
+    assert audit.count() > 0
+    audit.collect()
+    final = audit._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in final
+    assert final.count("BroadcastHashJoin") == 1
+
+
 def test_resolve_members_ambiguous(spark):
     members = spark.createDataFrame([(1, 1, "sh", 2010), (1, 2, "h,", 2010), (1, 3, "sh", 2010), (1, 4, "", 2010)],
                                     "row_id long, slot int, surname string, start_year int")
