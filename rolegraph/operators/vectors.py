@@ -69,6 +69,10 @@ def project(features: Column, components: np.ndarray, names: Sequence[str]) -> l
 
 #: Distinct points that the start of a fit is chosen from.
 START_ROWS = 4096
+#: Points that one task of a round takes. With fewer, a round is mostly the start of tasks.
+TASK_ROWS = 20_000
+#: Rows whose whole numbers are added up at once: below 2**53, so exact in doubles.
+EXACT_ROWS = 1 << 22
 #: Numbers are added up as whole multiples of this share of a power of two above the largest one.
 UNIT = 2.0**-30
 
@@ -113,18 +117,20 @@ def _round_sums(points: DataFrame, features: str, centres: dict[int, np.ndarray]
         n = {k: np.zeros(len(c), np.int64) for k, c in centres.items()}
         sums = {k: np.zeros((2, len(c), width), np.int64) for k, c in centres.items()}
         far = {k: [(-1.0, [0.0] * width)] * len(c) for k, c in centres.items()}
-        for batch in batches:
-            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+        for rows in (part for batch in batches for part in _slices(batch, width)):
             high = np.rint(rows / (scale * UNIT))
-            parts = high.astype(np.int64), np.rint((rows / (scale * UNIT) - high) / UNIT).astype(np.int64)
+            parts = high, np.rint((rows / (scale * UNIT) - high) / UNIT)
             for k, own in centres.items():
                 squares = _squares(rows, own)
                 near = squares.argmin(axis=1)
                 squares = squares[np.arange(len(rows)), near]
                 n[k] += np.bincount(near, minlength=len(own))
                 for total, part in zip(sums[k], parts):
-                    np.add.at(total, near, part)
-                order = np.lexsort((*rows.T[::-1], squares))
+                    total += np.stack([np.bincount(near, x, len(own)) for x in part.T], axis=1).astype(np.int64)
+                most = np.full(len(own), -1.0)
+                np.maximum.at(most, near, squares)
+                ends = np.flatnonzero(squares == most[near])
+                order = ends[np.lexsort((*rows[ends].T[::-1], squares[ends]))]
                 last = np.full(len(own), -1)
                 last[near[order]] = order
                 for c in np.flatnonzero(last >= 0):
@@ -142,6 +148,11 @@ def _round_sums(points: DataFrame, features: str, centres: dict[int, np.ndarray]
         F.sum(F.col("low").cast("decimal(20,0)")).alias("low"), F.max(F.struct("far", "point")).alias("far"))
 
 
+def _slices(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return (rows[first:first + EXACT_ROWS] for first in range(0, len(rows), EXACT_ROWS))
+
+
 def _plain(value):
     return value.item() if isinstance(value, np.generic) else value
 
@@ -171,9 +182,11 @@ def fit_kmeans(df: DataFrame, features: str, ks: Sequence[int], seed: int = 1) -
     chosen from the ``START_ROWS`` distinct points with the lowest hashes, and
     sums are exact, so a fit depends on the points and the seed alone: not on
     their order, their number of partitions or the cluster. Points are never
-    sorted.
+    sorted. A fit can take hundreds of rounds, so points are first dealt over as
+    many tasks as they keep busy.
     """
-    points = df.select(F.col(features).cast("array<double>").alias(features)).persist()
+    given = df.select(F.col(features).cast("array<double>").alias(features)).persist()
+    points = given.repartition(max(1, -(-given.count() // TASK_ROWS))).persist()
     try:
         # Hashes in single precision, then order by value: the last digits of a point change neither.
         rough = F.xxhash64(F.col(features).cast("array<float>"))
@@ -197,6 +210,7 @@ def fit_kmeans(df: DataFrame, features: str, ks: Sequence[int], seed: int = 1) -
             active = {k: m for k, m in moved.items() if k not in rests}
     finally:
         points.unpersist()
+        given.unpersist()
     return {k: sorted(map(list, resting[k].tolist())) for k in ks}
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from rolegraph.operators import vectors
 from rolegraph.operators.vectors import fit_kmeans, hash_sample, kmeans_elbow, kmeans_fits
 
 
@@ -31,6 +32,24 @@ def test_fits_do_not_depend_on_partitions_or_order(spark):
     assert one == fit_kmeans(frame(spark, points, 17).orderBy(F.desc("id")), "point", [3, 9])
 
 
+def test_rounds_take_no_more_tasks_than_points_keep_busy(spark, monkeypatch):
+    taken = []
+    sums = vectors._round_sums
+
+    def counted(points, *args):
+        taken.append(points.rdd.getNumPartitions())
+        return sums(points, *args)
+
+    monkeypatch.setattr(vectors, "_round_sums", counted)
+    points = np.random.default_rng(5).random((5000, 2))
+    one = fit_kmeans(frame(spark, points, 40), "point", [3])
+    assert set(taken) == {1}
+    taken.clear()
+    monkeypatch.setattr(vectors, "TASK_ROWS", 1000)
+    assert fit_kmeans(frame(spark, points, 40), "point", [3]) == one
+    assert set(taken) == {5}
+
+
 def test_few_equal_and_no_points(spark):
     few = frame(spark, [(1, 1), (1, 1), (2, 0), (1, 1)])
     assert fit_kmeans(few, "point", [1, 2, 5]) == {1: [[1.25, 0.75]], 2: [[1, 1], [2, 0]], 5: [[1, 1], [2, 0]]}
