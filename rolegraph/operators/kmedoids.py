@@ -195,7 +195,7 @@ def _changed_sums(members: DataFrame, buckets: int | None) -> DataFrame:
 def _with_sums(members: DataFrame, changes: DataFrame) -> DataFrame:
     """Members with their running ``cost``: the change alone if they switched cluster, else added to the last one."""
     before = F.when(F.col("before") == F.col("cluster"), F.col("cost")).otherwise(0)
-    return members.join(changes, ["run", "id"], "left").select(
+    return members.join(changes.hint("shuffle_hash"), ["run", "id"], "left").select(
         "run", "id", "key", "sym", "weight", "cluster", "medoid",
         (before + F.coalesce("_change", F.lit(0))).cast("long").alias("cost"), F.coalesce("_distances", F.lit(0)).alias("distances"))
 
@@ -290,12 +290,11 @@ def kmedoids(
     """
     seqs = cut_lineage(distinct_sequences(df, seq, metric))
     assigned, _ = kmedoids_runs(seqs, [k], buckets=buckets, max_candidates=max_candidates)
-    feats = seqs.select("key", "features")
-    return (
-        assigned.join(feats, "key")
-        .join(feats.select(F.col("key").alias("medoid"), F.col("features").alias("medoid_features")), "medoid")
-        .select("features", F.col("medoid_features").alias("medoid"), F.col("distance").cast("int"), "weight")
-    )
+    # Sequences grow with the input, so they meet in a shuffle. A medoid is its own nearest one: k rows to broadcast.
+    placed = assigned.join(seqs.select("key", "features").hint("shuffle_hash"), "key")
+    medoids = placed.where(F.col("key") == F.col("medoid")).select("medoid", F.col("features").alias("medoid_features"))
+    return placed.join(F.broadcast(medoids), "medoid").select(
+        "features", F.col("medoid_features").alias("medoid"), F.col("distance").cast("int"), "weight")
 
 
 def kmedoids_elbow(

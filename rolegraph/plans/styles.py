@@ -225,10 +225,11 @@ def label_signatures(rows: DataFrame, clusters: DataFrame, group_cols=("season",
 
     ``clusters`` is a k-medoids result (features, medoid, ...). The class
     table has one row per cluster (at most k), so ordering it is bounded work.
+    Clusters hold every sequence and are joined in a shuffle, not broadcast.
     """
     key_rows = rows.withColumn("_key", list_text(F.col("features")))
     key_med = clusters.select(list_text(F.col("features")).alias("_key"), list_text(F.col("medoid")).alias("_medoid"))
-    tagged = key_rows.join(key_med, "_key")
+    tagged = key_rows.join(key_med.hint("shuffle_hash"), "_key")
     labels = rel.dense_cluster_ids(tagged, "_medoid", list(group_cols), "label")
     return tagged.join(labels, "_medoid")
 

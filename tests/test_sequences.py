@@ -192,3 +192,14 @@ def test_distances_of_many_equal_sequences(spark):
     df = spark.createDataFrame(rows, "id int, seq array<int>")
     found = sequence_distances(df, ["id"], "seq").groupBy("distance").count().collect()
     assert {r["distance"]: r["count"] for r in found} == {0: 300 * 299 // 2, 1: 600, 2: 1}
+
+
+def test_classes_broadcast_only_a_row_for_each_medoid(spark):
+    """Small tables tempt Spark to broadcast sequences, which grow with the input."""
+    rows = [(f"T{i}", 2011, [i % 7, i % 5, i % 3, i % 11]) for i in range(60)]
+    classes = styles.style_classes_of(spark.createDataFrame(rows, "team string, season int, features array<int>"), 3)
+    assert len(classes.collect()) == 60
+    final = classes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in final
+    # Medoids' sequences twice, for the classes and for their numbers, and these numbers.
+    assert final.count("BroadcastHashJoin") == 3
