@@ -71,6 +71,8 @@ def project(features: Column, components: np.ndarray, names: Sequence[str]) -> l
 START_ROWS = 4096
 #: Points that one task of a round takes. With fewer, a round is mostly the start of tasks.
 TASK_ROWS = 20_000
+#: Points near the borders of clusters that a pass brings to the driver for one k, about; never more than four times as many.
+BORDER_ROWS = 16_384
 #: Rows whose whole numbers are added up at once: below 2**53, so exact in doubles.
 EXACT_ROWS = 1 << 22
 #: Numbers are added up as whole multiples of this share of a power of two above the largest one.
@@ -105,11 +107,25 @@ def _start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     return centres
 
 
-def _round_sums(points: DataFrame, features: str, centres: dict[int, np.ndarray], scale: float) -> DataFrame:
+def _slack(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far all centres may move before a point can change its nearest one."""
+    squares = _squares(points, centres)
+    if squares.shape[1] < 2:
+        return np.full(len(points), np.inf)
+    two = np.sqrt(np.partition(squares, 1, axis=1)[:, :2])
+    return (two[:, 1] - two[:, 0]) / 2
+
+
+def _round_sums(
+    points: DataFrame, features: str, centres: dict[int, np.ndarray], scale: float, bands: dict[int, float], limit: int
+) -> DataFrame:
     """For each k, centre and dimension: how many points are nearest, and the sum of their coordinates.
 
     Coordinates are split into two whole numbers, so sums do not depend on the
     order or partitioning of the points. ``far`` is the farthest of these points.
+    The row of the first dimension also has the ``border``: the centre's points
+    with less slack than the k's band, each as its number of copies and its
+    coordinates. It is not ``listed`` where a task has more than ``limit`` of them.
     """
     width = len(next(iter(centres.values()))[0])
 
@@ -117,12 +133,18 @@ def _round_sums(points: DataFrame, features: str, centres: dict[int, np.ndarray]
         n = {k: np.zeros(len(c), np.int64) for k, c in centres.items()}
         sums = {k: np.zeros((2, len(c), width), np.int64) for k, c in centres.items()}
         far = {k: [(-1.0, [0.0] * width)] * len(c) for k, c in centres.items()}
+        border = {k: np.zeros((0, width + 1)) for k in centres}
+        listed = dict.fromkeys(centres, True)
         for rows in (part for batch in batches for part in _slices(batch, width)):
             high = np.rint(rows / (scale * UNIT))
             parts = high, np.rint((rows / (scale * UNIT) - high) / UNIT)
             for k, own in centres.items():
                 squares = _squares(rows, own)
                 near = squares.argmin(axis=1)
+                if listed[k] and bands[k] > 0:
+                    close = _slack(rows, own) < bands[k]
+                    border[k] = np.concatenate([border[k], np.column_stack([near[close], rows[close]])])
+                    listed[k] = len(border[k]) <= limit
                 squares = squares[np.arange(len(rows)), near]
                 n[k] += np.bincount(near, minlength=len(own))
                 for total, part in zip(sums[k], parts):
@@ -135,17 +157,26 @@ def _round_sums(points: DataFrame, features: str, centres: dict[int, np.ndarray]
                 last[near[order]] = order
                 for c in np.flatnonzero(last >= 0):
                     far[k][c] = max(far[k][c], (float(squares[last[c]]), rows[last[c]].tolist()))
-        rows = [(k, c, d, n[k][c], sums[k][0, c, d], sums[k][1, c, d], far[k][c][0], far[k][c][1])
+
+        def of_border(k: int, c: int, d: int) -> list[float]:
+            if d or not listed[k]:
+                return []
+            different, copies = np.unique(border[k][border[k][:, 0] == c, 1:], axis=0, return_counts=True)
+            return np.column_stack([copies, different]).ravel().tolist()
+
+        rows = [(k, c, d, n[k][c], sums[k][0, c, d], sums[k][1, c, d], far[k][c][0], far[k][c][1], of_border(k, c, d), listed[k])
                 for k, own in centres.items() for c in range(len(own)) for d in range(width)]
         columns = list(zip(*rows))
-        types = [pa.int32()] * 3 + [pa.int64()] * 3 + [pa.float64(), pa.list_(pa.float64())]
+        types = [pa.int32()] * 3 + [pa.int64()] * 3 + [pa.float64()] + [pa.list_(pa.float64())] * 2 + [pa.bool_()]
         yield pa.RecordBatch.from_arrays([pa.array(map(_plain, x), t) for x, t in zip(columns, types)],
-                                         ["k", "cluster", "dim", "n", "high", "low", "far", "point"])
+                                         ["k", "cluster", "dim", "n", "high", "low", "far", "point", "border", "listed"])
 
-    schema = "k int, cluster int, dim int, n long, high long, low long, far double, point array<double>"
+    schema = ("k int, cluster int, dim int, n long, high long, low long, far double, point array<double>,"
+              " border array<double>, listed boolean")
     return points.select(features).mapInArrow(add_up, schema).groupBy("k", "cluster", "dim").agg(
         F.sum("n").alias("n"), F.sum(F.col("high").cast("decimal(20,0)")).alias("high"),
-        F.sum(F.col("low").cast("decimal(20,0)")).alias("low"), F.max(F.struct("far", "point")).alias("far"))
+        F.sum(F.col("low").cast("decimal(20,0)")).alias("low"), F.max(F.struct("far", "point")).alias("far"),
+        F.flatten(F.collect_list("border")).alias("border"), F.min("listed").alias("listed"))
 
 
 def _slices(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -157,19 +188,62 @@ def _plain(value):
     return value.item() if isinstance(value, np.generic) else value
 
 
-def _moved(rows: list[Row], k: int, scale: float, width: int) -> np.ndarray:
-    """The middle of each centre's points; a centre without points goes to the farthest point of all."""
-    clusters = max(r["cluster"] for r in rows) + 1
-    out = np.zeros((clusters, width))
-    size = {r["cluster"]: r["n"] for r in rows}
+def _whole(points: np.ndarray, scale: float) -> np.ndarray:
+    """Coordinates as whole multiples of ``scale * UNIT**2``, as :func:`_round_sums` adds them up."""
+    high = np.rint(points / (scale * UNIT))
+    low = np.rint((points / (scale * UNIT) - high) / UNIT)
+    return high.astype(np.int64).astype(object) * int(1 / UNIT) + low.astype(np.int64).astype(object)
+
+
+def _middles(size: np.ndarray, sums: np.ndarray, scale: float) -> np.ndarray:
+    """The middle of each centre's points; zeros for a centre without points."""
+    unit = Fraction(UNIT) ** 2 * Fraction(scale)
+    return np.array([[float(x * unit / n) if n else 0.0 for x in own] for n, own in zip(size, sums)])
+
+
+def _next_rounds(
+    rows: list[Row], centres: np.ndarray, scale: float, band: float, seen: set[bytes]
+) -> tuple[np.ndarray, bool]:
+    """The centres after this pass and all rounds that need no other one, and whether they rest.
+
+    While no centre has moved as far as the band, only points of the border can
+    have changed their nearest centre. Their moves are taken off one sum and
+    added to another, so these rounds are the same as over all points. A centre
+    without points goes to the farthest point of all, which takes a pass.
+    """
+    size, sums = np.zeros(len(centres), object), np.zeros(centres.shape, object)
+    border, near = [np.zeros((0, centres.shape[1] + 1))], []
     for r in rows:
-        if r["n"]:
-            whole = Fraction(int(r["high"])) + Fraction(int(r["low"])) * Fraction(UNIT)
-            out[r["cluster"], r["dim"]] = float(whole * Fraction(UNIT) * Fraction(scale) / r["n"])
+        size[r["cluster"]] = r["n"]
+        sums[r["cluster"], r["dim"]] = int(r["high"]) * int(1 / UNIT) + int(r["low"])
+        if r["border"]:
+            border.append(np.reshape(r["border"], (-1, centres.shape[1] + 1)))
+            near += [r["cluster"]] * len(border[-1])
+    border, near = np.concatenate(border), np.array(near, int)
+    copies, border = border[:, 0].astype(np.int64).astype(object), border[:, 1:]
+    whole = _whole(border, scale) * copies[:, None]
+    moved = _middles(size, sums, scale)
     farthest = sorted({(r["far"]["far"], tuple(r["far"]["point"])) for r in rows if r["far"]["far"] > 0}, reverse=True)
-    for empty, (_, point) in zip(sorted(c for c, n in size.items() if not n), farthest):
-        out[empty] = point
-    return out
+    for empty, (_, point) in zip(np.flatnonzero(size == 0), farthest):
+        moved[empty] = point
+    passed, last = centres, centres
+    while True:
+        # A round that comes to centres seen before only swaps points that are equally near.
+        if np.array_equal(moved, last) or moved.tobytes() in seen:
+            return moved, True
+        seen.add(moved.tobytes())
+        last = moved
+        # A tenth of the band is left for rounding.
+        if not all(r["listed"] for r in rows) or np.sqrt(((last - passed) ** 2).sum(axis=1).max()) >= 0.9 * band:
+            return last, False
+        now = _squares(border, last).argmin(axis=1)
+        switched = np.flatnonzero(now != near)
+        for at, sign in ((near[switched], -1), (now[switched], 1)):
+            np.add.at(size, at, sign * copies[switched])
+            np.add.at(sums, at, sign * whole[switched])
+        if not size.all():
+            return last, False
+        near, moved = now, _middles(size, sums, scale)
 
 
 def fit_kmeans(df: DataFrame, features: str, ks: Sequence[int], seed: int = 1) -> dict[int, list[list[float]]]:
@@ -178,15 +252,20 @@ def fit_kmeans(df: DataFrame, features: str, ks: Sequence[int], seed: int = 1) -
     Each centre is the mean of the points nearest to it. With fewer distinct
     points than k, each distinct point is a centre; without points there are none.
 
-    All k advance in the same jobs, one per round, until each rests. Starts are
+    All k advance in the same jobs, until each rests. A job is one pass over the
+    points. It also brings a bounded number of points near the borders of clusters
+    to the driver, which is all that the next rounds depend on while centres move
+    little, so most rounds need no pass of their own. Starts are
     chosen from the ``START_ROWS`` distinct points with the lowest hashes, and
     sums are exact, so a fit depends on the points and the seed alone: not on
     their order, their number of partitions or the cluster. Points are never
-    sorted. A fit can take hundreds of rounds, so points are first dealt over as
-    many tasks as they keep busy.
+    sorted. A fit can take many passes, so points are first dealt over as many
+    tasks as they keep busy.
     """
     given = df.select(F.col(features).cast("array<double>").alias(features)).persist()
-    points = given.repartition(max(1, -(-given.count() // TASK_ROWS))).persist()
+    count = given.count()
+    tasks = max(1, -(-count // TASK_ROWS))
+    points = given.repartition(tasks).persist()
     try:
         # Hashes in single precision, then order by value: the last digits of a point change neither.
         rough = F.xxhash64(F.col(features).cast("array<float>"))
@@ -198,16 +277,17 @@ def fit_kmeans(df: DataFrame, features: str, ks: Sequence[int], seed: int = 1) -
         scale = 2.0 ** np.ceil(np.log2(largest or 1.0))
         resting = {k: sample for k in ks if k >= len(sample) and len(sample) < START_ROWS}
         active = {k: _start(sample, k, seed) for k in ks if k not in resting}
-        seen: set[tuple] = set()
+        seen: dict[int, set[bytes]] = {k: set() for k in active}
+        share = min(0.1, BORDER_ROWS / max(count, 1))
         while active:
-            rows = _round_sums(points, features, active, scale).collect()
-            moved = {k: _moved([r for r in rows if r["k"] == k], k, scale, sample.shape[1]) for k in active}
-            # A round that comes to centres seen before only swaps points that are equally near.
-            states = {k: (k, m.tobytes()) for k, m in moved.items()}
-            rests = {k for k in active if np.array_equal(moved[k], active[k]) or states[k] in seen}
-            seen.update(states.values())
-            resting |= {k: moved[k] for k in rests}
-            active = {k: m for k, m in moved.items() if k not in rests}
+            bands = {k: float(np.quantile(_slack(sample, c), share)) if len(c) > 1 else 0.0 for k, c in active.items()}
+            # A band must be far wider than the rounding of distances.
+            bands = {k: band if band > scale * UNIT else 0.0 for k, band in bands.items()}
+            rows = _round_sums(points, features, active, scale, bands, -(-4 * BORDER_ROWS // tasks)).collect()
+            for k, centres in list(active.items()):
+                active[k], rests = _next_rounds([r for r in rows if r["k"] == k], centres, scale, bands[k], seen[k])
+                if rests:
+                    resting[k] = active.pop(k)
     finally:
         points.unpersist()
         given.unpersist()

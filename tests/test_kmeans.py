@@ -50,6 +50,18 @@ def test_rounds_take_no_more_tasks_than_points_keep_busy(spark, monkeypatch):
     assert set(taken) == {5}
 
 
+def test_most_rounds_need_no_pass_over_the_points(spark, monkeypatch):
+    passes = []
+    sums = vectors._round_sums
+    monkeypatch.setattr(vectors, "_round_sums", lambda *args: passes.append(1) or sums(*args))
+    points = np.random.default_rng(4).random((6000, 2)).round(2)
+    few = fit_kmeans(frame(spark, points), "point", [2, 12])
+    n = len(passes)
+    monkeypatch.setattr(vectors, "BORDER_ROWS", 0)
+    assert fit_kmeans(frame(spark, points), "point", [2, 12]) == few
+    assert 3 * n < len(passes) - n
+
+
 def test_few_equal_and_no_points(spark):
     few = frame(spark, [(1, 1), (1, 1), (2, 0), (1, 1)])
     assert fit_kmeans(few, "point", [1, 2, 5]) == {1: [[1.25, 0.75]], 2: [[1, 1], [2, 0]], 5: [[1, 1], [2, 0]]}
