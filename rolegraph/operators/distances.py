@@ -24,20 +24,29 @@ from pyspark.sql import functions as F
 from rolegraph.functions.arrays import symbol_distance, symbols
 
 
+# The most rows in a bucket when the number of rows is known: two buckets make about four million pairs.
+BUCKET_ROWS = 2048
+
+
 def default_buckets(df: DataFrame) -> int:
     """Smallest B with B(B+1)/2 at least the session's shuffle partitions."""
     target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(1, math.ceil((math.sqrt(8 * target + 1) - 1) / 2))
 
 
-def bucket_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_partitions(df: DataFrame, pairs: float, side: int) -> int:
+    """Partitions for so many ``pairs``: those of the session, or more, so that each has about ``side`` x ``side`` pairs."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), math.ceil(pairs / side**2))
+
+
+def bucket_join(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs: float = 0) -> DataFrame:
     """Inner join of rows dealt over buckets, with every bucket's pairs in a task of the shuffle.
 
     The pairs are the work here, not the rows. A few megabytes of rows can make
-    billions of pairs, so neither side is broadcast, and small partitions are not
-    put together.
+    billions of ``pairs``, so neither side is broadcast, and small partitions are
+    not put together.
     """
-    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = pair_partitions(left, pairs, BUCKET_ROWS)
     return left.repartition(parts, *keys).hint("merge").join(right.repartition(parts, *keys), list(keys))
 
 
@@ -46,12 +55,13 @@ def all_pairs(
     order_cols: Sequence[str],
     group_cols: Sequence[str] = (),
     buckets: int | None = None,
+    pairs: float = 0,
 ) -> DataFrame:
     """Every unordered pair of different rows of ``df`` (within ``group_cols``).
 
     Columns of the two rows come back prefixed ``a_`` and ``b_``; the ``a`` row
     is the smaller of the two in ``order_cols`` order, which must be unique
-    (within a group).
+    (within a group). With the number of ``pairs``, tasks grow in number with them.
     """
     order_cols, group_cols = list(order_cols), list(group_cols)
     B = buckets or default_buckets(df)
@@ -72,7 +82,7 @@ def all_pairs(
         F.col("_bk").alias("_hi"),
     )
     keys = [f"_g_{g}" for g in group_cols] + ["_lo", "_hi"]
-    joined = bucket_join(left, right, keys)
+    joined = bucket_join(left, right, keys, pairs)
     a_key = F.struct(*[F.col(f"a_{c}") for c in order_cols])
     b_key = F.struct(*[F.col(f"b_{c}") for c in order_cols])
     same_bucket = F.col("_lo") == F.col("_hi")
@@ -130,12 +140,16 @@ def _row_distances(base: DataFrame, ids: list[str], group_cols: list[str], bucke
     """Distances of all row pairs, measured once for each pair of different sequences.
 
     Rows with equal sequences are put together, at most ``_COPIES`` at a time, and
-    taken apart again when the distance is known.
+    taken apart again when the distance is known. Rows are counted first, so that
+    the number of tasks grows with the pairs and none gets longer.
     """
+    n = F.col("count").cast("double")
+    largest, pairs = base.groupBy(*group_cols).count().agg(F.max(n), F.sum(n * n) / 2).first()
+    buckets = buckets or max(default_buckets(base), math.ceil((largest or 0) / BUCKET_ROWS))
     by_id = Window.partitionBy(*group_cols, "_sym").orderBy(*ids)
     held = base.withColumn("_part", F.floor((F.row_number().over(by_id) - 1) / _COPIES)).groupBy(
         *group_cols, "_sym", "_part").agg(F.collect_list(F.struct(*ids)).alias("_rows"))
-    different = all_pairs(held, ["_sym", "_part"], group_cols, buckets).select(
+    different = all_pairs(held, ["_sym", "_part"], group_cols, buckets, pairs or 0).select(
         *[F.col(f"a_{g}").alias(g) for g in group_cols], F.col("a__rows").alias("_a"), F.col("b__rows").alias("_b"),
         symbol_distance(F.col("a__sym"), F.col("b__sym")).cast("int").alias("distance"))
     equal = held.select(*group_cols, F.col("_rows").alias("_a"), F.col("_rows").alias("_b"), F.lit(0).alias("distance"))
