@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from rolegraph.functions.arrays import list_text, symbol_distance, symbols
 from rolegraph.functions.edit_distance import edit_distances, symbol_codes
-from rolegraph.operators.distances import default_buckets
+from rolegraph.operators.distances import default_buckets, pair_partitions
 from rolegraph.session import RoundTables, cut_lineage
 
 
@@ -97,7 +97,8 @@ def _candidate_costs(members: DataFrame, max_candidates: int) -> DataFrame:
 
 
 # The most members of a cluster in one block, and the least for which blocks are made smaller to use all tasks.
-_BLOCK, _SMALL_BLOCK = 8192, 2048
+# These are for sequences of up to 64 symbols; the time of a distance grows with the square of their length.
+_BLOCK, _SMALL_BLOCK = 4096, 2048
 
 
 def _block_sums(table: pa.Table) -> pa.Table:
@@ -125,21 +126,34 @@ def _block_sums(table: pa.Table) -> pa.Table:
     return out.filter(pc.or_(out["takes"], pc.greater(out["distances"], 0))).select(["run", "id", "takes", "change", "distances"])
 
 
-def _sums(sides: DataFrame) -> DataFrame:
+def _sums(sides: DataFrame, pairs: float) -> DataFrame:
     """Per ``(run, id)`` the change of its sum over all pairs of blocks, and how many distances that took.
 
-    A few megabytes of rows can make billions of pairs, so the pairs of blocks are
-    dealt over all partitions and small partitions are not put together.
+    A few megabytes of rows can make billions of ``pairs``, so the pairs of blocks
+    are dealt over partitions whose number grows with them, and small partitions
+    are not put together.
     """
     keys = ["run", "cluster", "part", "low", "high"]
-    parts = int(sides.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = pair_partitions(sides, pairs, _BLOCK)
     measured = sides.where(F.col("text").isNotNull()).repartition(parts, *keys).groupBy(*keys).applyInArrow(
         _block_sums, "run int, id long, takes boolean, change long, distances long")
     return measured.groupBy("run", "id").agg(
         F.sum(F.when(F.col("takes"), F.col("change")).otherwise(0)).alias("_change"), F.sum("distances").alias("_distances"))
 
 
-def _blocks(rows: int, members: DataFrame) -> int:
+def _sizes(members: DataFrame, cluster: str = "cluster") -> tuple[float, float, float]:
+    """Members of the largest cluster, of all clusters, and the pairs within clusters.
+
+    Sequences of more than 64 symbols count for more than one member.
+    """
+    clusters = members.groupBy("run", cluster).agg(F.count("*").alias("n"), F.max(F.length("sym.text")).alias("longest"))
+    n = F.col("n").cast("double")
+    largest, rows, pairs, longest = clusters.agg(F.max(n), F.sum(n), F.sum(n * n) / 2, F.max("longest")).first()
+    weight = max(1.0, (longest or 0) / 64)
+    return (largest or 0) * weight, (rows or 0) * weight, (pairs or 0) * weight**2
+
+
+def _blocks(rows: float, members: DataFrame) -> int:
     """Over how many blocks to deal the ``rows`` of the largest cluster."""
     return max(1, math.ceil(rows / _BLOCK), min(math.ceil(rows / _SMALL_BLOCK), default_buckets(members)))
 
@@ -153,7 +167,7 @@ _ROW = ["run", "id", "sym.text", "sym.wide"]
 
 def _first_sums(members: DataFrame, buckets: int | None) -> DataFrame:
     """Each member's weighted distances to its whole cluster; different blocks are compared once."""
-    largest = members.groupBy("run", "cluster").count().agg(F.max("count")).first()[0]
+    largest, _, measured = _sizes(members)
     blocks = buckets or _blocks(largest, members)
     own = members.withColumn("_own", _block(blocks)).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     pairs = own.select(*_ROW, "cluster", F.lit(0).alias("part"), F.least("_own", "_other").alias("low"),
@@ -161,7 +175,7 @@ def _first_sums(members: DataFrame, buckets: int | None) -> DataFrame:
                        F.explode(F.when(F.col("_own") == F.col("_other"), F.array(F.lit(0), F.lit(1))).otherwise(
                            F.array((F.col("_own") > F.col("_other")).cast("int")))).alias("side"))
     # Within a block every pair is measured from both ends, so one side takes.
-    return _sums(pairs.withColumn("takes", (F.col("low") != F.col("high")) | (F.col("side") == 0)))
+    return _sums(pairs.withColumn("takes", (F.col("low") != F.col("high")) | (F.col("side") == 0)), measured)
 
 
 def _changed_sums(members: DataFrame, buckets: int | None) -> DataFrame:
@@ -173,10 +187,10 @@ def _changed_sums(members: DataFrame, buckets: int | None) -> DataFrame:
     are dealt over blocks, and each block of one meets each of the other.
     """
     moved = F.col("before") != F.col("cluster")
-    sizes = members.groupBy("run", "cluster").count().agg(F.max("count")).first()[0]
-    left = members.where(moved).groupBy("run", "before").count().agg(F.max("count")).first()[0] or 0
-    joined = members.where(moved).groupBy("run", "cluster").count().agg(F.max("count")).first()[0] or 0
-    blocks, switched_blocks = buckets or _blocks(sizes, members), buckets or max(1, math.ceil(max(left, joined) / _BLOCK))
+    largest, _, _ = _sizes(members)
+    left, switched, _ = _sizes(members.where(moved), "before")
+    joined, _, _ = _sizes(members.where(moved))
+    blocks, switched_blocks = buckets or _blocks(largest, members), buckets or max(1, math.ceil(max(left, joined) / _BLOCK))
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -186,10 +200,10 @@ def _changed_sums(members: DataFrame, buckets: int | None) -> DataFrame:
     held = members.select(*_ROW, "cluster", F.explode(parts).alias("part"), "key", F.col("weight").alias("effect"), (~moved).alias("takes"))
     held = held.withColumn("low", _block(blocks)).withColumn("high", every(switched_blocks)).withColumn("side", F.lit(0))
     sides = F.array(F.struct("cluster", F.lit(1).alias("part")), F.struct(F.col("before").alias("cluster"), F.lit(-1).alias("part")))
-    switched = members.where(moved).select(*_ROW, "key", "weight", F.inline(sides))
-    switched = switched.select("*", (F.col("weight") * F.col("part")).alias("effect"), (F.col("part") > 0).alias("takes"),
+    both = members.where(moved).select(*_ROW, "key", "weight", F.inline(sides))
+    both = both.select("*", (F.col("weight") * F.col("part")).alias("effect"), (F.col("part") > 0).alias("takes"),
                                _block(switched_blocks).alias("high"), F.lit(1).alias("side")).withColumn("low", every(blocks))
-    return _sums(held.drop("key").unionByName(switched.drop("key", "weight")))
+    return _sums(held.drop("key").unionByName(both.drop("key", "weight")), 2 * switched * largest)
 
 
 def _with_sums(members: DataFrame, changes: DataFrame) -> DataFrame:

@@ -203,3 +203,25 @@ def test_classes_broadcast_only_a_row_for_each_medoid(spark):
     assert "== Final Plan ==" in final
     # Medoids' sequences twice, for the classes and for their numbers, and these numbers.
     assert final.count("BroadcastHashJoin") == 3
+
+
+def test_tasks_grow_in_number_with_the_pairs(spark, monkeypatch):
+    """Made-up sequences: twice as many make four times the pairs, and no task gets more of them."""
+    from rolegraph.operators import distances, kmedoids
+
+    taken = []
+    partitions = distances.pair_partitions
+    counted = lambda *args: taken.append(partitions(*args)) or taken[-1]
+    for module in (distances, kmedoids):
+        monkeypatch.setattr(module, "pair_partitions", counted)
+    monkeypatch.setattr(distances, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(kmedoids, "_BLOCK", 20)
+    for n, least in ((100, 12), (200, 50)):
+        df = spark.createDataFrame([(i, 1, [i % 7, i // 7, i % 5]) for i in range(n)], "id long, season int, seq array<int>")
+        taken.clear()
+        pairs = distances.sequence_distances(df, ["id"], "seq", group_cols=["season"])
+        assert pairs.count() == n * (n - 1) // 2
+        assert taken[0] >= least
+        taken.clear()
+        assert kmedoids.kmedoids(df, "seq", 1).count() == n
+        assert taken[0] >= least
